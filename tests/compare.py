@@ -19,7 +19,10 @@ def duck(tables_dir: str, sql: str, tables: list[str]) -> pd.DataFrame:
 def _cell(x, digits):
     if x is None:
         return (0, "")
-    if isinstance(x, float):
+    if isinstance(x, bool):
+        return (5, x)
+    if isinstance(x, (int, float)) or type(x).__module__ == "numpy":
+        x = float(x)
         if math.isnan(x):
             return (1, "nan")
         return (2, round(x, digits) if digits is not None else x)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import applog as ops
+from tessera.sources.logtext import write_log_lines
+from tessera.session import ensure_checkpoint_dir, work_dir
 from tessera.sources.tables import app_log
 
 
@@ -71,3 +73,76 @@ def city_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.city_running(device_first_seen(spark, tables_dir))
+
+
+def run_address_extract(
+    spark: SparkSession, log: DataFrame, out_dir: str, replace: bool = True
+) -> DataFrame:
+    """Cut the lines whose events carry an address into a text folder.
+
+    ``log`` is the log in order: seq, line. Writes ``<out_dir>/lines`` as
+    text (replacing earlier output) and returns the kept seq, line.
+    Undecodable lines are dropped, never an error.
+    """
+    kept = ops.lines_with_address(ops.parse_log(log))
+    write_log_lines(kept, f"{out_dir}/lines", replace=replace)
+    return spark.read.parquet(_stage(kept, f"{out_dir}/kept"))
+
+
+def run_location_dump(
+    spark: SparkSession, log: DataFrame, out_dir: str, replace: bool = True
+) -> DataFrame:
+    """Write lines holding a matching location as text, and the lines rejected before that test.
+
+    Writes ``<out_dir>/located`` (text, replacing earlier output) and
+    ``<out_dir>/rejected`` (seq, line, reason) and returns the located seq, line.
+    """
+    judged = _judged(spark, log, f"{out_dir}/judged")
+    located = ops.lines_with_location(judged)
+    write_log_lines(located, f"{out_dir}/located", replace=replace)
+    ops.rejects_before_location(judged).write.mode("errorifexists").parquet(f"{out_dir}/rejected")
+    return spark.read.parquet(_stage(located, f"{out_dir}/located_rows"))
+
+
+def run_city_leaderboard(spark: SparkSession, log: DataFrame, out_dir: str) -> DataFrame:
+    """Locate lines, keep each device's first complete location, forward those lines, rank cities.
+
+    Writes ``<out_dir>/forwarded`` (device_id, seq, line, province, city,
+    running: the city's device total just after the line),
+    ``<out_dir>/quarantine`` (seq, line, reason) and
+    ``<out_dir>/leaderboard``, and returns the leaderboard.
+    """
+    judged = _judged(spark, log, f"{out_dir}/judged")
+    first = ops.first_seen(judged, with_line=True)
+    running = ops.city_running(first).select("device_id", "running")
+    first.join(running, "device_id").write.mode("errorifexists").parquet(f"{out_dir}/forwarded")
+    ops.rejects(judged).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    forwarded = spark.read.parquet(f"{out_dir}/forwarded")
+    board = ops.leaderboard(ops.city_counts(forwarded))
+    board.write.mode("errorifexists").parquet(f"{out_dir}/leaderboard")
+    return spark.read.parquet(f"{out_dir}/leaderboard")
+
+
+def _judged(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:
+    """Parse once and keep the judged lines as a table, so every output reads the same rows."""
+    cols = ["seq", "line", "device_id", "location_address", "province", "city", "reason"]
+    ops.parse_log(log).select(*cols).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _stage(df: DataFrame, path: str) -> str:
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def log_address_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_address_extract(spark, app_log(spark, tables_dir), work_dir(spark, "address-extract"))
+
+
+def log_location_dump_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_location_dump(spark, app_log(spark, tables_dir), work_dir(spark, "location-dump"))
+
+
+def log_city_leaderboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return run_city_leaderboard(spark, app_log(spark, tables_dir), work_dir(spark, "city-leaderboard"))

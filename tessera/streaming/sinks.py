@@ -12,6 +12,7 @@ exactly-once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,14 +34,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 @dataclass
 class KeyedUpsertSink:
-    """One row per ``keys`` in ``path``; rows bucketed by ``time_col`` into ``bucket_seconds``."""
+    """One row per ``keys`` in ``path``.
+
+    Rows are bucketed by ``time_col`` into ``bucket_seconds`` intervals, or
+    by ``bucket_by`` (a function returning a long Column) when given.
+    """
 
     path: str
     keys: tuple[str, ...]
-    time_col: str
+    time_col: str | None = None
     bucket_seconds: int = 3600
+    bucket_by: Callable[[], F.Column] | None = None
 
     def _bucket(self) -> F.Column:
+        if self.bucket_by is not None:
+            return self.bucket_by().cast("long")
         return (F.unix_seconds(F.col(self.time_col)) / self.bucket_seconds).cast("long")
 
     def upsert(self, updates: DataFrame) -> None:

@@ -265,3 +265,20 @@ def merge_first_seen(stored: DataFrame, new_parsed: DataFrame) -> DataFrame:
     """
     candidates = first_seen(new_parsed)
     return candidates.join(stored.select("device_id"), "device_id", "left_anti")
+
+
+def distinct_devices_per_city(parsed: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """city, devices_est: HyperLogLog++ estimate of distinct devices with a complete location there.
+
+    Every located line counts, not only a device's first one. The sketch
+    ignores repeated rows, so no per-seq deduplication shuffle is needed.
+    """
+    located = parsed.where(
+        F.col("location_address").isNotNull()
+        & (F.col("province") != "")
+        & (F.col("city") != "")
+        & F.col("device_id").isNotNull()
+    )
+    return located.groupBy("city").agg(
+        F.approx_count_distinct("device_id", rsd).cast("long").alias("devices_est")
+    )

@@ -146,3 +146,7 @@ def log_location_dump_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_city_leaderboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     return run_city_leaderboard(spark, app_log(spark, tables_dir), work_dir(spark, "city-leaderboard"))
+
+
+def approx_distinct_devices_located(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.distinct_devices_per_city(parsed_log(spark, tables_dir))

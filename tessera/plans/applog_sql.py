@@ -167,3 +167,22 @@ SELECT device_id, seq, city,
 FROM first_seen
 """
 )
+
+STREAM_DEVICE_FIRST_SEEN_SQL = (
+    JUDGED_LINES_SQL
+    + """
+SELECT device_id, min(seq) AS seq, arg_min(line, seq) AS line, arg_min(province, seq) AS province,
+       arg_min(city, seq) AS city
+FROM judged WHERE reason IS NULL GROUP BY device_id
+"""
+)
+
+# Exact distinct devices per city over complete locations (the estimate must lie within 10 %).
+DISTINCT_DEVICES_LOCATED_SQL = (
+    JUDGED_LINES_SQL
+    + """
+SELECT city, count(DISTINCT device_id)::BIGINT AS devices
+FROM judged WHERE loc_addr IS NOT NULL AND province <> '' AND city <> '' AND device_id IS NOT NULL
+GROUP BY city
+"""
+)

@@ -26,12 +26,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tessera.operators import applog as ops
 from tessera.operators.ranking import position_by_count, running_count
 from tessera.streaming import device_state
-from tessera.streaming.sinks import KeyedUpsertSink
 
 # Ship the state function's code with the job instead of requiring the package on workers.
 cloudpickle.register_pickle_by_value(device_state)
@@ -125,41 +125,40 @@ def first_seen_stream(lines: DataFrame) -> DataFrame:
 class FirstSeenStreamJob:
     """Forward each device's first accepted line once and keep the city leaderboard current.
 
-    Sinks under ``out_dir``:
+    Sinks under ``out_dir``, both partitioned by micro-batch id:
 
-    * ``forwarded``: one row per device with its running city total (keyed
-      upsert, bucketed by seq range, since new devices land in the newest
-      buckets);
-    * ``city_totals``: one row per city with its total, the total before the
-      batch that last changed it, and that batch's id. A retried batch finds
-      its own earlier write and starts again from the previous total, so
-      totals are exactly-once;
-    * ``leaderboard``: the whole ranking after every micro-batch, one
-      snapshot per ``batch_id``.
+    * ``forwarded``: the batch's newly seen devices, each with its city's
+      running device total just after its line;
+    * ``leaderboard``: the whole ranking after the batch.
 
-    Per batch the work is the batch's new devices plus one row per city,
-    never the whole history.
+    A batch numbers its new devices per city after the totals in the
+    previous batch's leaderboard, so the work per batch is its own new
+    devices plus one row per city, never the whole history. Writes replace
+    only the batch's own partition, so a retried batch leaves the same rows
+    as a first attempt and the sinks stay exactly-once.
     """
 
-    SEQ_BUCKET = 1 << 20
-
     def __init__(self, out_dir: str, checkpoint_dir: str):
         self.out_dir = out_dir
         self.checkpoint_dir = checkpoint_dir
-        width = self.SEQ_BUCKET
-        self.forwarded = KeyedUpsertSink(
-            f"{out_dir}/forwarded", ("device_id",), bucket_by=lambda: F.floor(F.col("seq") / width)
-        )
-        self.city_totals = KeyedUpsertSink(f"{out_dir}/city_totals", ("city",), bucket_by=lambda: F.lit(0))
-
-    def _totals_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        stored = self.city_totals.read_buckets(spark, 0, 0)
-        if stored is None:
-            return None
-        return stored.select(
-            "city",
-            F.when(F.col("batch_id") < batch_id, F.col("devices")).otherwise(F.col("before")).alias("before"),
-        )
+        self.forwarded_path = f"{out_dir}/forwarded"
+        self.board_path = f"{out_dir}/leaderboard"
+        self._board_ids: set[int] | None = None
+
+    def _known_boards(self, spark: SparkSession) -> set[int]:
+        if self._board_ids is None:
+            try:
+                ids = spark.read.parquet(self.board_path).select("batch_id").distinct().collect()
+                self._board_ids = {int(r.batch_id) for r in ids}
+            except AnalysisException:
+                self._board_ids = set()
+        return self._board_ids
+
+    @staticmethod
+    def _write_partition(df: DataFrame, path: str) -> None:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "batch_id"
+        ).parquet(path)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -167,31 +166,40 @@ class FirstSeenStreamJob:
             if batch.isEmpty():
                 return
             spark = batch.sparkSession
-            prior = self._totals_before(spark, batch_id)
+            known = self._known_boards(spark)
+            prior_id = max((i for i in known if i < batch_id), default=None)
+            prior = None
+            if prior_id is not None:
+                prior = (
+                    spark.read.parquet(self.board_path)
+                    .where(F.col("batch_id") == prior_id)
+                    .select("city", F.col("devices").alias("before"))
+                )
             ranked = running_count(batch, "city", "seq", "_in_batch")
+            ranked = ranked.join(prior, "city", "left") if prior is not None else ranked.withColumn(
+                "before", F.lit(None).cast("long")
+            )
+            rows = ranked.select(
+                *FORWARDED_SCHEMA.fieldNames(),
+                (F.coalesce(F.col("before"), F.lit(0)) + F.col("_in_batch")).alias("running"),
+                F.lit(batch_id).cast("long").alias("batch_id"),
+            )
+            self._write_partition(rows, self.forwarded_path)
+            new = (
+                spark.read.parquet(self.forwarded_path)
+                .where(F.col("batch_id") == batch_id)
+                .groupBy("city")
+                .agg(F.max("running").alias("devices"))
+            )
+            totals = new
             if prior is not None:
-                ranked = ranked.join(prior, "city", "left")
-            else:
-                ranked = ranked.withColumn("before", F.lit(None).cast("long"))
-            rows = ranked.withColumn(
-                "running", F.coalesce(F.col("before"), F.lit(0)) + F.col("_in_batch")
-            ).persist()
-            self.forwarded.upsert(rows.select(*RUNNING_SCHEMA.fieldNames()))
-            changed = rows.groupBy("city").agg(
-                F.max("running").alias("devices"), F.max(F.coalesce("before", F.lit(0))).alias("before")
-            ).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            self.city_totals.upsert(changed)
-            rows.unpersist()
-            totals = self.city_totals.read(spark).select("city", "devices")
+                kept = prior.select("city", F.col("before").alias("devices")).join(new, "city", "left_anti")
+                totals = kept.unionByName(new)
             board = position_by_count(totals, "devices", "city").select(
-                F.lit(batch_id).cast("long").alias("batch_id"), "position", "city", "devices"
-            )
-            (
-                board.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(f"{self.out_dir}/leaderboard")
+                "position", "city", "devices", F.lit(batch_id).cast("long").alias("batch_id")
             )
+            self._write_partition(board, self.board_path)
+            known.add(batch_id)
         finally:
             batch.unpersist()
 
@@ -207,10 +215,10 @@ class FirstSeenStreamJob:
         _await(query)
 
     def read_forwarded(self, spark: SparkSession) -> DataFrame:
-        return self.forwarded.read(spark)
+        return spark.read.parquet(self.forwarded_path).select(*RUNNING_SCHEMA.fieldNames())
 
     def read_leaderboard(self, spark: SparkSession) -> DataFrame:
         """The snapshot written by the latest micro-batch."""
-        boards = spark.read.parquet(f"{self.out_dir}/leaderboard")
+        boards = spark.read.parquet(self.board_path)
         latest = boards.agg(F.max("batch_id").alias("batch_id"))
         return boards.join(latest, "batch_id", "left_semi").select("position", "city", "devices")

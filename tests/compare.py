@@ -19,6 +19,8 @@ def duck(tables_dir: str, sql: str, tables: list[str]) -> pd.DataFrame:
 def _cell(x, digits):
     if x is None:
         return (0, "")
+    if isinstance(x, (list, tuple)) or (type(x).__module__ == "numpy" and getattr(x, "ndim", 0) > 0):
+        return (6, tuple(_cell(v, digits) for v in list(x)))
     if isinstance(x, bool):
         return (5, x)
     if isinstance(x, (int, float)) or type(x).__module__ == "numpy":

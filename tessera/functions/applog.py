@@ -82,6 +82,17 @@ def parse_strict_json(text: Column) -> Column:
     return F.when(is_single_json_value(text), F.try_parse_json(text))
 
 
+def nothing_after_value(text: Column) -> Column:
+    """True when no text but white space follows the first JSON value in ``text``.
+
+    Pairs with ``try_parse_json`` (which parses the first value strictly and
+    ignores what follows): ``[t]`` must hold one element and ``[t,0]`` two.
+    """
+    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.coalesce((one == 1) & (two == 2), F.lit(False))
+
+
 def variant_kind(v: Column) -> Column:
     """'string', 'array', 'absent' (missing or JSON null) or 'other' for a variant."""
     schema = F.schema_of_variant(v)

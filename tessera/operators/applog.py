@@ -57,23 +57,51 @@ def parse_log(lines: DataFrame, count_objects: bool = False) -> DataFrame:
     Extra input columns (for example ``logged_at``) are carried through.
     """
     carried = [c for c in lines.columns if c not in ("seq", "line")]
+    # Each stage references the previous one's columns more than once, so
+    # Catalyst keeps the stages apart and every JSON text is parsed once.
     stage1 = lines.select(
         "seq", "line", *carried, fx.extract_envelope(F.col("line")).alias("envelope")
-    ).withColumn("_env", fx.parse_strict_json(F.col("envelope")))
+    ).select(
+        "*",
+        F.try_parse_json(F.col("envelope")).alias("_env_v"),
+        fx.nothing_after_value(F.col("envelope")).alias("_env_whole"),
+    )
     stage2 = stage1.select(
+        *[c for c in stage1.columns if c not in ("_env_v", "_env_whole")],
+        F.when(F.col("_env_v").isNotNull() & F.col("_env_whole"), F.col("_env_v")).alias("_env"),
+    ).select(
         "*",
         fx.envelope_field(F.col("_env"), "device_id").alias("_dev"),
         fx.envelope_field(F.col("_env"), "events").alias("_ev"),
-    ).select(
-        *[c for c in stage1.columns if c != "_env"],
-        (F.col("_env").isNotNull()).alias("_env_ok"),
+    )
+    stage2b = stage2.select(
+        *[c for c in stage2.columns if c not in ("_env", "_dev")],
+        F.col("_env").isNotNull().alias("_env_ok"),
         fx.variant_string(F.col("_dev")).alias("device_id"),
-        F.when(F.col("_env").isNotNull(), fx.variant_kind(F.col("_ev"))).alias("events_kind"),
-        "_ev",
+        F.try_variant_get(F.col("_ev"), "$", "array<variant>").alias("_ev_arr"),
+        F.when(F.schema_of_variant(F.col("_ev")) == "STRING", F.try_variant_get(F.col("_ev"), "$", "string"))
+        .alias("_ev_text"),
+    ).select(
+        "*",
+        F.when(
+            F.col("_env_ok"),
+            F.when(F.col("_ev").isNull() | F.is_variant_null(F.col("_ev")), F.lit("absent"))
+            .when(F.col("_ev_arr").isNotNull(), F.lit("array"))
+            .when(F.col("_ev_text").isNotNull(), F.lit("string"))
+            .otherwise(F.lit("other")),
+        ).alias("events_kind"),
+        F.try_parse_json(F.col("_ev_text")).alias("_ev_text_v"),
+        fx.nothing_after_value(F.col("_ev_text")).alias("_ev_text_whole"),
+    )
+    stage3 = stage2b.select(
+        *[c for c in stage2b.columns if c not in ("_ev", "_ev_arr", "_ev_text", "_ev_text_v", "_ev_text_whole")],
+        F.coalesce(
+            F.col("_ev_arr"),
+            F.when(
+                F.col("_ev_text_whole"), F.try_variant_get(F.col("_ev_text_v"), "$", "array<variant>")
+            ),
+        ).alias("_events"),
     )
-    stage3 = stage2.withColumn(
-        "_events", fx.events_array(F.col("_ev"), F.col("events_kind"))
-    ).drop("_ev")
     stage4 = stage3.select(
         "*",
         F.size("_events").alias("_n_events"),

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from tessera.functions.numbers import parse_number
 from tessera.operators import regression as ops
 from tessera.sources.csv import read_csv_inferred
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 
 def lr_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "lr_points", "point_id", "x", "y")
+    return spread(read_table(spark, tables_dir, "lr_points", "point_id", "x", "y"))
 
 
 def project_rename(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,13 +20,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer splits than cores.
+
+    CPU-heavy per-row work (JSON parsing, tokenizing) runs one task per
+    split; a small file or one large row group would otherwise be handled
+    by a single task. Large inputs already have more splits than cores and
+    are left as they are, so no shuffle is added where it would cost I/O.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def app_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The app-event log: seq (file order), line."""
-    return read_table(spark, tables_dir, "app_log", "seq", "line")
+    return spread(read_table(spark, tables_dir, "app_log", "seq", "line"))
 
 
 def word_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text feed: offset, ts, line."""
-    return read_table(spark, tables_dir, "word_feed", "offset", "ts", "line").withColumn(
+    return spread(read_table(spark, tables_dir, "word_feed", "offset", "ts", "line")).withColumn(
         "ts", F.col("ts").cast("timestamp")
     )

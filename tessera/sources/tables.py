@@ -28,10 +28,12 @@ def spread(df: DataFrame) -> DataFrame:
     by a single task. Large inputs already have more splits than cores and
     are left as they are, so no shuffle is added where it would cost I/O.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (Spark Connect) keep the scan as is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def app_log(spark: SparkSession, tables_dir: str) -> DataFrame:

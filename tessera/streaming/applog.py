@@ -23,14 +23,14 @@ beyond one batch of rows.
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tessera.operators import applog as ops
-from tessera.operators.ranking import position_by_count, running_count
+from tessera.operators.ranking import position_by_count
 from tessera.streaming import device_state
 
 # Ship the state function's code with the job instead of requiring the package on workers.
@@ -57,12 +57,20 @@ RUNNING_SCHEMA = StructType(FORWARDED_SCHEMA.fields + [StructField("running", Lo
 
 
 def read_log_stream(
-    spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1,
+    spread_to: int | None = None,
 ) -> DataFrame:
+    """Stream (seq, line) from log files landing in ``source_dir``.
+
+    ``spread_to`` round-robins each micro-batch over that many partitions
+    before parsing, for feeds of few large files; micro-batches of many
+    files are parsed one task per file split without it.
+    """
     reader = spark.readStream.schema(APP_LOG_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(source_dir).select("seq", "line")
+    lines = reader.load(source_dir).select("seq", "line")
+    return lines.repartition(spread_to) if spread_to else lines
 
 
 def _await(query) -> None:
@@ -90,9 +98,9 @@ def routed(lines: DataFrame) -> DataFrame:
 
 
 def run_routing(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                max_files_per_trigger: int | None = 1) -> None:
+                max_files_per_trigger: int | None = 1, spread_to: int | None = None) -> None:
     query = (
-        routed(read_log_stream(spark, source_dir, max_files_per_trigger))
+        routed(read_log_stream(spark, source_dir, max_files_per_trigger, spread_to))
         .writeStream.format("parquet")
         .partitionBy("kind")
         .option("path", out_dir)
@@ -175,7 +183,10 @@ class FirstSeenStreamJob:
                     .where(F.col("batch_id") == prior_id)
                     .select("city", F.col("devices").alias("before"))
                 )
-            ranked = running_count(batch, "city", "seq", "_in_batch")
+            # A batch holds each new device once, so numbering per city is bounded by the batch.
+            ranked = batch.withColumn(
+                "_in_batch", F.row_number().over(Window.partitionBy("city").orderBy("seq")).cast("long")
+            )
             ranked = ranked.join(prior, "city", "left") if prior is not None else ranked.withColumn(
                 "before", F.lit(None).cast("long")
             )
@@ -203,9 +214,10 @@ class FirstSeenStreamJob:
         finally:
             batch.unpersist()
 
-    def run(self, spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1) -> None:
+    def run(self, spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1,
+            spread_to: int | None = None) -> None:
         query = (
-            first_seen_stream(read_log_stream(spark, source_dir, max_files_per_trigger))
+            first_seen_stream(read_log_stream(spark, source_dir, max_files_per_trigger, spread_to))
             .writeStream.outputMode("append")
             .option("checkpointLocation", f"{self.checkpoint_dir}/first_seen")
             .foreachBatch(self._on_batch)

@@ -6,21 +6,23 @@ run it without importing the rest of the package.
 
 from __future__ import annotations
 
-import pandas as pd
-
 FORWARDED_FIELDS = ["device_id", "seq", "line", "province", "city"]
 
 
 def first_line(key, batches, state):
     """Forward the device's smallest-seq accepted line of the batch unless it was seen before."""
+    if state.exists:
+        for _ in batches:
+            pass
+        return
     best = None
     for pdf in batches:
-        if pdf.empty:
+        if len(pdf) == 0:
             continue
-        row = pdf.loc[pdf["seq"].idxmin()]
-        if best is None or row["seq"] < best["seq"]:
-            best = row
-    if state.exists or best is None:
+        candidate = pdf.iloc[[int(pdf["seq"].to_numpy().argmin())]]
+        if best is None or candidate["seq"].iat[0] < best["seq"].iat[0]:
+            best = candidate
+    if best is None:
         return
-    state.update((int(best["seq"]),))
-    yield pd.DataFrame([best])[FORWARDED_FIELDS]
+    state.update((int(best["seq"].iat[0]),))
+    yield best[FORWARDED_FIELDS]

@@ -44,13 +44,19 @@ DEFAULT_LATENESS = "2 hours"
 
 
 def read_line_stream(
-    spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1, fmt: str = "parquet"
+    spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1, fmt: str = "parquet",
+    spread_to: int | None = None,
 ) -> DataFrame:
-    """Stream the text feed (offset, ts, line) from files landing in ``source_dir``."""
+    """Stream the text feed (offset, ts, line) from files landing in ``source_dir``.
+
+    ``spread_to`` round-robins each micro-batch over that many partitions
+    before tokenizing, for feeds of few large files.
+    """
     reader = spark.readStream.schema(WORD_FEED_SCHEMA).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(source_dir)
+    lines = reader.load(source_dir)
+    return lines.repartition(spread_to) if spread_to else lines
 
 
 def count_updates(
@@ -205,10 +211,11 @@ class WordStreamJob:
             lambda df, i: self.on_window_counts(df, i, reports),
         )
 
-    def run(self, spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    def run(self, spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1,
+            spread_to: int | None = None) -> DataFrame:
         """Process all files in ``source_dir``; returns the sliding counts sink."""
-        self.run_batch_counts(read_line_stream(spark, source_dir, max_files_per_trigger))
-        self.run_window_counts(read_line_stream(spark, source_dir, max_files_per_trigger))
+        self.run_batch_counts(read_line_stream(spark, source_dir, max_files_per_trigger, spread_to=spread_to))
+        self.run_window_counts(read_line_stream(spark, source_dir, max_files_per_trigger, spread_to=spread_to))
         return self.window_counts.read(spark)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import applog as fx
+from tessera.operators.barrier import fix_columns
 from tessera.operators.ranking import position_by_count, running_count
 
 # Columns produced by parse_log, in order.
@@ -36,16 +37,6 @@ PARSED_COLUMNS = (
 )
 
 
-def _barrier(df: DataFrame) -> DataFrame:
-    """Fix computed columns in place so later filters do not re-evaluate them.
-
-    Catalyst pushes filters below projections by inlining the projected
-    expressions, which would parse each line's JSON once per reference. A
-    one-element ``inline`` is a generator the optimizer does not see through.
-    """
-    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
-
-
 def parse_log(lines: DataFrame, count_objects: bool = False) -> DataFrame:
     """Judge every log line; one output row per input row.
 
@@ -151,7 +142,7 @@ def parse_log(lines: DataFrame, count_objects: bool = False) -> DataFrame:
         ).alias("reason"),
         *carried,
     )
-    return _barrier(judged)
+    return fix_columns(judged)
 
 
 def distinct_seq(df: DataFrame) -> DataFrame:

@@ -107,7 +107,17 @@ def estimator(
 
 
 def fit(train: DataFrame, **settings) -> ALSModel:
-    """Fit explicit-feedback ALS on userId, movieId, rating."""
+    """Fit explicit-feedback ALS on userId, movieId, rating.
+
+    Unless ``blocks`` is given, user and item factors are split into as many
+    blocks as the cluster has cores (at least Spark's default of 10), so
+    each sweep's normal equations spread over all executors.
+    """
+    if "blocks" not in settings:
+        try:
+            settings["blocks"] = max(10, train.sparkSession.sparkContext.defaultParallelism)
+        except Exception:
+            settings["blocks"] = None
     data = _as_int_ids(train.select("userId", "movieId", "rating"))
     return estimator(**settings).fit(data)
 

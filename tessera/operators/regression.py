@@ -15,7 +15,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.numbers import is_finite, parse_number
+from tessera.functions.numbers import is_finite, parse_number, parse_trimmed, trimmed
+from tessera.operators.barrier import fix_columns
 
 
 def rename_fields(points: DataFrame, feature_col: str = "x", label_col: str = "y") -> DataFrame:
@@ -29,11 +30,15 @@ def feature_as_float(points: DataFrame, feature_col: str = "x") -> DataFrame:
 
 
 def _parsed(points: DataFrame, feature_cols: list[str], label_col: str) -> DataFrame:
-    return points.select(
-        "*",
-        parse_number(F.col(label_col)).alias("_label"),
-        *[parse_number(F.col(c)).alias(f"_f_{c}") for c in feature_cols],
+    """Input columns plus ``_label`` and ``_f_<feature>`` doubles, each text parsed once."""
+    trimmed_cols = [label_col, *feature_cols]
+    stage = points.select("*", *[trimmed(F.col(c)).alias(f"_t_{c}") for c in trimmed_cols])
+    parsed = stage.select(
+        *points.columns,
+        parse_trimmed(F.col(f"_t_{label_col}")).alias("_label"),
+        *[parse_trimmed(F.col(f"_t_{c}")).alias(f"_f_{c}") for c in feature_cols],
     )
+    return fix_columns(parsed)
 
 
 def validate_points(

@@ -6,6 +6,7 @@ The second field is the label and the first the feature.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,9 @@ def lr_points_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, tables_dir: str):
-    assembled = assemble_features(spark, tables_dir)
+    # The solver passes over its input several times; keep the parsed points
+    # (two doubles each) instead of parsing the text on every pass.
+    assembled = assemble_features(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     return ops.fit_ols(assembled), assembled
 
 
@@ -73,7 +76,7 @@ def regression_job(spark: SparkSession, csv_path: str, out_dir: str) -> DataFram
     # Pin the keys so every action below sees the same point ids.
     points = points.checkpoint()
     ops.validate_points(points).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    assembled = ops.assemble(points)
+    assembled = ops.assemble(points).persist(StorageLevel.MEMORY_AND_DISK)
     model = ops.fit_ols(assembled)
     ops.residuals(model, assembled).write.mode("errorifexists").parquet(f"{out_dir}/residuals")
     s = model.summary

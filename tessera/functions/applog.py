@@ -62,24 +62,14 @@ def extract_envelope(line: Column) -> Column:
     return F.when(has_span, line.substr(start, last_quote + 2 - start))
 
 
-def is_single_json_value(text: Column) -> Column:
-    """True when ``text`` is exactly one strict JSON value (white space around allowed).
+def parse_strict_json(text: Column) -> Column:
+    """Variant of ``text`` when it is exactly one strict JSON value, else null.
 
     ``try_parse_json`` rejects single quotes, missing values, NaN, control
-    characters, truncation and duplicate keys but ignores trailing text; the
-    two ``json_array_length`` probes reject anything after the first value
-    (``[t]`` must hold one element and ``[t,0]`` two).
+    characters, truncation and duplicate keys but ignores trailing text,
+    which ``nothing_after_value`` rules out.
     """
-    one = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    two = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.coalesce(
-        F.try_parse_json(text).isNotNull() & (one == 1) & (two == 2), F.lit(False)
-    )
-
-
-def parse_strict_json(text: Column) -> Column:
-    """Variant of ``text`` when it is exactly one strict JSON value, else null."""
-    return F.when(is_single_json_value(text), F.try_parse_json(text))
+    return F.when(nothing_after_value(text), F.try_parse_json(text))
 
 
 def nothing_after_value(text: Column) -> Column:
@@ -93,18 +83,6 @@ def nothing_after_value(text: Column) -> Column:
     return F.coalesce((one == 1) & (two == 2), F.lit(False))
 
 
-def variant_kind(v: Column) -> Column:
-    """'string', 'array', 'absent' (missing or JSON null) or 'other' for a variant."""
-    schema = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit("absent"))
-        .when(schema == "VOID", F.lit("absent"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .otherwise(F.lit("other"))
-    )
-
-
 def variant_string(v: Column) -> Column:
     """The string held by a variant when it is a JSON string, else null."""
     return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
@@ -115,20 +93,6 @@ def envelope_field(envelope_variant: Column, name: str) -> Column:
     return F.try_variant_get(envelope_variant, f"$.{name}", "variant")
 
 
-def events_array(events_value: Column, events_kind: Column) -> Column:
-    """Decode the events value into ``array<variant>``, or null.
-
-    A JSON array is taken as is; a JSON string must hold exactly one JSON
-    array (white space around it allowed). Element order is kept.
-    """
-    text = F.try_variant_get(events_value, "$", "string")
-    decoded = (
-        F.when(events_kind == "array", events_value)
-        .when(events_kind == "string", parse_strict_json(text))
-    )
-    return F.try_variant_get(decoded, "$", "array<variant>")
-
-
 def count_objects(events: Column) -> Column:
     """Number of elements of an ``array<variant>`` that are JSON objects."""
     return F.size(F.filter(events, lambda e: F.schema_of_variant(e).startswith("OBJECT")))

@@ -45,6 +45,12 @@ class KeyedUpsertSink:
     time_col: str | None = None
     bucket_seconds: int = 3600
     bucket_by: Callable[[], F.Column] | None = None
+    _written: bool = False
+
+    def _has_rows(self, spark: SparkSession) -> bool:
+        if not self._written:
+            self._written = _exists(spark, self.path)
+        return self._written
 
     def _bucket(self) -> F.Column:
         if self.bucket_by is not None:
@@ -56,7 +62,7 @@ class KeyedUpsertSink:
         spark = updates.sparkSession
         ensure_checkpoint_dir(spark)
         new = updates.withColumn(BUCKET_COL, self._bucket())
-        if _exists(spark, self.path):
+        if self._has_rows(spark):
             touched = new.select(BUCKET_COL).distinct()
             old = spark.read.parquet(self.path).join(touched, BUCKET_COL, "left_semi")
             kept = old.join(new.select(*self.keys), list(self.keys), "left_anti")
@@ -71,12 +77,13 @@ class KeyedUpsertSink:
             .partitionBy(BUCKET_COL)
             .parquet(self.path)
         )
+        self._written = True
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path).drop(BUCKET_COL)
 
     def read_buckets(self, spark: SparkSession, lo: int, hi: int) -> DataFrame:
         """Rows whose bucket lies in [lo, hi] (partition pruning keeps the scan small)."""
-        if not _exists(spark, self.path):
+        if not self._has_rows(spark):
             return None
         return spark.read.parquet(self.path).where(F.col(BUCKET_COL).between(lo, hi)).drop(BUCKET_COL)

@@ -116,8 +116,12 @@ class WordStreamJob:
         slide: str = wops.SLIDE,
         lateness: str = DEFAULT_LATENESS,
         bucket_seconds: int = 3600,
+        preview_rows: int = 0,
     ):
+        """``preview_rows`` > 0 prints that many updated per-batch counts after each micro-batch."""
         wops.check_windows(batch, length, slide)
+        self.preview_rows = preview_rows
+        self._last_activity: int | None = None
         self.batch, self.length, self.slide, self.lateness = batch, length, slide, lateness
         self.checkpoint_dir = checkpoint_dir
         b = bucket_seconds
@@ -141,6 +145,8 @@ class WordStreamJob:
             if span is None:
                 return
             self.batch_counts.upsert(batch)
+            if self.preview_rows:
+                batch.orderBy("window_end", "word").show(self.preview_rows, truncate=False)
             if not reports:
                 return
             spark = batch.sparkSession
@@ -163,11 +169,14 @@ class WordStreamJob:
         lo, hi = span
         step = wops.seconds(self.slide)
         extra = wops.seconds(self.length) - step
-        known = self.activity.read_buckets(spark, -(1 << 40), 1 << 40)
-        if known is not None:
-            last = known.agg(F.max(F.unix_seconds("window_end")).alias("m")).first().m
-            if last is not None and last + step < lo:
-                lo = int(last) + step
+        if self._last_activity is None:
+            known = self.activity.read_buckets(spark, -(1 << 40), 1 << 40)
+            if known is not None:
+                last = known.agg(F.max(F.unix_seconds("window_end")).alias("m")).first().m
+                self._last_activity = None if last is None else int(last)
+        last = self._last_activity
+        if last is not None and last + step < lo:
+            lo = last + step
         n = (hi + extra - lo) // step
         grid = spark.range(0, n + 1).select(
             F.timestamp_seconds(F.lit(lo) + F.col("id") * step).alias("window_end")
@@ -179,6 +188,8 @@ class WordStreamJob:
             "window_end", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
         )
         self.activity.upsert(flags)
+        end = hi + extra
+        self._last_activity = end if last is None else max(last, end)
 
     def on_window_counts(self, batch: DataFrame, batch_id: int, reports: bool = True) -> None:
         batch = batch.persist()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import applog as fx
 from tessera.operators.barrier import fix_columns
-from tessera.operators.ranking import position_by_count, running_count
+from tessera.operators.ranking import position_by_count, running_count, running_max_before
 
 # Columns produced by parse_log, in order.
 PARSED_COLUMNS = (
@@ -301,3 +301,34 @@ def distinct_devices_per_city(parsed: DataFrame, rsd: float = 0.02) -> DataFrame
     return located.groupBy("city").agg(
         F.approx_count_distinct("device_id", rsd).cast("long").alias("devices_est")
     )
+
+
+def first_seen_per_hour(parsed: DataFrame) -> DataFrame:
+    """city, hour, devices: devices whose first accepted line names the city, by that line's hour.
+
+    ``parsed`` must carry ``logged_at`` (the time printed on the line).
+    """
+    first = (
+        accepted(parsed)
+        .groupBy("device_id")
+        .agg(F.min(F.struct("seq", "city", "logged_at")).alias("_first"))
+    )
+    return (
+        first.select(F.col("_first.city").alias("city"), F.date_trunc("hour", "_first.logged_at").alias("hour"))
+        .groupBy("city", "hour")
+        .agg(F.count(F.lit(1)).alias("devices"))
+    )
+
+
+def late_lines(lines: DataFrame, bucket_width: int = 1 << 20) -> DataFrame:
+    """seq, logged_at, latest_before, lag_seconds: lines logged before an earlier line of the log.
+
+    ``latest_before`` is the latest ``logged_at`` among lines with a smaller
+    seq; a line is late when its own time is earlier. Copies of a line count once.
+    """
+    distinct = lines.select("seq", "logged_at").dropDuplicates(["seq"])
+    with_before = running_max_before(distinct, "seq", "logged_at", "latest_before", bucket_width)
+    lag = (F.unix_micros("latest_before") - F.unix_micros("logged_at")).cast("double") / F.lit(1e6)
+    return with_before.where(F.col("logged_at") < F.col("latest_before")).select(
+        "seq", "logged_at", "latest_before", lag.alias("lag_seconds")
+    )

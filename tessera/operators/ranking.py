@@ -87,3 +87,39 @@ def running_count(
         .withColumn(out_col, (F.col("_before") + F.col("_within")).cast("long"))
         .drop("_bucket", "_before", "_within")
     )
+
+
+def running_max_before(
+    df: DataFrame,
+    order_col: str,
+    value_col: str,
+    out_col: str,
+    bucket_width: int = 1 << 20,
+) -> DataFrame:
+    """Add ``out_col`` = largest ``value_col`` among rows with a smaller ``order_col``.
+
+    Null for the first row. Rows are cut into ``order_col // bucket_width``
+    buckets: each bucket's maximum is prefix-maximised over earlier buckets
+    (one row per bucket), and rows inside a bucket take a running maximum
+    over their own bucket only, so no task holds more than one bucket.
+    Rows with equal ``order_col`` (copies) never count as earlier than each other.
+    """
+    keyed = df.withColumn("_bucket", F.floor(F.col(order_col) / F.lit(bucket_width)))
+    bucket_max = keyed.groupBy("_bucket").agg(F.max(value_col).alias("_bmax"))
+    before_bucket = bucket_max.select(
+        "_bucket",
+        F.max("_bmax")
+        .over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_before_bucket"),
+    )
+    within = F.max(value_col).over(
+        Window.partitionBy("_bucket")
+        .orderBy(order_col)
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        keyed.withColumn("_within", within)
+        .join(before_bucket, "_bucket")
+        .withColumn(out_col, F.greatest(F.col("_before_bucket"), F.col("_within")))
+        .drop("_bucket", "_within", "_before_bucket")
+    )

@@ -52,6 +52,21 @@ def validate_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return joined.select(*RATING_COLUMNS, *extra, problem.alias("problem"))
 
 
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """One row per user and movie: the latest rating by ``rated_at``.
+
+    Users sometimes rate a movie again; the newest value replaces older
+    ones. Partial aggregation keeps a popular movie from landing whole in
+    one task.
+    """
+    latest = ratings.groupBy("userId", "movieId").agg(
+        F.max(F.struct("rated_at", "rating")).alias("_latest")
+    )
+    return latest.select(
+        "userId", "movieId", F.col("_latest.rating").alias("rating"), F.col("_latest.rated_at").alias("rated_at")
+    )
+
+
 def usable(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("problem").isNull()).drop("problem")
 

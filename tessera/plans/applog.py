@@ -12,13 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators import applog as ops
 from tessera.sources.logtext import write_log_lines
 from tessera.session import ensure_checkpoint_dir, work_dir
-from tessera.sources.tables import app_log
+from tessera.sources.tables import app_log, read_table, spread
 
 
 def parsed_log(spark: SparkSession, tables_dir: str, count_objects: bool = False) -> DataFrame:
     return ops.parse_log(app_log(spark, tables_dir), count_objects=count_objects)
 
 
+def timed_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """seq, line, logged_at."""
+    return spread(read_table(spark, tables_dir, "app_log", "seq", "line", "logged_at"))
+
+
 def log_extract_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.extracted_envelopes(parsed_log(spark, tables_dir))
 
@@ -150,3 +155,13 @@ def log_city_leaderboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_devices_located(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.distinct_devices_per_city(parsed_log(spark, tables_dir))
+
+
+def city_first_seen_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices first seen per city and hour of the first accepted line's logged time."""
+    return ops.first_seen_per_hour(ops.parse_log(timed_log(spark, tables_dir)))
+
+
+def log_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines logged earlier than some line before them in the log, with the lag in seconds."""
+    return ops.late_lines(read_table(spark, tables_dir, "app_log", "seq", "logged_at"))

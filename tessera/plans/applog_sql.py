@@ -186,3 +186,27 @@ FROM judged WHERE loc_addr IS NOT NULL AND province <> '' AND city <> '' AND dev
 GROUP BY city
 """
 )
+
+CITY_FIRST_SEEN_HOURLY_SQL = (
+    JUDGED_LINES_SQL.replace("SELECT DISTINCT seq, line FROM app_log", "SELECT DISTINCT seq, line, logged_at FROM app_log")
+    .replace("SELECT seq, line, NULLIF(", "SELECT seq, line, logged_at, NULLIF(")
+    + """
+, first AS (
+  SELECT device_id, arg_min(city, seq) AS city, arg_min(logged_at, seq) AS logged_at
+  FROM judged WHERE reason IS NULL GROUP BY device_id
+)
+SELECT city, date_trunc('hour', logged_at) AS hour, count(*)::BIGINT AS devices FROM first GROUP BY 1, 2
+"""
+)
+
+LOG_LATE_LINES_SQL = """
+WITH d AS (SELECT DISTINCT seq, logged_at FROM app_log),
+b AS (
+  SELECT seq, logged_at,
+         max(logged_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+  FROM d
+)
+SELECT seq, logged_at, latest_before,
+       (epoch_us(latest_before) - epoch_us(logged_at)) / 1e6 AS lag_seconds
+FROM b WHERE logged_at < latest_before
+"""

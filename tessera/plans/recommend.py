@@ -38,6 +38,11 @@ def usable_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.usable(ops.validate_ratings(raw_ratings(spark, tables_dir), movies(spark, tables_dir)))
 
 
+def ratings_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest usable rating per user and movie."""
+    return ops.latest_ratings(usable_ratings(spark, tables_dir))
+
+
 def train_test_split(spark: SparkSession, tables_dir: str, seed: int = ops.SEED) -> DataFrame:
     usable = ops.usable(
         ops.validate_ratings(raw_ratings(spark, tables_dir, seed), movies(spark, tables_dir))

@@ -27,3 +27,8 @@ WHERE q.userId IS NULL
    OR q.userId NOT IN (SELECT userId FROM usable)
    OR q.movieId NOT IN (SELECT movieId FROM usable)
 """
+
+RATINGS_LATEST_SQL = _USABLE + """
+SELECT userId, movieId, arg_max(rating, (rated_at, rating)) AS rating, max(rated_at) AS rated_at
+FROM usable GROUP BY userId, movieId
+"""

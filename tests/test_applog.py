@@ -143,6 +143,8 @@ LOG_QUERIES = [
     ("city_device_counts", sql.CITY_DEVICE_COUNTS_SQL),
     ("city_leaderboard", sql.CITY_LEADERBOARD_SQL),
     ("city_running_count", sql.CITY_RUNNING_COUNT_SQL),
+    ("city_first_seen_hourly", sql.CITY_FIRST_SEEN_HOURLY_SQL),
+    ("log_late_lines", sql.LOG_LATE_LINES_SQL),
 ]
 
 
@@ -150,3 +152,13 @@ LOG_QUERIES = [
 def test_log_queries_match_sql(spark, sf001, odd, name, statement):
     for folder in (sf001, odd):
         assert_same(getattr(plans, name)(spark, folder), folder, statement, ["app_log"])
+
+
+def test_late_lines_across_small_buckets(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/app_log.parquet")
+    assert_same(ops.late_lines(lines, bucket_width=64), sf001, sql.LOG_LATE_LINES_SQL, ["app_log"], digits=6)
+
+
+def test_running_count_across_small_buckets(spark, sf001):
+    first = plans.device_first_seen(spark, sf001)
+    assert_same(ops.city_running(first, bucket_width=16), sf001, sql.CITY_RUNNING_COUNT_SQL, ["app_log"])

@@ -84,6 +84,7 @@ def test_validation_and_cold_start_match_sql(spark, sf001, odd):
                     sql.RATINGS_INGEST_VALIDATE_SQL, ["ratings", "movies"])
         assert_same(plans.als_cold_start_pairs(spark, folder), folder,
                     sql.ALS_COLD_START_PAIRS_SQL, ["ratings", "movies", "score_requests"])
+        assert_same(plans.ratings_latest(spark, folder), folder, sql.RATINGS_LATEST_SQL, ["ratings", "movies"])
 
 
 def test_reload_job_scores_exactly_the_warm_requests(spark, sf0001):

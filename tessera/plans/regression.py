@@ -73,8 +73,8 @@ def regression_job(spark: SparkSession, csv_path: str, out_dir: str) -> DataFram
         F.col("_c0").cast("string").alias("x"),
         F.col("_c1").cast("string").alias("y"),
     )
-    # Pin the keys so every action below sees the same point ids.
-    points = points.checkpoint()
+    # Ids come straight off the file scan, so every action below (and any
+    # recomputation) numbers the points the same way.
     ops.validate_points(points).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     assembled = ops.assemble(points).persist(StorageLevel.MEMORY_AND_DISK)
     model = ops.fit_ols(assembled)

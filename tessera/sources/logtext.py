@@ -23,8 +23,9 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
     )
-    # Pin the ids once so both uses below see the same numbering.
-    lines = lines.checkpoint(eager=True)
+    # Ids are taken straight off the file scan, so both uses below (and any
+    # recomputation after a lost executor) see the same split layout and the
+    # same numbering, without copying the log.
     splits = lines.groupBy("_file", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first")
     )

@@ -1,4 +1,4 @@
-"""Reference answers for the app-log queries, written as DuckDB SQL.
+"""Expected answers for the app-log queries, written as DuckDB SQL.
 
 They restate the judging rules with a different engine and JSON parser
 (DuckDB's JSON functions and RE2 regular expressions) over the ``app_log``

@@ -1,4 +1,4 @@
-"""Reference answers for the recommender checks that SQL can state (DuckDB)."""
+"""Expected answers for the recommender checks that SQL can state (DuckDB)."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference answers for the regression queries, as DuckDB SQL over ``lr_points``.
+"""Expected answers for the regression queries, as DuckDB SQL over ``lr_points``.
 
 Parsing follows the same strict grammar with RE2: trim, then an optional
 sign, digits with an optional point and exponent, or NaN / Infinity.

@@ -1,4 +1,4 @@
-"""Reference answers for the batch word queries (DuckDB over ``word_feed``)."""
+"""Expected answers for the batch word queries (DuckDB over ``word_feed``)."""
 
 from __future__ import annotations
 

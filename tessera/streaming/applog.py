@@ -15,9 +15,10 @@ streaming queries read it:
   city totals, upserts them into a keyed sink and writes a snapshot of the
   whole leaderboard.
 
-The pandas state function only sees one device's accepted lines of one
-batch, read as an iterator of Arrow batches, so no group is materialised
-beyond one batch of rows.
+Before the shuffle to the per-device state, each partition keeps only every
+device's smallest-seq line (a map-side combine in ``mapInPandas``), so a
+device holding a large share of the lines sends one row per partition. The
+pandas state function then sees those rows as an iterator of Arrow batches.
 """
 
 from __future__ import annotations
@@ -124,7 +125,9 @@ def read_routed(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
 def first_seen_stream(lines: DataFrame) -> DataFrame:
     """Streaming forwarded rows: device_id, seq, line, province, city (each device once)."""
     accepted = ops.accepted(ops.parse_log(lines)).select(*FORWARDED_SCHEMA.fieldNames())
-    return accepted.groupBy("device_id").applyInPandasWithState(
+    # Map-side combine: a device's lines shrink to one row per partition before the shuffle.
+    combined = accepted.mapInPandas(device_state.first_line_per_partition, FORWARDED_SCHEMA)
+    return combined.groupBy("device_id").applyInPandasWithState(
         device_state.first_line, FORWARDED_SCHEMA, StructType([StructField("seq", LongType())]),
         "append", GroupStateTimeout.NoTimeout,
     )

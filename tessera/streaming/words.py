@@ -26,6 +26,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tessera.operators import words as wops
@@ -238,23 +239,56 @@ def late_cutoff_counts(
     lateness: str = "1 minute",
     batch: str = wops.BATCH,
     max_files_per_trigger: int | None = 1,
+    spread_to: int | None = None,
 ) -> DataFrame:
     """Per-batch counts that drop rows later than ``lateness`` and emit only final windows.
 
-    Append mode writes a window once the watermark passes its end, to a
-    Parquet file sink; windows still open when the input ends stay in state.
+    Append mode emits a window once the watermark passes its end; windows
+    still open when the input ends stay in state. A row later than the
+    watermark can make Spark emit its (already final) window again, so the
+    sink keeps the first emission of every window and drops later ones.
+    Each micro-batch writes its own ``batch_id`` partition, so a retried
+    batch replaces only its own rows.
     """
-    counts = count_updates(read_line_stream(spark, source_dir, max_files_per_trigger), batch, None, lateness)
-    query = (
-        counts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
+    counts = count_updates(
+        read_line_stream(spark, source_dir, max_files_per_trigger, spread_to=spread_to), batch, None, lateness
     )
-    query.awaitTermination()
-    return spark.read.parquet(out_dir)
+    written = {"any": False}
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        rows = rows.persist()
+        try:
+            if rows.isEmpty():
+                return
+            tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            if written["any"] or _has_parquet(spark, out_dir):
+                final = (
+                    spark.read.parquet(out_dir)
+                    .where(F.col("batch_id") < batch_id)
+                    .select("window_end")
+                    .join(rows.select("window_end").distinct(), "window_end", "left_semi")
+                    .distinct()
+                )
+                tagged = tagged.join(final, "window_end", "left_anti")
+            tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+                "batch_id"
+            ).parquet(out_dir)
+            written["any"] = True
+        finally:
+            rows.unpersist()
+
+    _run(counts, checkpoint_dir, on_batch, output_mode="append")
+    if not (written["any"] or _has_parquet(spark, out_dir)):
+        return spark.createDataFrame([], "window_end timestamp, word string, n bigint")
+    return spark.read.parquet(out_dir).select("window_end", "word", "n")
+
+
+def _has_parquet(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path).limit(0).collect()
+        return True
+    except AnalysisException:
+        return False
 
 
 def copy_lines(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,

@@ -101,3 +101,25 @@ def test_distinct_words_estimate_within_bound(spark, sf001):
     assert set(got) == set(exact)
     for e, n in exact.items():
         assert abs(got[e] - n) <= max(1, 0.1 * n)
+
+
+def test_late_cutoff_keeps_only_final_windows(spark, scratch):
+    source = f"{scratch}/source"
+
+    def deliver(rows):
+        df = spark.createDataFrame([(o, dt.datetime.fromtimestamp(t, UTC), line) for o, t, line in rows],
+                                   "offset bigint, ts timestamp, line string")
+        df.coalesce(1).write.mode("append").parquet(source)
+
+    def run():
+        return sw.late_cutoff_counts(spark, source, f"{scratch}/out", f"{scratch}/ckpt", lateness="10 seconds")
+
+    deliver([(0, 0, "a"), (1, 1, "a"), (2, 7, "a")])
+    deliver([(3, 30, "b")])
+    first = {(int(r.window_end.replace(tzinfo=UTC).timestamp()), r.word, r.n) for r in run().collect()}
+    # The watermark (30 s - 10 s) has passed the windows ending at 6 and 12; the one ending at 36 is open.
+    assert first == {(6, "a", 2), (12, "a", 1)}
+    # A row 28 s behind the newest one arrives after its window was written: it is dropped.
+    deliver([(4, 2, "late")])
+    second = {(int(r.window_end.replace(tzinfo=UTC).timestamp()), r.word, r.n) for r in run().collect()}
+    assert second == first

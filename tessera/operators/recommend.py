@@ -16,7 +16,7 @@ one place.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Settings of the classic recommender: rank 10 factors, 5 sweeps, light L2
@@ -179,6 +179,45 @@ def top_k(model: ALSModel, k: int = 10) -> DataFrame:
     )
 
 
+def top_k_unseen(model: ALSModel, rated: DataFrame, k: int = 10, light_limit: int = 100) -> DataFrame:
+    """userId, rank, movieId, score: each user's k best movies among those the user has not rated.
+
+    Exact without a fixed candidate cap: a user who rated r movies needs the
+    top k + r scores to be sure of k unrated ones. Users are split into a
+    light tier (r <= ``light_limit``) scored with k + the tier's largest r,
+    and a heavy tier scored with k + the largest r overall, so only the few
+    heavy users pay for long candidate lists. Candidates are ranked per
+    user, a group of at most k + r rows.
+    """
+    seen = rated.select(F.col("userId").cast("int"), F.col("movieId").cast("int")).distinct()
+    per_user = seen.groupBy("userId").agg(F.count(F.lit(1)).alias("n_rated"))
+    tiers = per_user.agg(
+        F.max(F.when(F.col("n_rated") <= light_limit, F.col("n_rated"))).alias("light"),
+        F.max("n_rated").alias("heavy"),
+    ).first()
+    parts = []
+    if tiers.light is not None:
+        light = per_user.where(F.col("n_rated") <= light_limit).select("userId")
+        parts.append(model.recommendForUserSubset(light, k + int(tiers.light)))
+    if tiers.heavy is not None and tiers.heavy > light_limit:
+        heavy = per_user.where(F.col("n_rated") > light_limit).select("userId")
+        parts.append(model.recommendForUserSubset(heavy, k + int(tiers.heavy)))
+    if not parts:
+        return rated.sparkSession.createDataFrame([], "userId bigint, rank int, movieId bigint, score float")
+    recs = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    candidates = recs.select("userId", F.explode("recommendations").alias("rec")).select(
+        "userId", F.col("rec.movieId").alias("movieId"), F.col("rec.rating").alias("score")
+    )
+    unseen = candidates.join(seen, ["userId", "movieId"], "left_anti")
+    ranked = unseen.withColumn(
+        "rank",
+        F.row_number().over(Window.partitionBy("userId").orderBy(F.col("score").desc(), "movieId")).cast("int"),
+    )
+    return ranked.where(F.col("rank") <= k).select(
+        F.col("userId").cast("long"), "rank", F.col("movieId").cast("long"), "score"
+    )
+
+
 def holdout_rmse(model: ALSModel, holdout: DataFrame) -> DataFrame:
     """n, rmse over holdout rows whose user and movie both occur in training."""
     scored = predict(model, holdout.select("userId", "movieId", "rating"))

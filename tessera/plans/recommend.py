@@ -75,6 +75,12 @@ def als_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return ops.top_k(ops.fit(_train(spark, tables_dir)), k)
 
 
+def als_top_k_unseen(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Ten best movies per training user among the movies that user has not rated."""
+    train = _train(spark, tables_dir)
+    return ops.top_k_unseen(ops.fit(train), train, k)
+
+
 def als_holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = ops.fit(_train(spark, tables_dir))
     return ops.holdout_rmse(model, _holdout(spark, tables_dir))

@@ -93,3 +93,29 @@ def test_reload_job_scores_exactly_the_warm_requests(spark, sf0001):
     reqs = plans.requests(spark, sf0001)
     assert scored.count() + cold.count() == reqs.count()
     assert scored.where("prediction <> reloaded OR prediction IS NULL OR reloaded IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("light_limit", [100, 3])
+def test_top_k_unseen_matches_brute_force(spark, sf0001, light_limit):
+    train = plans.usable_ratings(spark, sf0001)
+    model = ops.fit(train)
+    users = {r.id: np.array(r.features, dtype=np.float64) for r in model.userFactors.collect()}
+    item_ids = np.array([r.id for r in model.itemFactors.collect()])
+    item_mat = np.array([r.features for r in model.itemFactors.collect()], dtype=np.float64)
+    rated = {}
+    for r in train.select("userId", "movieId").collect():
+        rated.setdefault(r.userId, set()).add(r.movieId)
+    got = {}
+    for r in ops.top_k_unseen(model, train, 10, light_limit=light_limit).collect():
+        got.setdefault(r.userId, []).append((r.rank, r.movieId, r.score))
+    assert set(got) == set(users)
+    for u, lst in got.items():
+        lst.sort()
+        listed = {m for _, m, _ in lst}
+        assert not listed & rated[u]
+        unrated = [i for i in range(len(item_ids)) if item_ids[i] not in rated[u]]
+        assert len(lst) == min(10, len(unrated))
+        scores = item_mat[unrated] @ users[u]
+        kth = lst[-1][2]
+        better = {int(item_ids[unrated[i]]) for i in np.where(scores > kth + 1e-4)[0]}
+        assert better <= listed

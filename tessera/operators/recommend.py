@@ -179,32 +179,33 @@ def top_k(model: ALSModel, k: int = 10) -> DataFrame:
     )
 
 
-def top_k_unseen(model: ALSModel, rated: DataFrame, k: int = 10, light_limit: int = 100) -> DataFrame:
+def top_k_unseen(model: ALSModel, rated: DataFrame, k: int = 10, first_tier: int = 16) -> DataFrame:
     """userId, rank, movieId, score: each user's k best movies among those the user has not rated.
 
     Exact without a fixed candidate cap: a user who rated r movies needs the
-    top k + r scores to be sure of k unrated ones. Users are split into a
-    light tier (r <= ``light_limit``) scored with k + the tier's largest r,
-    and a heavy tier scored with k + the largest r overall, so only the few
-    heavy users pay for long candidate lists. Candidates are ranked per
-    user, a group of at most k + r rows.
+    top k + r scores to be sure of k unrated ones. Users are grouped into
+    geometric tiers by r (up to ``first_tier``, then 4x larger each), and
+    each tier is scored with k + the tier's largest r, so typical users ask
+    for short candidate lists and only the few heavy raters for long ones.
+    Candidates are ranked per user, a group of at most k + r rows.
     """
     seen = rated.select(F.col("userId").cast("int"), F.col("movieId").cast("int")).distinct()
     per_user = seen.groupBy("userId").agg(F.count(F.lit(1)).alias("n_rated"))
-    tiers = per_user.agg(
-        F.max(F.when(F.col("n_rated") <= light_limit, F.col("n_rated"))).alias("light"),
-        F.max("n_rated").alias("heavy"),
-    ).first()
-    parts = []
-    if tiers.light is not None:
-        light = per_user.where(F.col("n_rated") <= light_limit).select("userId")
-        parts.append(model.recommendForUserSubset(light, k + int(tiers.light)))
-    if tiers.heavy is not None and tiers.heavy > light_limit:
-        heavy = per_user.where(F.col("n_rated") > light_limit).select("userId")
-        parts.append(model.recommendForUserSubset(heavy, k + int(tiers.heavy)))
+    tier = F.greatest(
+        F.lit(0), F.ceil(F.log(4.0, F.col("n_rated") / F.lit(float(first_tier))))
+    ).cast("int")
+    per_user = per_user.withColumn("tier", tier)
+    # One row per tier: about log4 of the largest rating count.
+    tiers = per_user.groupBy("tier").agg(F.max("n_rated").alias("most")).collect()
+    parts = [
+        model.recommendForUserSubset(per_user.where(F.col("tier") == t.tier).select("userId"), k + int(t.most))
+        for t in tiers
+    ]
     if not parts:
         return rated.sparkSession.createDataFrame([], "userId bigint, rank int, movieId bigint, score float")
-    recs = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    recs = parts[0]
+    for p in parts[1:]:
+        recs = recs.unionByName(p)
     candidates = recs.select("userId", F.explode("recommendations").alias("rec")).select(
         "userId", F.col("rec.movieId").alias("movieId"), F.col("rec.rating").alias("score")
     )

@@ -95,8 +95,8 @@ def test_reload_job_scores_exactly_the_warm_requests(spark, sf0001):
     assert scored.where("prediction <> reloaded OR prediction IS NULL OR reloaded IS NULL").count() == 0
 
 
-@pytest.mark.parametrize("light_limit", [100, 3])
-def test_top_k_unseen_matches_brute_force(spark, sf0001, light_limit):
+@pytest.mark.parametrize("first_tier", [16, 1])
+def test_top_k_unseen_matches_brute_force(spark, sf0001, first_tier):
     train = plans.usable_ratings(spark, sf0001)
     model = ops.fit(train)
     users = {r.id: np.array(r.features, dtype=np.float64) for r in model.userFactors.collect()}
@@ -106,7 +106,7 @@ def test_top_k_unseen_matches_brute_force(spark, sf0001, light_limit):
     for r in train.select("userId", "movieId").collect():
         rated.setdefault(r.userId, set()).add(r.movieId)
     got = {}
-    for r in ops.top_k_unseen(model, train, 10, light_limit=light_limit).collect():
+    for r in ops.top_k_unseen(model, train, 10, first_tier=first_tier).collect():
         got.setdefault(r.userId, []).append((r.rank, r.movieId, r.score))
     assert set(got) == set(users)
     for u, lst in got.items():

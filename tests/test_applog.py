@@ -162,3 +162,16 @@ def test_late_lines_across_small_buckets(spark, sf001):
 def test_running_count_across_small_buckets(spark, sf001):
     first = plans.device_first_seen(spark, sf001)
     assert_same(ops.city_running(first, bucket_width=16), sf001, sql.CITY_RUNNING_COUNT_SQL, ["app_log"])
+
+
+def test_plan_parses_each_json_text_once(spark, sf0001):
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        plans.log_rejects(spark, sf0001).explain(mode="extended")
+    optimized = out.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    # One strict parse of the envelope and one of the events text, each with two trailing-text probes.
+    assert optimized.count("parse_json(") + optimized.count("parseJson(") == 2
+    assert optimized.count("json_array_length(") + optimized.count("lengthOfJsonArray(") == 4

@@ -6,7 +6,6 @@ import datetime as dt
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.operators import words as ops
 from tessera.plans import words as plans

@@ -314,7 +314,11 @@ def first_seen_per_hour(parsed: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("seq", "city", "logged_at")).alias("_first"))
     )
     return (
-        first.select(F.col("_first.city").alias("city"), F.date_trunc("hour", "_first.logged_at").alias("hour"))
+        first.select(
+            F.col("_first.city").alias("city"),
+            # Epoch-aligned (UTC) hours, whatever the session time zone.
+            F.timestamp_seconds(F.floor(F.unix_seconds("_first.logged_at") / 3600) * 3600).alias("hour"),
+        )
         .groupBy("city", "hour")
         .agg(F.count(F.lit(1)).alias("devices"))
     )

@@ -195,7 +195,9 @@ CITY_FIRST_SEEN_HOURLY_SQL = (
   SELECT device_id, arg_min(city, seq) AS city, arg_min(logged_at, seq) AS logged_at
   FROM judged WHERE reason IS NULL GROUP BY device_id
 )
-SELECT city, date_trunc('hour', logged_at) AS hour, count(*)::BIGINT AS devices FROM first GROUP BY 1, 2
+SELECT city, make_timestamp((epoch_us(logged_at) // 3600000000) * 3600000000) AS hour,
+       count(*)::BIGINT AS devices
+FROM first GROUP BY 1, 2
 """
 )
 

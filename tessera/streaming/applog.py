@@ -197,14 +197,9 @@ class FirstSeenStreamJob:
                 *FORWARDED_SCHEMA.fieldNames(),
                 (F.coalesce(F.col("before"), F.lit(0)) + F.col("_in_batch")).alias("running"),
                 F.lit(batch_id).cast("long").alias("batch_id"),
-            )
+            ).persist()
             self._write_partition(rows, self.forwarded_path)
-            new = (
-                spark.read.parquet(self.forwarded_path)
-                .where(F.col("batch_id") == batch_id)
-                .groupBy("city")
-                .agg(F.max("running").alias("devices"))
-            )
+            new = rows.groupBy("city").agg(F.max("running").alias("devices"))
             totals = new
             if prior is not None:
                 kept = prior.select("city", F.col("before").alias("devices")).join(new, "city", "left_anti")
@@ -213,6 +208,7 @@ class FirstSeenStreamJob:
                 "position", "city", "devices", F.lit(batch_id).cast("long").alias("batch_id")
             )
             self._write_partition(board, self.board_path)
+            rows.unpersist()
             known.add(batch_id)
         finally:
             batch.unpersist()

@@ -154,15 +154,23 @@ class FirstSeenStreamJob:
         self.checkpoint_dir = checkpoint_dir
         self.forwarded_path = f"{out_dir}/forwarded"
         self.board_path = f"{out_dir}/leaderboard"
-        self._board_ids: set[int] | None = None
+        self._board_ids: list[int] | None = None
 
-    def _known_boards(self, spark: SparkSession) -> set[int]:
+    def _recent_boards(self, spark: SparkSession) -> list[int]:
+        """Ids of the two latest leaderboard snapshots (a retry only ever re-runs the latest batch)."""
         if self._board_ids is None:
             try:
-                ids = spark.read.parquet(self.board_path).select("batch_id").distinct().collect()
-                self._board_ids = {int(r.batch_id) for r in ids}
+                rows = (
+                    spark.read.parquet(self.board_path)
+                    .select("batch_id")
+                    .distinct()
+                    .orderBy(F.col("batch_id").desc())
+                    .limit(2)
+                    .collect()
+                )
+                self._board_ids = sorted(int(r.batch_id) for r in rows)
             except AnalysisException:
-                self._board_ids = set()
+                self._board_ids = []
         return self._board_ids
 
     @staticmethod
@@ -177,8 +185,8 @@ class FirstSeenStreamJob:
             if batch.isEmpty():
                 return
             spark = batch.sparkSession
-            known = self._known_boards(spark)
-            prior_id = max((i for i in known if i < batch_id), default=None)
+            recent = self._recent_boards(spark)
+            prior_id = max((i for i in recent if i < batch_id), default=None)
             prior = None
             if prior_id is not None:
                 prior = (
@@ -209,7 +217,7 @@ class FirstSeenStreamJob:
             )
             self._write_partition(board, self.board_path)
             rows.unpersist()
-            known.add(batch_id)
+            self._board_ids = sorted(set(recent) | {batch_id})[-2:]
         finally:
             batch.unpersist()
 
@@ -230,6 +238,10 @@ class FirstSeenStreamJob:
 
     def read_leaderboard(self, spark: SparkSession) -> DataFrame:
         """The snapshot written by the latest micro-batch."""
+        recent = self._recent_boards(spark)
         boards = spark.read.parquet(self.board_path)
+        if recent:
+            # Partition pruning reads only the latest snapshot.
+            return boards.where(F.col("batch_id") == recent[-1]).select("position", "city", "devices")
         latest = boards.agg(F.max("batch_id").alias("batch_id"))
         return boards.join(latest, "batch_id", "left_semi").select("position", "city", "devices")

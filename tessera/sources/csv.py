@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Reader options shared by every mode: keep white space inside fields as written.
-_KEEP_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Options shared by every reader and the writer: keep white space inside fields
+# as written, and escape a quote inside a quoted field by doubling it (RFC 4180).
+_KEEP_TEXT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
 
 
 def read_csv_plain(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from tessera.operators import regression as ops
 from tessera.plans import regression as plans
 from tessera.plans import regression_sql as sql
+from tessera.sources.csv import write_csv
 from tests.compare import assert_same
 
 # The five (x, y) points of the classic demo file: x, then y.
@@ -65,7 +66,7 @@ def test_regression_queries_match_sql(spark, sf001, odd, name, statement):
 def test_regression_job_round_trip(spark, sf0001, scratch):
     pts = plans.lr_points(spark, sf0001)
     csv_dir = f"{scratch}/points"
-    pts.select("x", "y").write.options(ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(csv_dir)
+    write_csv(pts.select("x", "y"), csv_dir)
     got = plans.regression_job(spark, csv_dir, f"{scratch}/out").toPandas()
     assert_same(plans.regression_job(spark, csv_dir, f"{scratch}/out2"), sf0001, sql.REGRESSION_JOB_SQL,
                 ["lr_points"], digits=6)

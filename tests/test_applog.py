@@ -175,3 +175,14 @@ def test_plan_parses_each_json_text_once(spark, sf0001):
     # One strict parse of the envelope and one of the events text, each with two trailing-text probes.
     assert optimized.count("parse_json(") + optimized.count("parseJson(") == 2
     assert optimized.count("json_array_length(") + optimized.count("lengthOfJsonArray(") == 4
+
+
+def test_scan_reads_only_needed_columns(spark, sf0001):
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        plans.device_first_seen(spark, sf0001).explain(mode="formatted")
+    plan = out.getvalue()
+    assert "ReadSchema: struct<seq:bigint,line:string>" in plan

@@ -50,23 +50,23 @@ def parse_log(lines: DataFrame, count_objects: bool = False) -> DataFrame:
     carried = [c for c in lines.columns if c not in ("seq", "line")]
     # Each stage references the previous one's columns more than once, so
     # Catalyst keeps the stages apart and every JSON text is parsed once.
-    stage1 = lines.select(
+    with_envelope = lines.select(
         "seq", "line", *carried, fx.extract_envelope(F.col("line")).alias("envelope")
     ).select(
         "*",
         F.try_parse_json(F.col("envelope")).alias("_env_v"),
         fx.nothing_after_value(F.col("envelope")).alias("_env_whole"),
     )
-    stage2 = stage1.select(
-        *[c for c in stage1.columns if c not in ("_env_v", "_env_whole")],
+    decoded = with_envelope.select(
+        *[c for c in with_envelope.columns if c not in ("_env_v", "_env_whole")],
         F.when(F.col("_env_v").isNotNull() & F.col("_env_whole"), F.col("_env_v")).alias("_env"),
     ).select(
         "*",
         fx.envelope_field(F.col("_env"), "device_id").alias("_dev"),
         fx.envelope_field(F.col("_env"), "events").alias("_ev"),
     )
-    stage2b = stage2.select(
-        *[c for c in stage2.columns if c not in ("_env", "_dev")],
+    typed = decoded.select(
+        *[c for c in decoded.columns if c not in ("_env", "_dev")],
         F.col("_env").isNotNull().alias("_env_ok"),
         fx.variant_string(F.col("_dev")).alias("device_id"),
         F.try_variant_get(F.col("_ev"), "$", "array<variant>").alias("_ev_arr"),
@@ -84,8 +84,8 @@ def parse_log(lines: DataFrame, count_objects: bool = False) -> DataFrame:
         F.try_parse_json(F.col("_ev_text")).alias("_ev_text_v"),
         fx.nothing_after_value(F.col("_ev_text")).alias("_ev_text_whole"),
     )
-    stage3 = stage2b.select(
-        *[c for c in stage2b.columns if c not in ("_ev", "_ev_arr", "_ev_text", "_ev_text_v", "_ev_text_whole")],
+    with_events = typed.select(
+        *[c for c in typed.columns if c not in ("_ev", "_ev_arr", "_ev_text", "_ev_text_v", "_ev_text_whole")],
         F.coalesce(
             F.col("_ev_arr"),
             F.when(
@@ -93,7 +93,7 @@ def parse_log(lines: DataFrame, count_objects: bool = False) -> DataFrame:
             ),
         ).alias("_events"),
     )
-    stage4 = stage3.select(
+    with_addresses = with_events.select(
         "*",
         F.size("_events").alias("_n_events"),
         fx.address_strings(fx.address_values(F.col("_events"))).alias("_addresses"),
@@ -101,22 +101,22 @@ def parse_log(lines: DataFrame, count_objects: bool = False) -> DataFrame:
             "n_objects"
         ),
     )
-    stage5 = stage4.select(
-        *[c for c in stage4.columns if c not in ("_events", "_n_events", "_addresses")],
+    located = with_addresses.select(
+        *[c for c in with_addresses.columns if c not in ("_events", "_n_events", "_addresses")],
         F.when(F.col("_events").isNotNull(), F.col("_n_events")).alias("n_events"),
         F.size("_addresses").alias("n_address"),
         F.get(F.col("_addresses"), 0).alias("address"),
         fx.first_location_address(F.col("_addresses")).alias("location_address"),
         F.col("_events").isNotNull().alias("_events_ok"),
     )
-    stage6 = stage5.select(
+    with_parts = located.select(
         "*",
         fx.province_of(F.col("location_address")).alias("province"),
         fx.city_of(F.col("location_address")).alias("city"),
     )
     province = F.when(F.col("location_address").isNotNull(), F.col("province"))
     city = F.when(F.col("location_address").isNotNull(), F.col("city"))
-    judged = stage6.select(
+    judged = with_parts.select(
         "seq",
         "line",
         "envelope",

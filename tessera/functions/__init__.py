@@ -1,0 +1 @@
+"""Column expressions built from Spark built-ins: log envelope and location parsing, strict numbers."""

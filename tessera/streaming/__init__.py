@@ -1,0 +1 @@
+"""Structured Streaming jobs, their per-batch sinks and state functions."""

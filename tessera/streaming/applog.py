@@ -52,6 +52,7 @@ FORWARDED_SCHEMA = StructType(
         StructField("line", StringType()),
         StructField("province", StringType()),
         StructField("city", StringType()),
+        StructField("logged_at", TimestampType()),
     ]
 )
 RUNNING_SCHEMA = StructType(FORWARDED_SCHEMA.fields + [StructField("running", LongType())])
@@ -70,7 +71,7 @@ def read_log_stream(
     reader = spark.readStream.schema(APP_LOG_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.load(source_dir).select("seq", "line")
+    lines = reader.load(source_dir).select("seq", "line", "logged_at")
     return lines.repartition(spread_to) if spread_to else lines
 
 
@@ -85,7 +86,7 @@ def _await(query) -> None:
 
 def routed(lines: DataFrame) -> DataFrame:
     """kind ('quarantine' or 'located'), seq, line, reason: each line to every output it belongs to."""
-    judged = ops.parse_log(lines)
+    judged = ops.parse_log(lines.select("seq", "line"))
     kinds = F.filter(
         F.array(
             F.when(F.col("reason").isNotNull(), F.lit("quarantine")),
@@ -140,7 +141,9 @@ class FirstSeenStreamJob:
 
     * ``forwarded``: the batch's newly seen devices, each with its city's
       running device total just after its line;
-    * ``leaderboard``: the whole ranking after the batch.
+    * ``leaderboard``: the whole ranking after the batch;
+    * ``hourly``: the batch's new devices per city and hour of their first
+      line's ``logged_at`` (epoch-aligned hours); ``read_hourly`` sums them.
 
     A batch numbers its new devices per city after the totals in the
     previous batch's leaderboard, so the work per batch is its own new
@@ -154,6 +157,7 @@ class FirstSeenStreamJob:
         self.checkpoint_dir = checkpoint_dir
         self.forwarded_path = f"{out_dir}/forwarded"
         self.board_path = f"{out_dir}/leaderboard"
+        self.hourly_path = f"{out_dir}/hourly"
         self._board_ids: list[int] | None = None
 
     def _recent_boards(self, spark: SparkSession) -> list[int]:
@@ -207,6 +211,11 @@ class FirstSeenStreamJob:
                 F.lit(batch_id).cast("long").alias("batch_id"),
             ).persist()
             self._write_partition(rows, self.forwarded_path)
+            hour = F.timestamp_seconds(F.floor(F.unix_seconds("logged_at") / 3600) * 3600)
+            self._write_partition(
+                rows.groupBy("city", hour.alias("hour"), "batch_id").agg(F.count(F.lit(1)).alias("devices")),
+                self.hourly_path,
+            )
             new = rows.groupBy("city").agg(F.max("running").alias("devices"))
             totals = new
             if prior is not None:
@@ -236,6 +245,14 @@ class FirstSeenStreamJob:
     def read_forwarded(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.forwarded_path).select(*RUNNING_SCHEMA.fieldNames())
 
+    def read_hourly(self, spark: SparkSession) -> DataFrame:
+        """city, hour, devices: devices first seen per city and hour, over all batches so far."""
+        return (
+            spark.read.parquet(self.hourly_path)
+            .groupBy("city", "hour")
+            .agg(F.sum("devices").cast("long").alias("devices"))
+        )
+
     def read_leaderboard(self, spark: SparkSession) -> DataFrame:
         """The snapshot written by the latest micro-batch."""
         recent = self._recent_boards(spark)

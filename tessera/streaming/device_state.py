@@ -6,7 +6,7 @@ run it without importing the rest of the package.
 
 from __future__ import annotations
 
-FORWARDED_FIELDS = ["device_id", "seq", "line", "province", "city"]
+FORWARDED_FIELDS = ["device_id", "seq", "line", "province", "city", "logged_at"]
 
 
 def first_line(key, batches, state):

@@ -32,7 +32,10 @@ LOG = (
 
 @pytest.fixture(scope="module")
 def log_df(spark):
-    return spark.createDataFrame(LOG, "seq bigint, line string").withColumn("logged_at", F.current_timestamp())
+    # Ten minutes per line, so the lines span several hours.
+    return spark.createDataFrame(LOG, "seq bigint, line string").withColumn(
+        "logged_at", F.timestamp_seconds(F.lit(1772323200) + F.col("seq") * 600)
+    )
 
 
 def _deliver(df, folder, pieces):
@@ -60,6 +63,9 @@ def test_stream_matches_batch_across_restart(spark, log_df, scratch):
     running = {r.device_id: r.running for r in forwarded.collect()}
     batch_running = {r.device_id: r.running for r in ops.city_running(ops.first_seen(parsed)).collect()}
     assert running == batch_running
+    hourly = {(r.city, r.hour, r.devices) for r in job.read_hourly(spark).collect()}
+    want_hourly = {(r.city, r.hour, r.devices) for r in ops.first_seen_per_hour(ops.parse_log(log_df)).collect()}
+    assert hourly == want_hourly
     board = {(r.position, r.city, r.devices) for r in job.read_leaderboard(spark).collect()}
     want_board = {(r.position, r.city, r.devices) for r in ops.leaderboard(ops.city_counts(ops.first_seen(parsed))).collect()}
     assert board == want_board

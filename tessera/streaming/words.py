@@ -133,7 +133,8 @@ class WordStreamJob:
         self.summaries = KeyedUpsertSink(f"{out_dir}/summaries", ("window_end",), "window_end", b)
         self._margin = wops.seconds(length)
 
-    def _sink_range(self, sink: KeyedUpsertSink, spark: SparkSession, lo, hi) -> DataFrame:
+    def _sink_range(self, sink: KeyedUpsertSink, spark: SparkSession, lo: int, hi: int) -> DataFrame:
+        """Sink rows in the buckets around window ends ``lo``..``hi`` (epoch seconds), one window length wider."""
         lo_b = (lo - self._margin) // sink.bucket_seconds
         hi_b = (hi + self._margin) // sink.bucket_seconds
         return sink.read_buckets(spark, lo_b, hi_b)
@@ -165,7 +166,7 @@ class WordStreamJob:
         finally:
             batch.unpersist()
 
-    def _update_activity(self, spark: SparkSession, near: DataFrame, span) -> None:
+    def _update_activity(self, spark: SparkSession, near: DataFrame, span: tuple[int, int]) -> None:
         """Flag the windows this batch can change, plus the empty ones since the last known window."""
         lo, hi = span
         step = wops.seconds(self.slide)

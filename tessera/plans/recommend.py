@@ -7,6 +7,7 @@ row's position in the source files, and fit ALS on the training part.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
@@ -138,9 +139,11 @@ def recommendation_job(
         ops.split_draw(F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
                                   F.monotonically_increasing_id()), seed).alias("_draw"),
     )
-    validated = ops.validate_ratings(keyed, catalogue)
+    # Both outputs come from one pass over the CSV text.
+    validated = ops.validate_ratings(keyed, catalogue).persist(StorageLevel.MEMORY_AND_DISK)
     validated.where(F.col("problem").isNotNull()).drop("_draw").write.parquet(f"{out_dir}/quarantine")
     ops.assign_split(ops.usable(validated)).write.parquet(f"{out_dir}/usable")
+    validated.unpersist()
     split = spark.read.parquet(f"{out_dir}/usable")
     model = ops.fit(split.where(F.col("split") == "train"), seed=seed)
     ops.top_k(model, 10).write.parquet(f"{out_dir}/top10")

@@ -74,7 +74,9 @@ def regression_job(spark: SparkSession, csv_path: str, out_dir: str) -> DataFram
         F.col("_c1").cast("string").alias("y"),
     )
     # Ids come straight off the file scan, so every action below (and any
-    # recomputation) numbers the points the same way.
+    # recomputation) numbers the points the same way; keeping the rows saves
+    # a second pass over the CSV text.
+    points = points.persist(StorageLevel.MEMORY_AND_DISK)
     ops.validate_points(points).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     assembled = ops.assemble(points).persist(StorageLevel.MEMORY_AND_DISK)
     model = ops.fit_ols(assembled)

@@ -89,9 +89,10 @@ def run_address_extract(
     text (replacing earlier output) and returns the kept seq, line.
     Undecodable lines are dropped, never an error.
     """
-    kept = ops.lines_with_address(ops.parse_log(log))
+    # Parse once: stage the kept rows, then write the text output from them.
+    kept = spark.read.parquet(_stage(ops.lines_with_address(ops.parse_log(log)), f"{out_dir}/kept"))
     write_log_lines(kept, f"{out_dir}/lines", replace=replace)
-    return spark.read.parquet(_stage(kept, f"{out_dir}/kept"))
+    return kept
 
 
 def run_location_dump(
@@ -103,10 +104,10 @@ def run_location_dump(
     ``<out_dir>/rejected`` (seq, line, reason) and returns the located seq, line.
     """
     judged = _judged(spark, log, f"{out_dir}/judged")
-    located = ops.lines_with_location(judged)
+    located = spark.read.parquet(_stage(ops.lines_with_location(judged), f"{out_dir}/located_rows"))
     write_log_lines(located, f"{out_dir}/located", replace=replace)
     ops.rejects_before_location(judged).write.mode("errorifexists").parquet(f"{out_dir}/rejected")
-    return spark.read.parquet(_stage(located, f"{out_dir}/located_rows"))
+    return located
 
 
 def run_city_leaderboard(spark: SparkSession, log: DataFrame, out_dir: str) -> DataFrame:

@@ -43,3 +43,13 @@ def test_running_max_before_matches_brute_force(spark, seed, width):
     for s, _ in rows:
         earlier = [v for s2, v in rows if s2 < s]
         assert got[s] == (max(earlier) if earlier else None)
+
+
+def test_spread_only_when_splits_are_fewer_than_cores(spark):
+    from tessera.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread(narrow).rdd.getNumPartitions() == cores

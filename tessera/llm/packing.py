@@ -32,7 +32,7 @@ def cut(docs: DataFrame, sequence: int = SEQUENCE, end_id: int = END_OF_TEXT, to
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, end = tokens.TextCoder(tokenizer_dir), end_id.to_bytes(4, "little")
+        coder, end = tokens.worker_coder(tokenizer_dir), end_id.to_bytes(4, "little")
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)

@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
+import sys
+import types
 
 import numpy as np
 
@@ -24,7 +27,7 @@ class IrregularSpace(Exception):
 class WordIds(dict):
     """Ids of a space and the word after it, as little-endian unsigned 32-bit numbers."""
 
-    LIMIT = 400_000  # about 80 MB
+    LIMIT = 1_000_000  # about 200 MB; common words come early and stay
 
     def __init__(self, ranks_file: str):
         import tiktoken
@@ -42,9 +45,10 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
             raise IrregularSpace
-        if len(self) >= self.LIMIT:
-            self.clear()
-        ids = self[word] = np.array(self.coder.encode_ordinary(" " + word), "<u4").tobytes()
+        numbers = self.coder.encode_ordinary(" " + word)
+        ids = struct.pack(f"<{len(numbers)}I", *numbers)
+        if len(self) < self.LIMIT:
+            self[word] = ids
         return ids
 
 
@@ -70,3 +74,12 @@ class TextCoder:
             except IrregularSpace:
                 pass
         return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+def worker_coder(folder: str | None = None) -> TextCoder:
+    """The process's own coder: Python workers serve many tasks and keep the words they know."""
+    kept = sys.modules.setdefault("tessera_kept", types.ModuleType("tessera_kept"))
+    name = f"coder of {folder}"
+    if not hasattr(kept, name):
+        setattr(kept, name, TextCoder(folder))
+    return getattr(kept, name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import line_dedup, mixing, near_dup, packing, quality
+from tessera.llm import cotraining, language, line_dedup, mixing, near_dup, packing, quality, toxicity
 from tessera.llm.tables import stage
 from tessera.sources.tables import read_table
 
@@ -36,3 +36,21 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The words that the mix of all sources takes of each document."""
     return mixing.mix_report(read_table(spark, tables_dir, "documents"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = language.identify(docs, docs.filter(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "entropy", "rejected")
+
+
+def quality_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learned quality score for every document."""
+    return cotraining.quality_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def toxicity_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The expected toxicity grade of every document."""
+    return toxicity.toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import cotraining, language, line_dedup, mixing, near_dup, packing, quality, toxicity
+from tessera.llm import cotraining, language, line_dedup, mixing, near_dup, packing, quality, toxicity, warc
 from tessera.llm.tables import stage
+from tessera.session import work_dir
 from tessera.sources.tables import read_table
 
 
@@ -54,3 +55,19 @@ def quality_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The expected toxicity grade of every document."""
     return toxicity.toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back, and report each record with its payload's digest."""
+    pages = read_table(spark, tables_dir, "pages")
+    folder = work_dir(spark, "archives")
+    warc.write_warc(pages, folder)
+    stored = F.col("record_type") == "response"
+    number = lambda urn: warc.page_of(urn).try_cast(pages.schema["page_id"].dataType)
+    return warc.read_warc(spark, folder).select(
+        number(F.col("record_id")).alias("page_id"),
+        F.when(stored, F.octet_length("payload").cast("long")).otherwise(F.col("payload_length")).alias("payload_bytes"),
+        F.when(stored, F.sha2("payload", 256)).otherwise(F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type",
+        F.when(~stored, number(F.col("refers_to"))).alias("refers_to"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import cotraining, language, line_dedup, mixing, near_dup, packing, quality, toxicity, warc
+from tessera.llm import cotraining, language, line_dedup, mixing, near_dup, packing, quality, search, toxicity, warc
 from tessera.llm.tables import stage
 from tessera.session import work_dir
 from tessera.sources.tables import read_table
@@ -71,3 +71,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_type",
         F.when(~stored, number(F.col("refers_to"))).alias("refers_to"),
     )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best matches among all documents for every hundredth document's text."""
+    docs = read_table(spark, tables_dir, "documents")
+    return search.search(docs, docs.filter("doc_id % 100 = 0").select(F.col("doc_id").alias("query_id"), "text"))

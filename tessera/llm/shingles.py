@@ -36,11 +36,10 @@ def _power(kind: str, n: int) -> np.ndarray:
     return _powers[kind][:n]
 
 
-def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of up to 4095 texts: sorted 52-bit hashes, and where each text's begin.
+def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of the texts, and how many words each text has.
 
-    A-Z are lower-cased and words are runs without ASCII white space. Texts of fewer than five
-    words have one shingle, their whole word sequence; texts without words have none.
+    A-Z are lower-cased and words are runs without ASCII white space.
     """
     raw = [(t or "").encode("utf-8", "replace").lower() for t in texts]
     data = np.frombuffer(b" " + b" ".join(raw) + b" ", np.uint8)
@@ -49,9 +48,17 @@ def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     start, end = edge[::2], edge[1::2]
     sums = np.cumsum(_BYTES[data] * _power("up", len(data)))
     words = mix((sums[end - 1] - sums[start - 1]) * _power("down", len(data))[start] + (end - start).astype(np.uint64))
-    text_end = np.cumsum([1 + len(r) for r in raw])
-    counts = np.diff(np.searchsorted(start, text_end), prepend=0)
-    text = np.repeat(np.arange(len(raw)), counts)
+    return words, np.diff(np.searchsorted(start, np.cumsum([1 + len(r) for r in raw])), prepend=0)
+
+
+def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of up to 4095 texts: sorted 52-bit hashes, and where each text's begin.
+
+    Texts of fewer than five words have one shingle, their whole word sequence; texts without words
+    have none.
+    """
+    words, counts = word_hashes(texts)
+    text = np.repeat(np.arange(len(texts)), counts)
     rest = np.repeat(np.cumsum(counts), counts) - np.arange(len(words))  # words from here to the text's end
     wide = np.append(words, np.zeros(WORDS, np.uint64))
     hashes = np.zeros(len(words), np.uint64)
@@ -60,7 +67,7 @@ def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     first = rest == np.repeat(counts, counts)
     use = (rest >= WORDS) | first
     keys = np.unique((text[use].astype(np.uint64) << np.uint64(52)) | (mix(hashes[use]) >> np.uint64(12)))
-    begins = np.searchsorted(keys, np.arange(len(raw) + 1, dtype=np.uint64) << np.uint64(52))
+    begins = np.searchsorted(keys, np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(52))
     return keys & np.uint64((1 << 52) - 1), begins
 
 

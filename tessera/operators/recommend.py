@@ -72,8 +72,11 @@ def usable(validated: DataFrame) -> DataFrame:
 
 
 def file_row_key(df: DataFrame) -> Column:
-    """A row's position in its source files, for draws that ignore row values."""
-    return F.xxhash64(df["_metadata.file_path"], df["_metadata.row_index"])
+    """A row's position in its source files, for draws that ignore row values.
+
+    Only the file's name counts, so a copied table gives the same keys.
+    """
+    return F.xxhash64(df["_metadata.file_name"], df["_metadata.row_index"])
 
 
 def split_draw(row_key: Column, seed: int = SEED) -> Column:
@@ -124,15 +127,9 @@ def estimator(
 def fit(train: DataFrame, **settings) -> ALSModel:
     """Fit explicit-feedback ALS on userId, movieId, rating.
 
-    Unless ``blocks`` is given, user and item factors are split into as many
-    blocks as the cluster has cores (at least Spark's default of 10), so
-    each sweep's normal equations spread over all executors.
+    ``blocks`` (Spark's default of 10 unless given) splits the factors for parallel solving. The
+    fitted model depends on it, so it is never taken from the size of the cluster.
     """
-    if "blocks" not in settings:
-        try:
-            settings["blocks"] = max(10, train.sparkSession.sparkContext.defaultParallelism)
-        except Exception:
-            settings["blocks"] = None
     data = _as_int_ids(train.select("userId", "movieId", "rating"))
     return estimator(**settings).fit(data)
 

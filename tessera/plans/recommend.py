@@ -134,10 +134,12 @@ def recommendation_job(
     is fixed on disk before training and scoring read it.
     """
     raw = read_csv_header(spark, ratings_csv)
+    # Spark's file names are a part number and a random tail; only the part and the place in it count.
+    part = F.regexp_extract(F.col("_metadata.file_name"), r"^(part-\d+|.*)", 1)
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     keyed = raw.select(
         *ops.RATING_COLUMNS,
-        ops.split_draw(F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
-                                  F.monotonically_increasing_id()), seed).alias("_draw"),
+        ops.split_draw(F.xxhash64(part, F.col("_metadata.file_block_start"), row), seed).alias("_draw"),
     )
     # Both outputs come from one pass over the CSV text.
     validated = ops.validate_ratings(keyed, catalogue).persist(StorageLevel.MEMORY_AND_DISK)

@@ -40,9 +40,6 @@ WORD_FEED_SCHEMA = StructType(
     ]
 )
 
-# Rows may arrive this much later than the newest event time seen and still count.
-DEFAULT_LATENESS = "2 hours"
-
 
 def read_line_stream(
     spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1, fmt: str = "parquet",
@@ -61,10 +58,14 @@ def read_line_stream(
 
 
 def count_updates(
-    lines: DataFrame, length: str, slide: str | None = None, lateness: str = DEFAULT_LATENESS
+    lines: DataFrame, length: str, slide: str | None = None, lateness: str | None = None
 ) -> DataFrame:
-    """Streaming window_end, word, n for tumbling (no slide) or sliding windows."""
-    tokens = wops.words(lines.withWatermark("ts", lateness))
+    """Streaming window_end, word, n for tumbling (no slide) or sliding windows.
+
+    Late rows always count, and the state store keeps every window. With ``lateness``, windows that
+    much older than the newest row are closed: their state goes, and so do rows that come after.
+    """
+    tokens = wops.words(lines.withWatermark("ts", lateness) if lateness else lines)
     return wops.windowed_counts(tokens, length, slide)
 
 
@@ -115,14 +116,14 @@ class WordStreamJob:
         batch: str = wops.BATCH,
         length: str = wops.WINDOW,
         slide: str = wops.SLIDE,
-        lateness: str = DEFAULT_LATENESS,
+        lateness: str | None = None,
         bucket_seconds: int = 3600,
         preview_rows: int = 0,
     ):
         """``preview_rows`` > 0 prints that many updated per-batch counts after each micro-batch."""
         wops.check_windows(batch, length, slide)
         self.preview_rows = preview_rows
-        self._last_activity: int | None = None
+        self._activity_span: tuple[int, int] | None = None  # first and last window end flagged so far
         self.batch, self.length, self.slide, self.lateness = batch, length, slide, lateness
         self.checkpoint_dir = checkpoint_dir
         b = bucket_seconds
@@ -171,15 +172,18 @@ class WordStreamJob:
         lo, hi = span
         step = wops.seconds(self.slide)
         extra = wops.seconds(self.length) - step
-        if self._last_activity is None:
+        if self._activity_span is None:
             known = self.activity.read_buckets(spark, -(1 << 40), 1 << 40)
             if known is not None:
-                last = known.agg(F.max(F.unix_seconds("window_end")).alias("m")).first().m
-                self._last_activity = None if last is None else int(last)
-        last = self._last_activity
-        if last is not None and last + step < lo:
-            lo = last + step
-        n = (hi + extra - lo) // step
+                ends = known.agg(F.min(F.unix_seconds("window_end")).alias("first"), F.max(F.unix_seconds("window_end")).alias("last")).first()
+                self._activity_span = None if ends.last is None else (int(ends.first), int(ends.last))
+        end = hi + extra
+        if self._activity_span is not None:
+            first, last = self._activity_span
+            # Rows far before or after all earlier ones leave empty windows in between.
+            lo = min(lo, last + step) if lo > last else lo
+            end = max(end, first - step) if end < first else end
+        n = (end - lo) // step
         grid = spark.range(0, n + 1).select(
             F.timestamp_seconds(F.lit(lo) + F.col("id") * step).alias("window_end")
         )
@@ -190,8 +194,8 @@ class WordStreamJob:
             "window_end", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
         )
         self.activity.upsert(flags)
-        end = hi + extra
-        self._last_activity = end if last is None else max(last, end)
+        known_ends = [lo, end, *(self._activity_span or ())]
+        self._activity_span = min(known_ends), max(known_ends)
 
     def on_window_counts(self, batch: DataFrame, batch_id: int, reports: bool = True) -> None:
         batch = batch.persist()

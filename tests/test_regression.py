@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 
 from tessera.operators import regression as ops
@@ -12,8 +13,8 @@ from tessera.plans import regression_sql as sql
 from tessera.sources.csv import write_csv
 from tests.compare import assert_same
 
-# The five (x, y) points of the classic demo file: x, then y.
-DEMO_POINTS = [("0.1", "0.04"), ("0.2", "0.23"), ("0.3", "0.32"), ("0.46", "0.44"), ("0.6", "0.7")]
+# Points made up for the test: x, then y.
+DEMO_POINTS = [("1.5", "7.25"), ("-2", "0.5"), ("4", "11"), ("0.25", "4.75"), ("3", "10.5"), ("-1", "1.5")]
 
 
 @pytest.fixture(scope="module")
@@ -24,9 +25,13 @@ def demo(spark):
 
 def test_demo_fit_matches_closed_form(demo):
     model = ops.fit_ols(ops.assemble(demo))
-    assert model.coefficients[0] == pytest.approx(1.209123, abs=1e-6)
-    assert model.intercept == pytest.approx(-0.055429, abs=1e-6)
-    assert model.summary.rootMeanSquaredError == pytest.approx(0.038215, abs=1e-6)
+    x, y = np.array(DEMO_POINTS, dtype=float).T
+    slope = ((x - x.mean()) * (y - y.mean())).sum() / ((x - x.mean()) ** 2).sum()
+    intercept = y.mean() - slope * x.mean()
+    assert model.coefficients[0] == pytest.approx(slope, abs=1e-6)
+    assert model.intercept == pytest.approx(intercept, abs=1e-6)
+    error = np.sqrt(((y - slope * x - intercept) ** 2).mean())
+    assert model.summary.rootMeanSquaredError == pytest.approx(error, abs=1e-6)
     assert model.summary.totalIterations == 0
     res = {r.point_id: r.residual for r in ops.residuals(model, ops.assemble(demo)).collect()}
     assert sum(res.values()) == pytest.approx(0.0, abs=1e-9)

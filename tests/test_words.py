@@ -122,3 +122,15 @@ def test_late_cutoff_keeps_only_final_windows(spark, scratch):
     deliver([(4, 2, "late")])
     second = {(int(r.window_end.replace(tzinfo=UTC).timestamp()), r.word, r.n) for r in run().collect()}
     assert second == first
+
+
+def test_late_rows_count_and_leave_no_gap_in_the_activity_report(spark, scratch):
+    source = f"{scratch}/source"
+    job = sw.WordStreamJob(f"{scratch}/out", f"{scratch}/ckpt")
+    for offset, second in enumerate((20_000, 20_050, 3_000)):  # the last row is hours late
+        rows = spark.createDataFrame([(offset, second, "word")], "offset long, s long, line string")
+        rows.selectExpr("offset", "timestamp_seconds(s) AS ts", "line").coalesce(1).write.mode("append").parquet(source)
+        final = job.run(spark, source)
+    assert final.groupBy("word").sum("n").first()[1] == 6  # two sliding windows hold each row
+    ends = sorted(int(r.window_end.replace(tzinfo=UTC).timestamp()) for r in job.activity.read(spark).collect())
+    assert ends == list(range(ends[0], ends[-1] + 6, 6)) and ends[0] <= 3_006 and ends[-1] >= 20_058

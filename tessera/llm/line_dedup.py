@@ -6,8 +6,8 @@ differ in at most two bits: such fingerprints agree in at least two of four bloc
 linked when their edit similarity is high enough, and each connected group keeps its first
 occurrence.
 
-Words of more than four characters vote on a fingerprint, in long lines a fixed quarter of all such
-words, so most single changed words leave it as it is.
+Words of more than four characters vote on a fingerprint, in long lines a quarter of them, chosen by
+their hashes (of over a million words, a thousandth), so most single changed words leave it as it is.
 """
 
 from __future__ import annotations
@@ -31,6 +31,12 @@ BLOCKS = [(1 << 16) - 1 << 16 * i for i in range(3)] + [((1 << 15) - 1) << 48]
 GROUP_CHUNK = 4096
 
 
+def fingerprint(hashes: Column) -> Column:
+    """SimHash: the majority of each of 63 bits. Few voters need narrow counters and so few sums."""
+    n = F.size(hashes)
+    return F.when(n < 1 << 3, _votes(hashes, 3)).when(n < 1 << 7, _votes(hashes, 7)).otherwise(_votes(hashes, 21))
+
+
 def _votes(hashes: Column, width: int) -> Column:
     """Majority of each of 63 bits. Counters of ``width`` bits share a long: one sum adds 63 / width bits."""
     lanes = sum(1 << width * i for i in range(BITS // width))
@@ -68,16 +74,14 @@ def line_table(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     hashed = words.withColumn(
         "hashes", F.transform(F.when(F.size("rare") > 0, F.col("rare")).otherwise(F.col("words")), lambda w: F.xxhash64(w))
     ).withColumn("n_words", F.size("words")).drop("words", "rare")
-    quarter = F.when(F.size("hashes") > SHORT, F.filter("hashes", lambda h: h.bitwiseAND(F.lit(3 << 61)) == 0))
+    part = lambda bits: F.filter("hashes", lambda h: h.bitwiseAND(F.lit(((1 << bits) - 1) << (BITS - bits))) == 0)
+    # Counters of 21 bits hold two million votes.
+    quarter = F.when(F.size("hashes") > 1 << 20, part(10)).when(F.size("hashes") > SHORT, part(2))
     voting = hashed.withColumn("quarter", quarter).withColumn(
         "voters", F.when(F.size("quarter") > 0, F.col("quarter")).otherwise(F.col("hashes"))
     ).drop("hashes", "quarter")
     voters = fix_columns(voting).filter(F.col("n_words") >= min_words).drop("n_words")
-    # Counters of 9 bits hold 255 votes, counters of 21 bits a million.
-    few = F.size("voters") < 256
-    return voters.withColumn(
-        "print", F.when(few, _votes(F.col("voters"), 9)).otherwise(_votes(F.slice("voters", 1, 1 << 20), 21))
-    ).drop("voters")
+    return voters.withColumn("print", fingerprint(F.col("voters"))).drop("voters")
 
 
 def normal(text: Column) -> Column:

@@ -9,12 +9,11 @@ SCHEMA = "doc_id long, text string, at string"
 
 def test_fingerprint_is_the_majority_of_each_bit(spark):
     rng = random.Random(3)
-    cases = [[rng.getrandbits(63) for _ in range(n)] for n in (1, 2, 3, 10, 255)]
+    cases = [[rng.getrandbits(63) for _ in range(n)] for n in (1, 2, 3, 7, 8, 127, 128, 300)]
     df = spark.createDataFrame([(i, c) for i, c in enumerate(cases)], "i int, h array<long>")
-    for width in (9, 21):
-        got = dict(df.select("i", line_dedup._votes(F.col("h"), width)).collect())
-        for i, case in enumerate(cases):
-            assert got[i] == sum(1 << b for b in range(63) if 2 * sum(h >> b & 1 for h in case) > len(case))
+    got = dict(df.select("i", line_dedup.fingerprint(F.col("h"))).collect())
+    for i, case in enumerate(cases):
+        assert got[i] == sum(1 << b for b in range(63) if 2 * sum(h >> b & 1 for h in case) > len(case))
 
 
 def test_repeated_and_nearly_repeated_lines_keep_their_first_occurrence(spark):

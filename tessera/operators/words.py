@@ -34,10 +34,6 @@ def seconds(duration: str) -> int:
     return int(m.group(1)) * _UNITS[m.group(2).lower()]
 
 
-def _shift(ts: Column, secs: Column) -> Column:
-    return F.timestamp_seconds(F.unix_seconds(ts) + secs)
-
-
 def check_windows(batch: str, length: str, slide: str) -> None:
     """Window length and slide must be whole multiples of the batch interval."""
     b, n, s = seconds(batch), seconds(length), seconds(slide)
@@ -97,22 +93,38 @@ def distinct_words_per_window(
     )
 
 
+def window_ends(batch_end: Column, length: str = WINDOW, slide: str = SLIDE, batch: str = BATCH) -> Column:
+    """Ends of all windows that hold the batch interval ending at ``batch_end``.
+
+    Windows start at multiples of ``slide`` since the epoch. With a slide beyond the length, some
+    intervals lie in no window.
+    """
+    step, end = seconds(slide), F.unix_seconds(batch_end)
+    first = F.ceil((end - seconds(length)) / step)
+    last = F.floor((end - seconds(batch)) / step)
+    starts = F.when(first <= last, F.sequence(first, last))
+    return F.transform(starts, lambda k: F.timestamp_seconds(k * step + seconds(length)))
+
+
+def sliding_counts(batch_counts: DataFrame, length: str = WINDOW, slide: str = SLIDE, batch: str = BATCH) -> DataFrame:
+    """window_end, word, n per sliding window, summed from the counts per batch interval."""
+    check_windows(batch, length, slide)
+    return (
+        batch_counts.select(F.explode(window_ends(F.col("window_end"), length, slide, batch)).alias("window_end"), "word", "n")
+        .groupBy("window_end", "word").agg(F.sum("n").alias("n"))
+    )
+
+
 def record_counts(batch_counts: DataFrame, length: str = WINDOW, slide: str = SLIDE, batch: str = BATCH) -> DataFrame:
     """window_end, n: per sliding window, the number of per-batch count rows inside it.
 
-    A batch row ending at b lies in the windows ending at b, b + slide, ...
-    up to b + length - batch. Reduces the already-reduced stream, so a word
-    present in two batches counts twice.
+    Reduces the already-reduced stream, so a word present in two batches counts twice.
     """
     check_windows(batch, length, slide)
-    steps = seconds(length) // seconds(slide)
     per_batch = batch_counts.groupBy("window_end").agg(F.count(F.lit(1)).alias("rows"))
     return (
-        per_batch.select("window_end", "rows", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("k"))
-        .select(_shift(F.col("window_end"), F.col("k") * seconds(slide)).alias("e"), "rows")
-        .groupBy("e")
-        .agg(F.sum("rows").cast("long").alias("n"))
-        .select(F.col("e").alias("window_end"), "n")
+        per_batch.select(F.explode(window_ends(F.col("window_end"), length, slide, batch)).alias("window_end"), "rows")
+        .groupBy("window_end").agg(F.sum("rows").cast("long").alias("n"))
     )
 
 
@@ -126,23 +138,13 @@ def window_summary(window_counts: DataFrame) -> DataFrame:
     )
 
 
-def window_activity(batch_counts: DataFrame, length: str = WINDOW, slide: str = SLIDE) -> DataFrame:
+def window_activity(batch_counts: DataFrame, length: str = WINDOW, slide: str = SLIDE, batch: str = BATCH) -> DataFrame:
     """window_end, n: 1 for each sliding window holding data, 0 for empty ones in the span.
 
-    The span runs from the first batch's end to the last batch's end plus
-    (length - slide); the grid is generated with ``sequence`` per window of
-    the span, so no list of window ends passes through the driver.
+    The span runs from the first to the last window that holds data.
     """
-    step = seconds(slide)
-    extra = seconds(length) - step
-    bounds = batch_counts.agg(F.min("window_end").alias("lo"), F.max("window_end").alias("hi"))
-    n_steps = (F.unix_seconds(F.col("hi")) - F.unix_seconds(F.col("lo")) + extra) / step
-    grid = bounds.select(
-        "lo", F.explode(F.sequence(F.lit(0), n_steps.cast("long"))).alias("k")
-    ).select(_shift(F.col("lo"), F.col("k") * step).alias("window_end"))
-    active = record_counts(batch_counts, length, slide, f"{step} seconds").select(
-        "window_end", F.lit(1).cast("long").alias("n")
-    )
-    return grid.join(active, "window_end", "left").select(
-        "window_end", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
-    )
+    active = record_counts(batch_counts, length, slide, batch).select("window_end", F.lit(1).cast("long").alias("active"))
+    span = active.agg(F.min(F.unix_seconds("window_end")).alias("first"), F.max(F.unix_seconds("window_end")).alias("last"))
+    ends = F.when(F.col("first").isNotNull(), F.sequence("first", "last", F.lit(seconds(slide)).cast("long")))
+    grid = span.select(F.explode(ends).alias("end")).select(F.timestamp_seconds("end").alias("window_end"))
+    return grid.join(active, "window_end", "left").select("window_end", F.coalesce("active", F.lit(0)).cast("long").alias("n"))

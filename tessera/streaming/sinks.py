@@ -1,89 +1,52 @@
-"""Sinks for streaming jobs.
+"""The sink of the word streams: counts kept per micro-batch and summed on read.
 
-``KeyedUpsertSink`` keeps one row per key in a Parquet folder that is
-partitioned by a coarse time bucket. Each micro-batch (an update-mode
-result: the latest value of every key it changed) replaces the rows of its
-keys. Only the buckets a batch touches are rewritten, through dynamic
-partition overwrite, so a batch costs the size of its buckets rather than
-of the whole table. Re-running a batch after a failure writes the same
-rows again, so the sink is idempotent and, with the query's checkpoint,
-exactly-once.
+Every micro-batch writes the counts of its own rows to partitions of its own, so it reads nothing
+that was written before, and a retried micro-batch replaces exactly what its first attempt left.
+Rows may be any time late: they add to the counts of their interval.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from tessera.session import ensure_checkpoint_dir
+SCHEMA = "window_end timestamp, word string, n bigint, _bucket bigint, _batch bigint"
 
-BUCKET_COL = "_bucket"
 
-
-def _exists(spark: SparkSession, path: str) -> bool:
+def has_parquet(spark: SparkSession, path: str) -> bool:
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.schema("_any int").parquet(path)
         return True
     except AnalysisException:
         return False
 
 
 @dataclass
-class KeyedUpsertSink:
-    """One row per ``keys`` in ``path``.
-
-    Rows are bucketed by ``time_col`` into ``bucket_seconds`` intervals, or
-    by ``bucket_by`` (a function returning a long Column) when given.
-    """
+class PartialCounts:
+    """Counts (window_end, word, n) in ``path``, partitioned by time bucket and micro-batch."""
 
     path: str
-    keys: tuple[str, ...]
-    time_col: str | None = None
     bucket_seconds: int = 3600
-    bucket_by: Callable[[], F.Column] | None = None
-    _written: bool = False
-
-    def _has_rows(self, spark: SparkSession) -> bool:
-        if not self._written:
-            self._written = _exists(spark, self.path)
-        return self._written
 
-    def _bucket(self) -> F.Column:
-        if self.bucket_by is not None:
-            return self.bucket_by().cast("long")
-        return (F.unix_seconds(F.col(self.time_col)) / self.bucket_seconds).cast("long")
-
-    def upsert(self, updates: DataFrame) -> None:
-        """Replace or insert the rows of ``updates`` (one row per key)."""
-        spark = updates.sparkSession
-        ensure_checkpoint_dir(spark)
-        new = updates.withColumn(BUCKET_COL, self._bucket())
-        if self._has_rows(spark):
-            touched = new.select(BUCKET_COL).distinct()
-            old = spark.read.parquet(self.path).join(touched, BUCKET_COL, "left_semi")
-            kept = old.join(new.select(*self.keys), list(self.keys), "left_anti")
-            merged = kept.unionByName(new.select(*old.columns))
-        else:
-            merged = new
-        # Reliable checkpoint: the rewrite must not read the folder it overwrites.
-        merged = merged.checkpoint(eager=True)
+    def write(self, counts: DataFrame, batch_id: int) -> None:
+        bucket = F.floor(F.unix_seconds("window_end") / self.bucket_seconds).cast("long")
         (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET_COL)
-            .parquet(self.path)
+            counts.select("window_end", "word", "n", bucket.alias("_bucket"), F.lit(batch_id).cast("long").alias("_batch"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_bucket", "_batch").parquet(self.path)
         )
-        self._written = True
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop(BUCKET_COL)
 
-    def read_buckets(self, spark: SparkSession, lo: int, hi: int) -> DataFrame:
-        """Rows whose bucket lies in [lo, hi] (partition pruning keeps the scan small)."""
-        if not self._has_rows(spark):
-            return None
-        return spark.read.parquet(self.path).where(F.col(BUCKET_COL).between(lo, hi)).drop(BUCKET_COL)
+    def read(self, spark: SparkSession, first: int | None = None, last: int | None = None) -> DataFrame:
+        """window_end, word, n. ``first`` and ``last`` (epoch seconds, both included) limit the
+        window ends, and only their buckets are read."""
+        if not has_parquet(spark, self.path):
+            return spark.createDataFrame([], "window_end timestamp, word string, n bigint")
+        rows = spark.read.schema(SCHEMA).parquet(self.path)
+        if first is not None:
+            rows = rows.where((F.col("_bucket") >= first // self.bucket_seconds) & (F.unix_seconds("window_end") >= first))
+        if last is not None:
+            rows = rows.where((F.col("_bucket") <= last // self.bucket_seconds) & (F.unix_seconds("window_end") <= last))
+        return rows.groupBy("window_end", "word").agg(F.sum("n").alias("n"))

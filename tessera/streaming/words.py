@@ -1,36 +1,28 @@
 """Streaming word counts over a text feed read from files.
 
-Batches are epoch-aligned tumbling intervals of the event time ``ts`` (6 s
-by default) and windows slide over them (12 s every 6 s). Counting is a
-stateful streaming aggregation in update mode with a watermark: state for
-windows older than the watermark is dropped, so it stays bounded, while
-rows later than earlier ones still count in their own window as long as
-they arrive within the watermark delay. Every micro-batch upserts the
-counts it changed into a keyed sink, so the sink always holds each
-(window_end, word) once with its latest count, and a stopped query resumes
-from its checkpoint without losing or repeating counts.
-
-Per-window reports are derived inside ``foreachBatch`` from the sink rows
-of the windows a batch touched:
-
-* record counts: the number of per-batch count rows inside each sliding
-  window (a word present in two batches counts twice);
+Batches are epoch-aligned tumbling intervals of the event time ``ts`` (6 s by default) and windows
+slide over them (12 s every 6 s). Every micro-batch counts its own words per interval and adds
+them to a sink of partial counts. No state is kept between micro-batches and nothing written is
+read again, so a row counts however late it comes. A stopped stream resumes from its checkpoint.
+
+All reports come from the counts per interval, for all time or for a given range:
+
+* sliding counts per word;
+* record counts: the number of per-interval count rows inside each sliding
+  window (a word present in two intervals counts twice);
 * activity: 1 for windows holding data and 0 for empty windows in the span;
-* summaries: distinct words per sliding window and the smallest word with
-  its count.
+* summaries: distinct words per sliding window and the smallest word with its count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tessera.operators import words as wops
-from tessera.streaming.sinks import KeyedUpsertSink
+from tessera.streaming.sinks import PartialCounts, has_parquet
 
 WORD_FEED_SCHEMA = StructType(
     [
@@ -57,56 +49,20 @@ def read_line_stream(
     return lines.repartition(spread_to) if spread_to else lines
 
 
-def count_updates(
-    lines: DataFrame, length: str, slide: str | None = None, lateness: str | None = None
-) -> DataFrame:
-    """Streaming window_end, word, n for tumbling (no slide) or sliding windows.
-
-    Late rows always count, and the state store keeps every window. With ``lateness``, windows that
-    much older than the newest row are closed: their state goes, and so do rows that come after.
-    """
-    tokens = wops.words(lines.withWatermark("ts", lateness) if lateness else lines)
-    return wops.windowed_counts(tokens, length, slide)
-
-
-def _run(
-    stream: DataFrame,
-    checkpoint_dir: str,
-    on_batch: Callable[[DataFrame, int], None],
-    output_mode: str = "update",
-    name: str | None = None,
-):
-    """Run ``stream`` over all available input, then stop; returns the finished query."""
-    writer = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(on_batch)
-        .trigger(availableNow=True)
-    )
-    if name:
-        writer = writer.queryName(name)
-    query = writer.start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return query
-
-
-def _touched_range(batch: DataFrame) -> tuple[int, int] | None:
-    """Smallest and largest window end of a batch, in epoch seconds."""
-    row = batch.agg(
-        F.min(F.unix_seconds("window_end")).alias("lo"), F.max(F.unix_seconds("window_end")).alias("hi")
-    ).first()
-    return None if row is None or row.lo is None else (int(row.lo), int(row.hi))
+def read_text_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream lines of plain text files (ts, line); ``ts`` is the time their micro-batch began."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(source_dir).select(F.current_timestamp().alias("ts"), F.col("value").alias("line"))
 
 
 class WordStreamJob:
-    """Tumbling and sliding word counts with their window reports, each in its own sink.
+    """Word counts per batch interval, and the window reports on them.
 
-    ``out_dir`` holds the sinks (``batch_counts``, ``window_counts``,
-    ``record_counts``, ``activity``, ``summaries``) and ``checkpoint_dir``
-    one checkpoint folder per streaming query. Running the job again with
-    the same folders resumes where it stopped.
+    ``out_dir`` holds the counts and ``checkpoint_dir`` the progress of the stream. Running the job
+    again with the same folders resumes where it stopped. Reports take a range of window ends in
+    epoch seconds (both included); without one they cover everything.
     """
 
     def __init__(
@@ -116,124 +72,60 @@ class WordStreamJob:
         batch: str = wops.BATCH,
         length: str = wops.WINDOW,
         slide: str = wops.SLIDE,
-        lateness: str | None = None,
         bucket_seconds: int = 3600,
         preview_rows: int = 0,
     ):
-        """``preview_rows`` > 0 prints that many updated per-batch counts after each micro-batch."""
+        """``preview_rows`` > 0 prints that many counts of each micro-batch."""
         wops.check_windows(batch, length, slide)
-        self.preview_rows = preview_rows
-        self._activity_span: tuple[int, int] | None = None  # first and last window end flagged so far
-        self.batch, self.length, self.slide, self.lateness = batch, length, slide, lateness
-        self.checkpoint_dir = checkpoint_dir
-        b = bucket_seconds
-        self.batch_counts = KeyedUpsertSink(f"{out_dir}/batch_counts", ("window_end", "word"), "window_end", b)
-        self.window_counts = KeyedUpsertSink(f"{out_dir}/window_counts", ("window_end", "word"), "window_end", b)
-        self.record_counts = KeyedUpsertSink(f"{out_dir}/record_counts", ("window_end",), "window_end", b)
-        self.activity = KeyedUpsertSink(f"{out_dir}/activity", ("window_end",), "window_end", b)
-        self.summaries = KeyedUpsertSink(f"{out_dir}/summaries", ("window_end",), "window_end", b)
-        self._margin = wops.seconds(length)
-
-    def _sink_range(self, sink: KeyedUpsertSink, spark: SparkSession, lo: int, hi: int) -> DataFrame:
-        """Sink rows in the buckets around window ends ``lo``..``hi`` (epoch seconds), one window length wider."""
-        lo_b = (lo - self._margin) // sink.bucket_seconds
-        hi_b = (hi + self._margin) // sink.bucket_seconds
-        return sink.read_buckets(spark, lo_b, hi_b)
-
-    # -- per-batch callbacks -------------------------------------------------
-    def on_batch_counts(self, batch: DataFrame, batch_id: int, reports: bool = True) -> None:
-        batch = batch.persist()
-        try:
-            span = _touched_range(batch)
-            if span is None:
-                return
-            self.batch_counts.upsert(batch)
-            if self.preview_rows:
-                batch.orderBy("window_end", "word").show(self.preview_rows, truncate=False)
-            if not reports:
-                return
-            spark = batch.sparkSession
-            near = self._sink_range(self.batch_counts, spark, *span)
-            step = wops.seconds(self.slide)
-            steps = wops.seconds(self.length) // step
-            affected = (
-                batch.select("window_end", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))).alias("k"))
-                .select(F.timestamp_seconds(F.unix_seconds("window_end") + F.col("k") * step).alias("window_end"))
-                .distinct()
-            )
-            records = wops.record_counts(near, self.length, self.slide, self.batch)
-            self.record_counts.upsert(records.join(affected, "window_end", "left_semi"))
-            self._update_activity(spark, near, span)
-        finally:
-            batch.unpersist()
-
-    def _update_activity(self, spark: SparkSession, near: DataFrame, span: tuple[int, int]) -> None:
-        """Flag the windows this batch can change, plus the empty ones since the last known window."""
-        lo, hi = span
-        step = wops.seconds(self.slide)
-        extra = wops.seconds(self.length) - step
-        if self._activity_span is None:
-            known = self.activity.read_buckets(spark, -(1 << 40), 1 << 40)
-            if known is not None:
-                ends = known.agg(F.min(F.unix_seconds("window_end")).alias("first"), F.max(F.unix_seconds("window_end")).alias("last")).first()
-                self._activity_span = None if ends.last is None else (int(ends.first), int(ends.last))
-        end = hi + extra
-        if self._activity_span is not None:
-            first, last = self._activity_span
-            # Rows far before or after all earlier ones leave empty windows in between.
-            lo = min(lo, last + step) if lo > last else lo
-            end = max(end, first - step) if end < first else end
-        n = (end - lo) // step
-        grid = spark.range(0, n + 1).select(
-            F.timestamp_seconds(F.lit(lo) + F.col("id") * step).alias("window_end")
-        )
-        active = wops.record_counts(near, self.length, self.slide, self.batch).select(
-            "window_end", F.lit(1).cast("long").alias("n")
+        self.batch, self.windows = batch, (length, slide, batch)
+        self.checkpoint_dir, self.preview_rows = checkpoint_dir, preview_rows
+        self.counts = PartialCounts(f"{out_dir}/batch_counts", bucket_seconds)
+
+    def on_batch(self, lines: DataFrame, batch_id: int) -> None:
+        counts = wops.windowed_counts(wops.words(lines), self.batch)
+        self.counts.write(counts, batch_id)
+        if self.preview_rows:
+            counts.orderBy("window_end", "word").show(self.preview_rows, truncate=False)
+
+    def start(self, lines: DataFrame, **trigger) -> StreamingQuery:
+        """Start counting a stream with ts and line, and return the running query.
+
+        ``trigger`` is passed to Spark, such as ``processingTime="6 seconds"`` for a stream that
+        runs until stopped; by default all input there is gets counted.
+        """
+        return (
+            lines.writeStream.option("checkpointLocation", f"{self.checkpoint_dir}/batch_counts")
+            .foreachBatch(self.on_batch).trigger(**(trigger or {"availableNow": True})).start()
         )
-        flags = grid.join(active, "window_end", "left").select(
-            "window_end", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")
-        )
-        self.activity.upsert(flags)
-        known_ends = [lo, end, *(self._activity_span or ())]
-        self._activity_span = min(known_ends), max(known_ends)
 
-    def on_window_counts(self, batch: DataFrame, batch_id: int, reports: bool = True) -> None:
-        batch = batch.persist()
-        try:
-            span = _touched_range(batch)
-            if span is None:
-                return
-            self.window_counts.upsert(batch)
-            if not reports:
-                return
-            spark = batch.sparkSession
-            touched = batch.select("window_end").distinct()
-            rows = self._sink_range(self.window_counts, spark, *span).join(touched, "window_end", "left_semi")
-            self.summaries.upsert(wops.window_summary(rows))
-        finally:
-            batch.unpersist()
-
-    # -- running -------------------------------------------------------------
-    def run_batch_counts(self, lines: DataFrame, reports: bool = True) -> None:
-        _run(
-            count_updates(lines, self.batch, None, self.lateness),
-            f"{self.checkpoint_dir}/batch_counts",
-            lambda df, i: self.on_batch_counts(df, i, reports),
-        )
+    def run(self, lines: DataFrame) -> None:
+        """Count all input there is, then stop."""
+        self.start(lines).awaitTermination()
 
-    def run_window_counts(self, lines: DataFrame, reports: bool = True) -> None:
-        _run(
-            count_updates(lines, self.length, self.slide, self.lateness),
-            f"{self.checkpoint_dir}/window_counts",
-            lambda df, i: self.on_window_counts(df, i, reports),
-        )
+    def _inside(self, spark: SparkSession, first: int | None, last: int | None) -> DataFrame:
+        """Counts of the intervals that windows with these ends can hold."""
+        return self.counts.read(spark, None if first is None else first - wops.seconds(self.windows[0]), last)
 
-    def run(self, spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = 1,
-            spread_to: int | None = None) -> DataFrame:
-        """Process all files in ``source_dir``; returns the sliding counts sink."""
-        self.run_batch_counts(read_line_stream(spark, source_dir, max_files_per_trigger, spread_to=spread_to))
-        self.run_window_counts(read_line_stream(spark, source_dir, max_files_per_trigger, spread_to=spread_to))
-        return self.window_counts.read(spark)
+    @staticmethod
+    def _between(report: DataFrame, first: int | None, last: int | None) -> DataFrame:
+        end = F.unix_seconds("window_end")
+        report = report if first is None else report.where(end >= first)
+        return report if last is None else report.where(end <= last)
+
+    def batch_counts(self, spark: SparkSession, first: int | None = None, last: int | None = None) -> DataFrame:
+        return self.counts.read(spark, first, last)
+
+    def window_counts(self, spark: SparkSession, first: int | None = None, last: int | None = None) -> DataFrame:
+        return self._between(wops.sliding_counts(self._inside(spark, first, last), *self.windows), first, last)
+
+    def record_counts(self, spark: SparkSession, first: int | None = None, last: int | None = None) -> DataFrame:
+        return self._between(wops.record_counts(self._inside(spark, first, last), *self.windows), first, last)
+
+    def activity(self, spark: SparkSession, first: int | None = None, last: int | None = None) -> DataFrame:
+        return self._between(wops.window_activity(self._inside(spark, first, last), *self.windows), first, last)
+
+    def summaries(self, spark: SparkSession, first: int | None = None, last: int | None = None) -> DataFrame:
+        return wops.window_summary(self.window_counts(spark, first, last))
 
 
 def late_cutoff_counts(
@@ -255,21 +147,22 @@ def late_cutoff_counts(
     Each micro-batch writes its own ``batch_id`` partition, so a retried
     batch replaces only its own rows.
     """
-    counts = count_updates(
-        read_line_stream(spark, source_dir, max_files_per_trigger, spread_to=spread_to), batch, None, lateness
-    )
-    written = {"any": False}
+    lines = read_line_stream(spark, source_dir, max_files_per_trigger, spread_to=spread_to)
+    counts = wops.windowed_counts(wops.words(lines.withWatermark("ts", lateness)), batch)
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         rows = rows.persist()
         try:
-            if rows.isEmpty():
+            end = F.unix_seconds("window_end")
+            span = rows.agg(F.min(end).alias("first"), F.max(end).alias("last")).first()
+            if span["first"] is None:
                 return
             tagged = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-            if written["any"] or _has_parquet(spark, out_dir):
+            if has_parquet(spark, out_dir):
                 final = (
                     spark.read.parquet(out_dir)
                     .where(F.col("batch_id") < batch_id)
+                    .where(F.col("window_end").between(F.timestamp_seconds(F.lit(span["first"])), F.timestamp_seconds(F.lit(span["last"]))))
                     .select("window_end")
                     .join(rows.select("window_end").distinct(), "window_end", "left_semi")
                     .distinct()
@@ -278,24 +171,18 @@ def late_cutoff_counts(
             tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
                 "batch_id"
             ).parquet(out_dir)
-            written["any"] = True
         finally:
             rows.unpersist()
 
-    _run(counts, checkpoint_dir, on_batch, output_mode="append")
-    if not (written["any"] or _has_parquet(spark, out_dir)):
+    (
+        counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(on_batch).trigger(availableNow=True).start().awaitTermination()
+    )
+    if not has_parquet(spark, out_dir):
         return spark.createDataFrame([], "window_end timestamp, word string, n bigint")
     return spark.read.parquet(out_dir).select("window_end", "word", "n")
 
 
-def _has_parquet(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 def copy_lines(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                max_files_per_trigger: int | None = 1) -> DataFrame:
     """Stream the feed unchanged into a Parquet file sink and read it back."""

@@ -1,11 +1,10 @@
-"""The keyed upsert sink used by streaming jobs."""
+"""The sink of the word streams."""
 
 from __future__ import annotations
 
 import datetime as dt
-from pathlib import Path
 
-from tessera.streaming.sinks import BUCKET_COL, KeyedUpsertSink
+from tessera.streaming.sinks import PartialCounts
 
 UTC = dt.timezone.utc
 
@@ -15,27 +14,24 @@ def _rows(spark, rows):
     return spark.createDataFrame(data, "window_end timestamp, word string, n bigint")
 
 
-def _content(spark, sink):
-    return sorted((int(r.window_end.replace(tzinfo=UTC).timestamp()), r.word, r.n) for r in sink.read(spark).collect())
+def _content(df):
+    return sorted((int(r.window_end.replace(tzinfo=UTC).timestamp()), r.word, r.n) for r in df.collect())
 
 
-def test_upsert_replaces_keys_and_is_idempotent(spark, scratch):
-    sink = KeyedUpsertSink(f"{scratch}/sink", ("window_end", "word"), "window_end", bucket_seconds=3600)
-    sink.upsert(_rows(spark, [(6, "a", 1), (6, "b", 2), (7206, "a", 5)]))
-    assert _content(spark, sink) == [(6, "a", 1), (6, "b", 2), (7206, "a", 5)]
-    untouched = sorted(p.name for p in Path(f"{scratch}/sink/{BUCKET_COL}=2").iterdir())
-    update = _rows(spark, [(6, "a", 3), (12, "c", 1)])
-    sink.upsert(update)
-    sink.upsert(update)  # a retried micro-batch writes the same rows again
-    assert _content(spark, sink) == [(6, "a", 3), (6, "b", 2), (12, "c", 1), (7206, "a", 5)]
-    # The bucket the update did not touch keeps its files.
-    assert sorted(p.name for p in Path(f"{scratch}/sink/{BUCKET_COL}=2").iterdir()) == untouched
+def test_counts_add_up_and_a_retried_batch_changes_nothing(spark, scratch):
+    sink = PartialCounts(f"{scratch}/counts")
+    assert _content(sink.read(spark)) == []
+    sink.write(_rows(spark, [(6, "a", 1), (6, "b", 2), (7206, "a", 5)]), 0)
+    for _ in range(2):
+        sink.write(_rows(spark, [(6, "a", 3), (12, "c", 1)]), 1)
+    assert _content(sink.read(spark)) == [(6, "a", 4), (6, "b", 2), (12, "c", 1), (7206, "a", 5)]
 
 
-def test_custom_buckets(spark, scratch):
-    from pyspark.sql import functions as F
-
-    sink = KeyedUpsertSink(f"{scratch}/by_key", ("word",), bucket_by=lambda: F.lit(0))
-    sink.upsert(_rows(spark, [(6, "a", 1)]))
-    sink.upsert(_rows(spark, [(12, "a", 2)]))
-    assert _content(spark, sink) == [(12, "a", 2)]
+def test_a_time_range_reads_only_its_buckets(spark, scratch):
+    sink = PartialCounts(f"{scratch}/counts")
+    sink.write(_rows(spark, [(6, "a", 1), (3606, "a", 2), (7206, "a", 3)]), 0)
+    part = sink.read(spark, 3600, 7199)
+    assert _content(part) == [(3606, "a", 2)]
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "_bucket" in filters and ">= 1" in filters and "<= 1" in filters

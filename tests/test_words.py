@@ -67,20 +67,49 @@ def test_stream_job_with_restart_matches_batch(spark, scratch):
     feed = _feed(spark)
     source = f"{scratch}/source"
     job = sw.WordStreamJob(f"{scratch}/out", f"{scratch}/ckpt")
-    feed.where("offset < 2").coalesce(1).write.parquet(source)
-    job.run(spark, source)
-    feed.where("offset >= 2 AND offset < 4").coalesce(1).write.mode("append").parquet(source)
-    job.run(spark, source)
-    feed.where("offset >= 4").coalesce(1).write.mode("append").parquet(source)
-    final = job.run(spark, source)
+    for part in ("offset < 2", "offset >= 2 AND offset < 4", "offset >= 4"):
+        feed.where(part).coalesce(1).write.mode("append").parquet(source)
+        job.run(sw.read_line_stream(spark, source))
+    final = job.window_counts(spark)
     want = ops.windowed_counts(ops.words(feed), "12 seconds", "6 seconds")
     assert final.exceptAll(want).count() == 0 and want.exceptAll(final).count() == 0
-    got_t3 = {int(r.window_end.replace(tzinfo=UTC).timestamp()): r.n for r in job.record_counts.read(spark).collect()}
-    assert got_t3 == {6: 2, 12: 5, 18: 4, 24: 1}
-    got_t4 = {int(r.window_end.replace(tzinfo=UTC).timestamp()): r.n for r in job.activity.read(spark).collect()}
-    assert got_t4 == {6: 1, 12: 1, 18: 1, 24: 1}
-    summary = {int(r.window_end.replace(tzinfo=UTC).timestamp()): r.rows for r in job.summaries.read(spark).collect()}
-    assert summary == {6: 2, 12: 4, 18: 4, 24: 1}
+    ends = lambda df, value: {int(r.window_end.replace(tzinfo=UTC).timestamp()): value(r) for r in df.collect()}
+    assert ends(job.record_counts(spark), lambda r: r.n) == {6: 2, 12: 5, 18: 4, 24: 1}
+    assert ends(job.record_counts(spark, 12, 18), lambda r: r.n) == {12: 5, 18: 4}
+    assert ends(job.activity(spark), lambda r: r.n) == {6: 1, 12: 1, 18: 1, 24: 1}
+    assert ends(job.summaries(spark), lambda r: r.rows) == {6: 2, 12: 4, 18: 4, 24: 1}
+
+
+@pytest.mark.parametrize("length,slide", [(12, 6), (24, 12), (12, 24), (18, 12), (6, 6)])
+def test_window_reports_match_brute_force(spark, length, slide):
+    batches = {6: 2, 12: 1, 60: 3, 66: 1}  # rows per interval end
+    rows = [(end, str(i), 1) for end, n in batches.items() for i in range(n)]
+    counts = spark.createDataFrame(rows, "s long, word string, n long").selectExpr("timestamp_seconds(s) AS window_end", "word", "n")
+    want = {}
+    for start in range(-48, 96, slide):
+        held = sum(n for end, n in batches.items() if start <= end - 6 and end <= start + length)
+        if held:
+            want[start + length] = held
+    args = counts, f"{length} seconds", f"{slide} seconds"
+    got = {r.e: r.n for r in ops.record_counts(*args).selectExpr("unix_seconds(window_end) AS e", "n").collect()}
+    assert got == want
+    active = {r.e: r.n for r in ops.window_activity(*args).selectExpr("unix_seconds(window_end) AS e", "n").collect()}
+    assert active == {e: int(e in want) for e in range(min(want), max(want) + 1, slide)}
+
+
+def test_text_stream_runs_until_stopped(spark, scratch):
+    source = f"{scratch}/source"
+    spark.createDataFrame([("red blue",)], "line string").coalesce(1).write.text(source)
+    job = sw.WordStreamJob(f"{scratch}/out", f"{scratch}/ckpt")
+    query = job.start(sw.read_text_stream(spark, source), processingTime="1 second")
+    try:
+        query.processAllAvailable()
+        spark.createDataFrame([("red",)], "line string").coalesce(1).write.mode("append").text(source)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert {r.word: r.n for r in job.batch_counts(spark).groupBy("word").agg({"n": "sum"}).toDF("word", "n").collect()} == {"red": 2, "blue": 1}
 
 
 @pytest.mark.parametrize("name", ["tokenize_lines", "word_counts_total", "approx_top_words"])
@@ -130,7 +159,7 @@ def test_late_rows_count_and_leave_no_gap_in_the_activity_report(spark, scratch)
     for offset, second in enumerate((20_000, 20_050, 3_000)):  # the last row is hours late
         rows = spark.createDataFrame([(offset, second, "word")], "offset long, s long, line string")
         rows.selectExpr("offset", "timestamp_seconds(s) AS ts", "line").coalesce(1).write.mode("append").parquet(source)
-        final = job.run(spark, source)
-    assert final.groupBy("word").sum("n").first()[1] == 6  # two sliding windows hold each row
-    ends = sorted(int(r.window_end.replace(tzinfo=UTC).timestamp()) for r in job.activity.read(spark).collect())
+        job.run(sw.read_line_stream(spark, source))
+    assert job.window_counts(spark).groupBy("word").sum("n").first()[1] == 6  # two sliding windows hold each row
+    ends = sorted(int(r.window_end.replace(tzinfo=UTC).timestamp()) for r in job.activity(spark).collect())
     assert ends == list(range(ends[0], ends[-1] + 6, 6)) and ends[0] <= 3_006 and ends[-1] >= 20_058

@@ -7,6 +7,8 @@ in the filters and aggregations on top of it.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import applog as ops
@@ -80,65 +82,66 @@ def city_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.city_running(device_first_seen(spark, tables_dir))
 
 
-def run_address_extract(
-    spark: SparkSession, log: DataFrame, out_dir: str, replace: bool = True
-) -> DataFrame:
+def run_address_extract(spark: SparkSession, log: DataFrame, out_dir: str) -> DataFrame:
     """Cut the lines whose events carry an address into a text folder.
 
-    ``log`` is the log in order: seq, line. Writes ``<out_dir>/lines`` as
-    text (replacing earlier output) and returns the kept seq, line.
-    Undecodable lines are dropped, never an error.
+    ``log`` is the log in order: seq, line. Writes ``lines`` as text into the run's new folder (see
+    ``new_output``) and returns the kept seq, line. Undecodable lines are dropped, never an error.
     """
     # Parse once: stage the kept rows, then write the text output from them.
-    kept = spark.read.parquet(_stage(ops.lines_with_address(ops.parse_log(log)), f"{out_dir}/kept"))
-    write_log_lines(kept, f"{out_dir}/lines", replace=replace)
+    kept = _stage(ops.lines_with_address(ops.parse_log(log)), "lines-with-address")
+    write_log_lines(kept, f"{new_output(out_dir)}/lines", replace=False)
     return kept
 
 
-def run_location_dump(
-    spark: SparkSession, log: DataFrame, out_dir: str, replace: bool = True
-) -> DataFrame:
+def run_location_dump(spark: SparkSession, log: DataFrame, out_dir: str) -> DataFrame:
     """Write lines holding a matching location as text, and the lines rejected before that test.
 
-    Writes ``<out_dir>/located`` (text, replacing earlier output) and
-    ``<out_dir>/rejected`` (seq, line, reason) and returns the located seq, line.
+    Writes ``located`` (text) and ``rejected`` (seq, line, reason) into the run's new folder and
+    returns the located seq, line.
     """
-    judged = _judged(spark, log, f"{out_dir}/judged")
-    located = spark.read.parquet(_stage(ops.lines_with_location(judged), f"{out_dir}/located_rows"))
-    write_log_lines(located, f"{out_dir}/located", replace=replace)
-    ops.rejects_before_location(judged).write.mode("errorifexists").parquet(f"{out_dir}/rejected")
+    judged, out = _judged(log), new_output(out_dir)
+    located = _stage(ops.lines_with_location(judged), "lines-with-location")
+    write_log_lines(located, f"{out}/located", replace=False)
+    ops.rejects_before_location(judged).write.parquet(f"{out}/rejected")
     return located
 
 
 def run_city_leaderboard(spark: SparkSession, log: DataFrame, out_dir: str) -> DataFrame:
     """Locate lines, keep each device's first complete location, forward those lines, rank cities.
 
-    Writes ``<out_dir>/forwarded`` (device_id, seq, line, province, city,
-    running: the city's device total just after the line),
-    ``<out_dir>/quarantine`` (seq, line, reason) and
-    ``<out_dir>/leaderboard``, and returns the leaderboard.
+    Writes ``forwarded`` (device_id, seq, line, province, city, running: the city's device total
+    just after the line; in seq order), ``quarantine`` (seq, line, reason) and ``leaderboard`` into
+    the run's new folder, and returns the leaderboard.
     """
-    judged = _judged(spark, log, f"{out_dir}/judged")
+    judged, out = _judged(log), new_output(out_dir)
     first = ops.first_seen(judged, with_line=True)
     running = ops.city_running(first).select("device_id", "running")
-    first.join(running, "device_id").write.mode("errorifexists").parquet(f"{out_dir}/forwarded")
-    ops.rejects(judged).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    forwarded = spark.read.parquet(f"{out_dir}/forwarded")
-    board = ops.leaderboard(ops.city_counts(forwarded))
-    board.write.mode("errorifexists").parquet(f"{out_dir}/leaderboard")
-    return spark.read.parquet(f"{out_dir}/leaderboard")
+    first.join(running, "device_id").orderBy("seq").write.parquet(f"{out}/forwarded")
+    ops.rejects(judged).write.parquet(f"{out}/quarantine")
+    forwarded = spark.read.parquet(f"{out}/forwarded")
+    ops.leaderboard(ops.city_counts(forwarded)).write.parquet(f"{out}/leaderboard")
+    return spark.read.parquet(f"{out}/leaderboard")
+
+
+def new_output(out_dir: str) -> str:
+    """A new folder below ``out_dir``, named by the time: the last one in name order is current.
+
+    Earlier outputs stay until their owner removes them.
+    """
+    return f"{out_dir}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
 
 
-def _judged(spark: SparkSession, log: DataFrame, path: str) -> DataFrame:
+def _judged(log: DataFrame) -> DataFrame:
     """Parse once and keep the judged lines as a table, so every output reads the same rows."""
     cols = ["seq", "line", "device_id", "location_address", "province", "city", "reason"]
-    ops.parse_log(log).select(*cols).write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return _stage(ops.parse_log(log).select(*cols), "judged-lines")
 
 
-def _stage(df: DataFrame, path: str) -> str:
-    df.write.mode("errorifexists").parquet(path)
-    return path
+def _stage(df: DataFrame, name: str) -> DataFrame:
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def log_address_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Every micro-batch writes the counts of its own rows to partitions of its own, so it reads nothing
 that was written before, and a retried micro-batch replaces exactly what its first attempt left.
-Rows may be any time late: they add to the counts of their interval.
+Rows may be any time late: they add to the counts of their interval. Batches are numbered by the
+stream's checkpoint, so a new checkpoint needs a new folder.
 """
 
 from __future__ import annotations

@@ -7,6 +7,7 @@ query with its DuckDB statement over the shipped tables.
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -186,3 +187,22 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
         plans.device_first_seen(spark, sf0001).explain(mode="formatted")
     plan = out.getvalue()
     assert "ReadSchema: struct<seq:bigint,line:string>" in plan
+
+
+def test_log_jobs_run_again_into_one_folder(spark, sf0001, scratch):
+    log = plans.app_log(spark, sf0001)
+    for job in (plans.run_address_extract, plans.run_location_dump, plans.run_city_leaderboard):
+        out = Path(scratch) / job.__name__
+        first, second = (sorted(map(tuple, job(spark, log, str(out)).collect())) for _ in range(2))
+        assert first and first == second and len(list(out.iterdir())) == 2
+        newest = str(max(out.iterdir()))
+        if job is plans.run_city_leaderboard:
+            forwarded = spark.read.parquet(f"{newest}/forwarded")
+            assert forwarded.count() == plans.device_first_seen(spark, sf0001).count()
+            files = sorted(Path(f"{newest}/forwarded").glob("part-*"))
+            seqs = [r.seq for f in files for r in spark.read.parquet(str(f)).collect()]
+            assert seqs == sorted(seqs)
+            assert spark.read.parquet(f"{newest}/quarantine").count() == plans.log_rejects(spark, sf0001).count()
+        else:
+            name = "lines" if job is plans.run_address_extract else "located"
+            assert sorted(r.value for r in spark.read.text(f"{newest}/{name}").collect()) == sorted(r[1] for r in second)

@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents with their place in the training sequences."""
-    return packing.pack(stage(packing.cut(docs).drop("ids"), "pieces"))
+    """Pieces of documents with their token ids and their place in the training sequences."""
+    return packing.pack(stage(packing.cut(docs), "pieces"))
 
 
 STAGES = [

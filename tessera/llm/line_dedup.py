@@ -1,19 +1,17 @@
 """Remove lines that repeat across documents, also where the copies differ a little.
 
 Only Spark SQL functions run here. Lines are compared in lower case and without outer white
-space. Equal lines are folded first. Others are candidates when their SimHash fingerprints
-differ in at most two bits: such fingerprints agree in at least two of four blocks. Candidates are
-linked when their edit similarity is high enough, and each connected group keeps its first
-occurrence.
+space. Equal lines are folded first. Others are similar when few of their words must be edited to
+turn one into the other, and each connected group of similar lines keeps its first occurrence.
 
-Words of more than four characters vote on a fingerprint, in long lines a quarter of them, chosen by
-their hashes (of over a million words, a thousandth), so most single changed words leave it as it is.
+Candidates are found without loss. One edit changes at most two of a line's pairs of neighbouring
+words, so similar lines always have pairs in common. With all pairs in one fixed order, the first
+common one is among the first 2 d + 1 of both lines, where d is the number of edits allowed.
+These are a line's keys. The order puts long pairs first, as they are the rarest.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,96 +21,95 @@ from tessera.operators.barrier import fix_columns
 
 SIMILARITY = 0.8
 MIN_WORDS = 5
-SHORT = 12
-COMMON = 4  # words of up to so many characters are mostly common ones and have no vote
-BITS = 63
-DISTANCE = 2
-BLOCKS = [(1 << 16) - 1 << 16 * i for i in range(3)] + [((1 << 15) - 1) << 48]
+SMALL = 64  # up to so many lines with one key are compared all with all at once
 GROUP_CHUNK = 4096
 
 
-def fingerprint(hashes: Column) -> Column:
-    """SimHash: the majority of each of 63 bits. Few voters need narrow counters and so few sums."""
-    n = F.size(hashes)
-    return F.when(n < 1 << 3, _votes(hashes, 3)).when(n < 1 << 7, _votes(hashes, 7)).otherwise(_votes(hashes, 21))
-
+def edits(size: Column, similarity: float) -> Column:
+    """How many words may differ when the longer line has ``size`` words."""
+    return F.floor(size * (1 - similarity) + 1e-6).cast("int")
 
-def _votes(hashes: Column, width: int) -> Column:
-    """Majority of each of 63 bits. Counters of ``width`` bits share a long: one sum adds 63 / width bits."""
-    lanes = sum(1 << width * i for i in range(BITS // width))
-    half = F.size(hashes) / 2
 
-    def add(shift: int):
-        return lambda total, h: total + F.shiftrightunsigned(h, shift).bitwiseAND(F.lit(lanes))
+def keys(words: Column, similarity: float) -> Column:
+    """The first pairs of neighbouring words, enough for any similar line to have one of them too."""
+    n = F.size(words)
+    # The highest bits hold the length, negated; the others a hash.
+    key = lambda a, b: F.xxhash64(a, b).bitwiseAND(F.lit((1 << 57) - 1)) - F.shiftleft(F.least(F.length(a) + F.length(b), F.lit(63)).cast("long"), 57)
+    pairs = F.zip_with(F.slice(words, 1, n - 1), F.slice(words, 2, n - 1), key)
+    # A similar line can be longer, and then allows more edits.
+    most = edits(n / similarity, similarity)
+    return F.when(most > 0, F.slice(F.sort_array(F.array_distinct(pairs)), 1, 2 * most + 1))
 
-    bits = F.lit(0).cast("long")
-    for shift in range(width):
-        sums = F.aggregate(hashes, F.lit(0).cast("long"), add(shift))
-        bits = bits.bitwiseOR(F.shiftleft(_winners(sums, width, half), shift))
-    return bits
 
+def parities(words: Column) -> Column:
+    """Whether the number of words is odd in each of 64 classes. An edit changes at most two bits."""
+    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(w).bitwiseAND(F.lit(63)))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
 
-def _winners(sums: Column, width: int, half: Column) -> Column:
-    """The lowest bit of each counter that is above ``half``, by one borrow-free subtraction.
-
-    A counter has room for its count plus 2^(width-1) - half, whose top bit tells the winner.
-    """
-    lanes = sum(1 << width * i for i in range(BITS // width))
-    top = 1 << (width - 1)
-    lift = (F.lit(top - 1) - F.floor(half)).cast("long") * F.lit(lanes)
-    return F.shiftrightunsigned((sums + lift).bitwiseAND(F.lit(lanes * top)), width - 1)
 
-
-def line_table(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Lines of at least ``min_words`` words: doc_id, at (line number), line (hash), length, print."""
+def line_table(docs: DataFrame, similarity: float = SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
+    """Lines of at least ``min_words`` words: doc_id, at (line number), line (hash), size (words), bits, keys."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "text"))
     plain = lines.select("doc_id", "at", normal(F.col("text")).alias("text"))
-    words = plain.select(
-        "doc_id", "at", F.xxhash64("text", F.hash("text")).alias("line"), F.length("text").alias("length"),
-        F.split("text", " ").alias("words"),
-    ).withColumn("rare", F.filter("words", lambda w: F.length(w) > COMMON))
-    hashed = words.withColumn(
-        "hashes", F.transform(F.when(F.size("rare") > 0, F.col("rare")).otherwise(F.col("words")), lambda w: F.xxhash64(w))
-    ).withColumn("n_words", F.size("words")).drop("words", "rare")
-    part = lambda bits: F.filter("hashes", lambda h: h.bitwiseAND(F.lit(((1 << bits) - 1) << (BITS - bits))) == 0)
-    # Counters of 21 bits hold two million votes.
-    quarter = F.when(F.size("hashes") > 1 << 20, part(10)).when(F.size("hashes") > SHORT, part(2))
-    voting = hashed.withColumn("quarter", quarter).withColumn(
-        "voters", F.when(F.size("quarter") > 0, F.col("quarter")).otherwise(F.col("hashes"))
-    ).drop("hashes", "quarter")
-    voters = fix_columns(voting).filter(F.col("n_words") >= min_words).drop("n_words")
-    return voters.withColumn("print", fingerprint(F.col("voters"))).drop("voters")
+    split = fix_columns(plain.select("doc_id", "at", line_hash(F.col("text")).alias("line"), words_of(F.col("text")).alias("words")))
+    words = F.col("words")
+    return split.filter(F.size("words") >= min_words).select(
+        "doc_id", "at", "line", F.size(words).alias("size"), parities(words).alias("bits"), keys(words, similarity).alias("keys")
+    )
 
 
 def normal(text: Column) -> Column:
     return F.lower(F.btrim(text, F.lit(" \t\r\x0b\x0c")))
 
 
+def line_hash(text: Column) -> Column:
+    return F.xxhash64(text, F.hash(text))
+
+
+def words_of(text: Column) -> Column:
+    return F.split(text, " ")
+
+
 def word_string(text: Column) -> Column:
     """A string with one character for each word, so that string edits count changed words."""
     code = lambda w: F.hex(F.xxhash64(w).bitwiseAND(F.lit(0x3FFF)) + 0x4E00)
-    return F.decode(F.unhex(F.array_join(F.transform(F.split(text, " "), code), "")), "UTF-16BE")
+    return F.decode(F.unhex(F.array_join(F.transform(words_of(text), code), "")), "UTF-16BE")
 
 
-def equal_print_pairs(lines: DataFrame) -> DataFrame:
-    """Lines with one fingerprint: each with the group's first line and with the next shorter one."""
-    groups = lines.groupBy("print").agg(F.min("line").alias("first"), F.count(F.lit(1)).alias("total")).filter("total > 1")
-    chunk = F.pmod("line", F.ceil(F.col("total") / GROUP_CHUNK))
-    order = Window.partitionBy("print", chunk).orderBy("length", "line")
-    members = lines.join(groups, "print").withColumn("others", F.array("first", F.lag("line").over(order)))
-    return members.select(F.col("line").alias("a"), F.explode("others").alias("b")).filter("a <> b")
+def key_members(lines: DataFrame) -> DataFrame:
+    """Lines under the keys that several lines have: key, line, size, bits and total (lines with the key)."""
+    keyed = lines.select("line", "size", "bits", F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).filter("low < high")
+    members = stage(keyed.join(shared.select("key"), "key").distinct(), "line-members")
+    return stage(members.join(members.groupBy("key").agg(F.count(F.lit(1)).alias("total")), "key"), "line-members")
+
+
+def may_match(a: str, b: str, similarity: float) -> Column:
+    """Whether sizes and parities allow two lines to be similar."""
+    most = edits(F.greatest(f"{a}.size", f"{b}.size"), similarity)
+    return (F.abs(F.col(f"{a}.size") - F.col(f"{b}.size")) <= most) & (
+        F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= 2 * most
+    )
 
 
-def close_print_pairs(lines: DataFrame) -> DataFrame:
-    """First lines of fingerprints that differ in one to ``DISTANCE`` bits."""
-    prints = lines.groupBy("print").agg(F.min("line").alias("line"))
-    masks = [a | b for a, b in combinations(BLOCKS, 2)]
-    keys = F.array(*[F.struct(F.lit(i).alias("block"), F.col("print").bitwiseAND(F.lit(m)).alias("key")) for i, m in enumerate(masks)])
-    blocks = prints.select("print", "line", F.inline(keys))
-    a, b = blocks.alias("a"), blocks.alias("b")
-    near = F.bit_count(F.col("a.print").bitwiseXOR(F.col("b.print"))) <= DISTANCE
-    same = (F.col("a.block") == F.col("b.block")) & (F.col("a.key") == F.col("b.key"))
-    return a.join(b, same & (F.col("a.print") < F.col("b.print")) & near).select(F.col("a.line").alias("a"), F.col("b.line").alias("b"))
+def all_pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of lines with a common key that may be similar."""
+    same = (F.col("a.key") == F.col("b.key")) & (F.col("a.line") < F.col("b.line"))
+    joined = members.alias("a").join(members.alias("b"), same & may_match("a", "b", similarity))
+    return joined.select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct()
+
+
+def some_pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """Each line with the first one and with the next shorter one that have its key."""
+    me = members.withColumn("me", F.struct("line", "size", "bits"))
+    chunk = F.pmod("line", F.ceil(F.col("total") / GROUP_CHUNK))
+    group = Window.partitionBy("key", chunk)
+    others = F.array(F.min("me").over(group), F.lag("me").over(group.orderBy("size", "bits", "line")))
+    pairs = me.select("me", others.alias("others")).select("me", F.explode("others").alias("other"))
+    return (
+        pairs.filter((F.col("me.line") != F.col("other.line")) & may_match("me", "other", similarity))
+        .select(F.least("me.line", "other.line").alias("a"), F.greatest("me.line", "other.line").alias("b")).distinct()
+    )
 
 
 def similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -122,28 +119,31 @@ def similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
         .join(texts.select(F.col("line").alias("b"), F.col("text").alias("right")), "b")
     )
     longest = F.greatest(F.length("left"), F.length("right"))
-    most = F.floor(longest * (1 - similarity) + 1e-6).cast("int")
+    most = edits(longest, similarity)
     close = F.abs(F.length("left") - F.length("right")) <= most
     return joined.filter(close & (F.call_function("levenshtein", F.col("left"), F.col("right"), most) >= 0)).select("a", "b")
 
 
+def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The word strings of lines, each read at its first place: line, text."""
+    places = stage(wanted.select("line", "place.doc_id", "place.at"), "line-places")
+    holders = docs.join(places.select("doc_id").distinct(), "doc_id", "left_semi")
+    found = holders.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "text")).withColumn("text", normal(F.col("text")))
+    read = found.withColumn("line", line_hash(F.col("text"))).join(places, ["doc_id", "at", "line"])
+    return stage(read.select("line", word_string(F.col("text")).alias("text")).dropDuplicates(["line"]), "line-texts")
+
+
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
     """Occurrences to remove: doc_id, at (line number from 0). Rows without a doc_id have none."""
-    lines = stage(line_table(docs.filter("doc_id is not null"), min_words), "lines")
+    if similarity < SIMILARITY:
+        raise ValueError(f"similarity must be at least {SIMILARITY}: less similar lines may have no common pair of words")
+    lines = stage(line_table(docs.filter("doc_id is not null"), similarity, min_words), "lines")
     place = F.struct("doc_id", "at")
-    unique = stage(
-        lines.groupBy("line").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("times"), F.first("length").alias("length"), F.first("print").alias("print")),
-        "unique-lines",
-    )
-    pairs = stage(equal_print_pairs(unique).union(close_print_pairs(unique)).distinct(), "line-pairs")
-    wanted = unique.join(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line", "left_semi")
-    places = stage(wanted.select("line", "place.doc_id", "place.at"), "line-places")
-    holders = docs.join(places.select("doc_id").distinct(), "doc_id", "left_semi")
-    texts = stage(
-        holders.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "text"))
-        .join(places, ["doc_id", "at"]).select("line", word_string(normal(F.col("text"))).alias("text")).dropDuplicates(["line"]),
-        "line-texts",
-    )
+    unique = stage(lines.groupBy("line").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("times")), "unique-lines")
+    members = key_members(lines)
+    small, large = members.filter(F.col("total") <= SMALL), members.filter(F.col("total") > SMALL)
+    pairs = stage(all_pairs(small, similarity).union(some_pairs(large, similarity)).distinct(), "line-pairs")
+    texts = line_texts(docs, unique.join(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line", "left_semi"))
     groups = components(similar(pairs, texts, similarity)).withColumnRenamed("id", "line")
     grouped = unique.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
     kept = grouped.groupBy("component").agg(F.min("place").alias("kept"), F.sum("times").alias("times")).filter("times > 1")

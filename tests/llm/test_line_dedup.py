@@ -7,13 +7,47 @@ from tessera.llm import line_dedup
 SCHEMA = "doc_id long, text string, at string"
 
 
-def test_fingerprint_is_the_majority_of_each_bit(spark):
-    rng = random.Random(3)
-    cases = [[rng.getrandbits(63) for _ in range(n)] for n in (1, 2, 3, 7, 8, 127, 128, 300)]
-    df = spark.createDataFrame([(i, c) for i, c in enumerate(cases)], "i int, h array<long>")
-    got = dict(df.select("i", line_dedup.fingerprint(F.col("h"))).collect())
-    for i, case in enumerate(cases):
-        assert got[i] == sum(1 << b for b in range(63) if 2 * sum(h >> b & 1 for h in case) > len(case))
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def first_of_groups(lines):
+    """The first line of each line's group, by comparing all pairs."""
+    words, group = [x.split(" ") for x in lines], list(range(len(lines)))
+    for i, a in enumerate(words):
+        for j, b in enumerate(words[:i]):
+            most = max(len(a), len(b)) // 5
+            if group[i] != group[j] and abs(len(a) - len(b)) <= most and edit_distance(a, b) <= most:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return group
+
+
+def kept_lines(spark, lines):
+    docs = spark.createDataFrame([(i, x, "") for i, x in enumerate(lines)], SCHEMA)
+    return sorted(r.doc_id for r in line_dedup.remove_repeated_lines(docs).collect())
+
+
+def test_every_similar_line_is_found(spark):
+    # Made-up lines, with copies of up to slightly more edits than allowed.
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefgh", k=rng.choice([1, 2, 3, 8])))
+    lines = []
+    for size in (5, 6, 9, 12, 20, 30, 60):
+        for _ in range(6):
+            original = [word() for _ in range(size)]
+            lines.append(" ".join(original))
+            for edits in (1, size // 10, size // 5, size // 5 + 1):
+                copy = list(original)
+                for at in rng.sample(range(size), edits):
+                    copy[at] = rng.choice([word(), f"{copy[at]} {word()}"])
+                lines.append(" ".join(copy))
+    assert kept_lines(spark, lines) == sorted(set(first_of_groups(lines)))
 
 
 def test_repeated_and_nearly_repeated_lines_keep_their_first_occurrence(spark):
@@ -39,9 +73,8 @@ def test_repeated_and_nearly_repeated_lines_keep_their_first_occurrence(spark):
     assert got[2] == [f"{own[1]}\nshort line"] and got[3] == [own[2]] and 4 not in got
     assert got[5] == [None] and got[6] == [""] and got[7] == [own[3]] and got[None] == [shared]
     assert len(got[8]) == 2
-    # Fingerprints find most lines with one changed word, and never unlike ones.
-    left = [got[100 + k][0].split("\n") for k in range(40)]
-    assert all(len(x) in (1, 2) for x in left) and sum(len(x) == 1 for x in left) >= 24
+    # Every line with one changed word is found, and never an unlike one.
+    assert all(len(got[100 + k][0].split("\n")) == 1 for k in range(40))
 
 
 def test_empty_table(spark):

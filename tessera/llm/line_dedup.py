@@ -21,7 +21,7 @@ from tessera.operators.barrier import fix_columns
 
 SIMILARITY = 0.8
 MIN_WORDS = 5
-SMALL = 64  # up to so many lines with one key are compared all with all at once
+SMALL = 64  # most lines with one key that are compared all with all at once
 GROUP_CHUNK = 4096
 
 
@@ -93,25 +93,55 @@ def may_match(a: str, b: str, similarity: float) -> Column:
 
 
 def all_pairs(members: DataFrame, similarity: float) -> DataFrame:
-    """All pairs of lines with a common key that may be similar."""
-    same = (F.col("a.key") == F.col("b.key")) & (F.col("a.line") < F.col("b.line"))
+    """All pairs of lines in different groups with a common key that may be similar."""
+    same = (F.col("a.key") == F.col("b.key")) & (F.col("a.line") < F.col("b.line")) & (F.col("a.component") != F.col("b.component"))
     joined = members.alias("a").join(members.alias("b"), same & may_match("a", "b", similarity))
     return joined.select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct()
 
 
-def some_pairs(members: DataFrame, similarity: float) -> DataFrame:
-    """Each line with the first one and with the next shorter one that have its key."""
-    me = members.withColumn("me", F.struct("line", "size", "bits"))
-    chunk = F.pmod("line", F.ceil(F.col("total") / GROUP_CHUNK))
+def some_pairs(members: DataFrame, similarity: float, turn: int) -> DataFrame:
+    """Of each key, lines in different groups that stand side by side, and each line with one of
+    them all. Every turn brings other pairs; the first one orders lines by size."""
+    me = members.withColumn("me", F.struct("line", "size", "bits", "component"))
+    mixed = F.xxhash64("line", F.lit(turn))
+    chunk = F.pmod(mixed, F.ceil(F.col("total") / GROUP_CHUNK))
     group = Window.partitionBy("key", chunk)
-    others = F.array(F.min("me").over(group), F.lag("me").over(group.orderBy("size", "bits", "line")))
+    order = group.orderBy(*(["size", "bits"] if turn == 0 else [mixed]), "line")
+    others = F.array(F.min(F.struct(F.xxhash64("line", "key", F.lit(turn)), "me")).over(group)["me"], *[F.lag("me", k).over(order) for k in (1, 2, 3)])
     pairs = me.select("me", others.alias("others")).select("me", F.explode("others").alias("other"))
     return (
-        pairs.filter((F.col("me.line") != F.col("other.line")) & may_match("me", "other", similarity))
+        pairs.filter((F.col("me.component") != F.col("other.component")) & may_match("me", "other", similarity))
         .select(F.least("me.line", "other.line").alias("a"), F.greatest("me.line", "other.line").alias("b")).distinct()
     )
 
 
+def similar_groups(docs: DataFrame, unique: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
+    """Groups of similar lines: id and component.
+
+    Lines with a rare key are compared all with all. Those with a frequent one are first joined
+    a few pairs at a time, until a turn joins no groups; then all pairs that are still in
+    different groups are compared, so that no link is missed.
+    """
+
+    def links(pairs: DataFrame) -> DataFrame:
+        pairs = stage(pairs, "line-pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
+        return stage(similar(pairs, line_texts(docs, unique.join(wanted, "line", "left_semi")), similarity), "line-links")
+
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.join(groups.withColumnRenamed("id", "line"), "line", "left").withColumn("component", F.coalesce("component", "line"))
+
+    alone = members.withColumn("component", F.col("line"))
+    groups = components(links(all_pairs(alone.filter(F.col("total") <= SMALL), similarity)))
+    large = members.filter(F.col("total") > SMALL)
+    if large.isEmpty():
+        return groups
+    large, turn = stage(large, "line-members"), 0
+    while not (found := links(some_pairs(grouped(large), similarity, turn))).isEmpty():
+        groups, turn = components(groups.union(found)), turn + 1
+    return components(groups.union(links(all_pairs(grouped(large), similarity))))
+
+
 def similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Keep the pairs whose edit distance in words is at most ``1 - similarity`` of the longer line."""
     joined = (
@@ -141,10 +171,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_words: i
     place = F.struct("doc_id", "at")
     unique = stage(lines.groupBy("line").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("times")), "unique-lines")
     members = key_members(lines)
-    small, large = members.filter(F.col("total") <= SMALL), members.filter(F.col("total") > SMALL)
-    pairs = stage(all_pairs(small, similarity).union(some_pairs(large, similarity)).distinct(), "line-pairs")
-    texts = line_texts(docs, unique.join(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "line", "left_semi"))
-    groups = components(similar(pairs, texts, similarity)).withColumnRenamed("id", "line")
+    groups = similar_groups(docs, unique, members, similarity).withColumnRenamed("id", "line")
     grouped = unique.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
     kept = grouped.groupBy("component").agg(F.min("place").alias("kept"), F.sum("times").alias("times")).filter("times > 1")
     removable = grouped.select("line", "component").join(kept, "component").select("line", "kept")

@@ -50,6 +50,19 @@ def test_every_similar_line_is_found(spark):
     assert kept_lines(spark, lines) == sorted(set(first_of_groups(lines)))
 
 
+def test_large_groups_are_joined_whole(spark):
+    # Made-up template lines: a chain in which each line resembles only the next few, and loose ones.
+    rng = random.Random(6)
+    template = [f"template{i}" for i in range(8)]
+    part, lines = [f"x{i}" for i in range(12)], []
+    for i in range(150):
+        part[i % 12] = f"y{rng.randrange(10**6)}"
+        lines.append(" ".join(template + part))
+    lines += [" ".join(template + [f"z{rng.randrange(10**6)}" for _ in range(12)]) for _ in range(20)]
+    rng.shuffle(lines)
+    assert kept_lines(spark, lines) == sorted(set(first_of_groups(lines)))
+
+
 def test_repeated_and_nearly_repeated_lines_keep_their_first_occurrence(spark):
     # Made-up lines.
     rng = random.Random(1)

@@ -20,7 +20,8 @@ from tessera.llm.tables import stage
 from tessera.operators.barrier import fix_columns
 
 SIMILARITY = 0.8
-MIN_WORDS = 5
+# Thai, Lao, Burmese, Khmer, Chinese and Japanese are written without spaces.
+UNSPACED = r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]"
 SMALL = 64  # most lines with one key that are compared all with all at once
 GROUP_CHUNK = 4096
 
@@ -47,13 +48,13 @@ def parities(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
 
 
-def line_table(docs: DataFrame, similarity: float = SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
-    """Lines of at least ``min_words`` words: doc_id, at (line number), line (hash), size (words), bits, keys."""
+def line_table(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """All lines that are not blank: doc_id, at (line number), line (hash), size (words), bits, keys."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "text"))
-    plain = lines.select("doc_id", "at", normal(F.col("text")).alias("text"))
+    plain = lines.select("doc_id", "at", normal(F.col("text")).alias("text")).filter("text <> ''")
     split = fix_columns(plain.select("doc_id", "at", line_hash(F.col("text")).alias("line"), words_of(F.col("text")).alias("words")))
     words = F.col("words")
-    return split.filter(F.size("words") >= min_words).select(
+    return split.select(
         "doc_id", "at", "line", F.size(words).alias("size"), parities(words).alias("bits"), keys(words, similarity).alias("keys")
     )
 
@@ -67,7 +68,8 @@ def line_hash(text: Column) -> Column:
 
 
 def words_of(text: Column) -> Column:
-    return F.split(text, " ")
+    """Words between spaces or tabs; in scripts without spaces, each character counts as one."""
+    return F.split(F.regexp_replace(F.replace(text, F.lit("\t"), F.lit(" ")), f"({UNSPACED})", " $1"), " ")
 
 
 def word_string(text: Column) -> Column:
@@ -163,11 +165,11 @@ def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return stage(read.select("line", word_string(F.col("text")).alias("text")).dropDuplicates(["line"]), "line-texts")
 
 
-def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Occurrences to remove: doc_id, at (line number from 0). Rows without a doc_id have none."""
     if similarity < SIMILARITY:
         raise ValueError(f"similarity must be at least {SIMILARITY}: less similar lines may have no common pair of words")
-    lines = stage(line_table(docs.filter("doc_id is not null"), similarity, min_words), "lines")
+    lines = stage(line_table(docs.filter("doc_id is not null"), similarity), "lines")
     place = F.struct("doc_id", "at")
     unique = stage(lines.groupBy("line").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("times")), "unique-lines")
     members = key_members(lines)
@@ -178,15 +180,15 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_words: i
     return lines.join(removable, "line").filter(place != F.col("kept")).select("doc_id", "at")
 
 
-def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The documents without repeated lines; those of which nothing is left are dropped.
 
-    Blank lines and lines of fewer than ``min_words`` words stay. Null and empty texts pass
+    Equal lines of any length count as repeated; blank lines stay. Null and empty texts pass
     unchanged, and so do rows without a doc_id. Of rows that share a doc_id, each keeps the first
     occurrences. All columns are kept.
     """
     removed = (
-        repeated_lines(docs, similarity, min_words)
+        repeated_lines(docs, similarity)
         .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("at").alias("_removed"))
     )
     joined = docs.join(removed, F.col("doc_id") == F.col("_doc"), "left")

@@ -63,6 +63,12 @@ def test_large_groups_are_joined_whole(spark):
     assert kept_lines(spark, lines) == sorted(set(first_of_groups(lines)))
 
 
+def test_short_lines_and_lines_without_spaces(spark):
+    # Made-up lines.
+    lines = ["ok", "Ok ", "one two", "one three", "今日は天気がいいです", "今日は天気がいいてす", "a\tb\tc\td\te", "a\tb\tc\td\tf"]
+    assert kept_lines(spark, lines) == [0, 2, 3, 4, 6]
+
+
 def test_repeated_and_nearly_repeated_lines_keep_their_first_occurrence(spark):
     # Made-up lines.
     rng = random.Random(1)
@@ -83,7 +89,7 @@ def test_repeated_and_nearly_repeated_lines_keep_their_first_occurrence(spark):
     for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect():
         got.setdefault(r.doc_id, []).append(r.text)
     assert got[1] == [f"{own[0]}\n{shared}\n\nshort line"]
-    assert got[2] == [f"{own[1]}\nshort line"] and got[3] == [own[2]] and 4 not in got
+    assert got[2] == [own[1]] and got[3] == [own[2]] and 4 not in got
     assert got[5] == [None] and got[6] == [""] and got[7] == [own[3]] and got[None] == [shared]
     assert len(got[8]) == 2
     # Every line with one changed word is found, and never an unlike one.

@@ -6,8 +6,8 @@ turn one into the other, and each connected group of similar lines keeps its fir
 
 Candidates are found without loss. One edit changes at most two of a line's pairs of neighbouring
 words, so similar lines always have pairs in common. With all pairs in one fixed order, the first
-common one is among the first 2 d + 1 of both lines, where d is the number of edits allowed.
-These are a line's keys. The order puts long pairs first, as they are the rarest.
+common one follows at most as many others as the allowed edits can change, in both lines. The
+pairs up to there are a line's keys. The order puts long pairs first, as they are the rarest.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ SIMILARITY = 0.8
 UNSPACED = r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]"
 SMALL = 64  # most lines with one key that are compared all with all at once
 GROUP_CHUNK = 4096
+FREQUENT = 10_000
 
 
 def edits(size: Column, similarity: float) -> Column:
@@ -35,11 +36,11 @@ def keys(words: Column, similarity: float) -> Column:
     """The first pairs of neighbouring words, enough for any similar line to have one of them too."""
     n = F.size(words)
     # The highest bits hold the length, negated; the others a hash.
-    key = lambda a, b: F.xxhash64(a, b).bitwiseAND(F.lit((1 << 57) - 1)) - F.shiftleft(F.least(F.length(a) + F.length(b), F.lit(63)).cast("long"), 57)
+    key = lambda a, b: F.xxhash64(a, b).bitwiseAND(F.lit((1 << 57) - 1)) - F.shiftleft(F.least(F.octet_length(a) + F.octet_length(b), F.lit(63)).cast("long"), 57)
     pairs = F.zip_with(F.slice(words, 1, n - 1), F.slice(words, 2, n - 1), key)
-    # A similar line can be longer, and then allows more edits.
-    most = edits(n / similarity, similarity)
-    return F.when(most > 0, F.slice(F.sort_array(F.array_distinct(pairs)), 1, 2 * most + 1))
+    # A line one word longer may allow one more edit, but an added word changes one pair only.
+    changed = F.greatest(2 * edits(n, similarity), 2 * edits(n + 1, similarity) - 1)
+    return F.when(changed > 0, F.slice(F.sort_array(F.array_distinct(pairs)), 1, changed + 1))
 
 
 def parities(words: Column) -> Column:
@@ -78,12 +79,16 @@ def word_string(text: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words_of(text), code), "")), "UTF-16BE")
 
 
-def key_members(lines: DataFrame) -> DataFrame:
+def key_members(lines: DataFrame, unique: DataFrame) -> DataFrame:
     """Lines under the keys that several lines have: key, line, size, bits and total (lines with the key)."""
-    keyed = lines.select("line", "size", "bits", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("line").alias("low"), F.max("line").alias("high")).filter("low < high")
-    members = stage(keyed.join(shared.select("key"), "key").distinct(), "line-members")
-    return stage(members.join(members.groupBy("key").agg(F.count(F.lit(1)).alias("total")), "key"), "line-members")
+    # Of very frequent lines only the first copy counts; there are at most FREQUENT of them.
+    often = unique.filter(F.col("times") > lines.count() / FREQUENT).select("line", "place")
+    once = lines.join(F.broadcast(often), "line", "left").filter(F.col("place").isNull() | (F.col("place") == F.struct("doc_id", "at")))
+    group = Window.partitionBy("key")
+    keyed = once.select("line", F.explode("keys").alias("key")).select("key", "line", F.min("line").over(group).alias("low"), F.max("line").over(group).alias("high"))
+    members = stage(keyed.filter("low < high").select("key", "line").distinct(), "line-members")
+    totals = members.groupBy("key").agg(F.count(F.lit(1)).alias("total"))
+    return stage(members.join(totals, "key").join(unique.select("line", "size", "bits"), "line"), "line-members")
 
 
 def may_match(a: str, b: str, similarity: float) -> Column:
@@ -125,23 +130,22 @@ def similar_groups(docs: DataFrame, unique: DataFrame, members: DataFrame, simil
     different groups are compared, so that no link is missed.
     """
 
-    def links(pairs: DataFrame) -> DataFrame:
-        pairs = stage(pairs, "line-pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-        return stage(similar(pairs, line_texts(docs, unique.join(wanted, "line", "left_semi")), similarity), "line-links")
+    def texts(wanted: DataFrame) -> DataFrame:
+        return line_texts(docs, unique.join(wanted.select("line").distinct(), "line", "left_semi"))
 
     def grouped(rows: DataFrame) -> DataFrame:
         return rows.join(groups.withColumnRenamed("id", "line"), "line", "left").withColumn("component", F.coalesce("component", "line"))
 
     alone = members.withColumn("component", F.col("line"))
-    groups = components(links(all_pairs(alone.filter(F.col("total") <= SMALL), similarity)))
-    large = members.filter(F.col("total") > SMALL)
+    pairs = stage(all_pairs(alone.filter(F.col("total") <= SMALL), similarity), "line-pairs")
+    groups = components(similar(pairs, texts(pairs.select(F.explode(F.array("a", "b")).alias("line"))), similarity))
+    large = stage(members.filter(F.col("total") > SMALL), "line-members")
     if large.isEmpty():
         return groups
-    large, turn = stage(large, "line-members"), 0
-    while not (found := links(some_pairs(grouped(large), similarity, turn))).isEmpty():
+    read, turn = texts(large), 0
+    while not (found := stage(similar(some_pairs(grouped(large), similarity, turn), read, similarity), "line-links")).isEmpty():
         groups, turn = components(groups.union(found)), turn + 1
-    return components(groups.union(links(all_pairs(grouped(large), similarity))))
+    return components(groups.union(similar(all_pairs(grouped(large), similarity), read, similarity)))
 
 
 def similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -171,8 +175,11 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
         raise ValueError(f"similarity must be at least {SIMILARITY}: less similar lines may have no common pair of words")
     lines = stage(line_table(docs.filter("doc_id is not null"), similarity), "lines")
     place = F.struct("doc_id", "at")
-    unique = stage(lines.groupBy("line").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("times")), "unique-lines")
-    members = key_members(lines)
+    unique = stage(
+        lines.groupBy("line").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("times"), F.first("size").alias("size"), F.first("bits").alias("bits")),
+        "unique-lines",
+    )
+    members = key_members(lines, unique)
     groups = similar_groups(docs, unique, members, similarity).withColumnRenamed("id", "line")
     grouped = unique.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
     kept = grouped.groupBy("component").agg(F.min("place").alias("kept"), F.sum("times").alias("times")).filter("times > 1")

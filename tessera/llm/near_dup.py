@@ -4,7 +4,8 @@ Texts with equal shingle sets are first folded into one representative. Represen
 share a band of their signatures are candidates. A group of copies can be any size, so a band
 never yields all its pairs: first each member is compared with the band's most central one, then
 members that are still in different groups are compared a few at a time, until a turn joins no
-groups. Every link is confirmed on the full sets.
+groups, and last all pairs that are still in different groups. Every link is confirmed on the
+full sets.
 """
 
 from __future__ import annotations
@@ -97,12 +98,12 @@ def confirm(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 
 
 def band_members(unique: DataFrame) -> DataFrame:
-    """Members of the bands that several sets share: key, doc, next (the key of the next band),
+    """Members of the bands that several sets share: key, doc, size, next (the key of the next band),
     total (members of the band) and weight (how many sets a member meets in all its bands)."""
     following = F.get("bands", (F.col("i") + 1) % shingles.BANDS)
     rows = (
-        unique.select(F.col("doc_id").alias("doc"), "bands", F.posexplode("bands").alias("i", "key"))
-        .select("doc", "key", following.alias("next"))
+        unique.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("size"), "bands", F.posexplode("bands").alias("i", "key"))
+        .select("doc", "size", "key", following.alias("next"))
     )
     shared = rows.groupBy("key").agg(F.count(F.lit(1)).alias("total")).filter("total > 1")
     members = stage(rows.join(shared, "key"), "band-members")
@@ -123,7 +124,7 @@ def neighbour_pairs(members: DataFrame, groups: DataFrame, turn: int) -> DataFra
     """Pairs in different groups: members that stand side by side in a band, and each member with
     one of the band's most central ones. Every band and every turn brings other pairs; the first
     turn orders bands by the next band, which puts the most similar members side by side."""
-    chunk = F.pmod(F.xxhash64("doc"), F.ceil(F.col("total") / BAND_CHUNK))
+    chunk = F.pmod(F.xxhash64("doc", F.lit(-1 - turn)), F.ceil(F.col("total") / BAND_CHUNK))
     order = Window.partitionBy("key", chunk).orderBy("next" if turn == 0 else F.xxhash64("doc", F.lit(turn)), "doc")
     grouped = (
         members.join(groups.withColumnRenamed("id", "doc"), "doc", "left")
@@ -141,6 +142,18 @@ def neighbour_pairs(members: DataFrame, groups: DataFrame, turn: int) -> DataFra
     )
 
 
+def remaining_pairs(members: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """All pairs that share a band, are still in different groups and have sets of fitting sizes."""
+    grouped = (
+        members.join(groups.withColumnRenamed("id", "doc"), "doc", "left")
+        .select("key", "doc", "size", F.coalesce("component", "doc").alias("component"))
+    )
+    a, b = grouped.alias("a"), grouped.alias("b")
+    fits = F.least("a.size", "b.size") >= F.lit(similarity - 1e-9) * F.greatest("a.size", "b.size")
+    apart = (F.col("a.doc") < F.col("b.doc")) & (F.col("a.component") != F.col("b.component"))
+    return a.join(b, (F.col("a.key") == F.col("b.key")) & apart & fits).select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct()
+
+
 def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -152,15 +165,15 @@ def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     signed = stage(signatures(docs), "signatures")
     same = ["n_shingles", "print_a", "print_b"]
     first = signed.filter("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
-    unique = signed.join(first, [*same]).filter("doc_id = first").select("doc_id", "bands").dropDuplicates(["doc_id"])
+    unique = signed.join(first, [*same]).filter("doc_id = first").select("doc_id", "n_shingles", "bands").dropDuplicates(["doc_id"])
     members = band_members(unique)
     involved = stage(members.select(F.col("doc").alias("doc_id")).distinct(), "candidates")
     sets = stage(shingle_tables(docs.join(involved, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingles")
     found = stage(confirm(pivot_pairs(members), sets, similarity), "links")
     groups, turn = components(found), 0
-    while not found.isEmpty():
-        found = stage(confirm(neighbour_pairs(members, groups, turn), sets, similarity), "links")
+    while not (found := stage(confirm(neighbour_pairs(members, groups, turn), sets, similarity), "links")).isEmpty():
         groups, turn = components(groups.union(found)), turn + 1
+    groups = components(groups.union(confirm(remaining_pairs(members, groups, similarity), sets, similarity)))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "first", "doc_id"))
     return (
         signed.join(first, same, "left")

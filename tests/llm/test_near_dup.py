@@ -52,6 +52,22 @@ def test_groups_match_all_pairs(spark):
     assert kept.columns == docs.columns and kept.count() == len(set(want.values()))
 
 
+def test_links_that_the_turns_miss_are_found(spark, monkeypatch):
+    # Made-up texts: a chain in which each text is similar to the next one only.
+    for name in ("pivot_pairs", "neighbour_pairs"):
+        monkeypatch.setattr(near_dup, name, lambda *args, pairs=getattr(near_dup, name): pairs(*args).limit(0))
+    rng = random.Random(8)
+    text, rows = [f"w{i}" for i in range(200)], []
+    for i in range(80):
+        for at in (i * 10 % 200, (i * 10 + 100) % 200):
+            text[at] = f"v{rng.randrange(10**6)}"
+        rows.append((i, " ".join(text)))
+    rng.shuffle(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_dup.duplicate_groups(docs).collect()}
+    assert got == groups_by_pairs(rows)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 150)] + [(149, 200), (5, 5), (None, 7)]
     rows = components(spark.createDataFrame(links, "a long, b long")).collect()

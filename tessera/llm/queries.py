@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import cotraining, language, line_dedup, mixing, near_dup, packing, quality, search, toxicity, warc
+from tessera.llm import alignment, cotraining, language, line_dedup, mixing, near_dup, packing, quality, ranked_search, search, toxicity, warc
 from tessera.llm.tables import stage
 from tessera.session import work_dir
 from tessera.sources.tables import read_table
@@ -77,3 +77,20 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best matches among all documents for every hundredth document's text."""
     docs = read_table(spark, tables_dir, "documents")
     return search.search(docs, docs.filter("doc_id % 100 = 0").select(F.col("doc_id").alias("query_id"), "text"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers' tokens match in every document, with a digest of the matching groups."""
+    docs = read_table(spark, tables_dir, "documents", "doc_id", "text").withColumn("row", F.monotonically_increasing_id())
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    aligned = stage(alignment.align_tokens(docs).withColumn("groups_sha256", digest).drop("groups"), "alignments")
+    numbers = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_links", "n_best", "count_sum")]
+    return aligned.join(alignment.link_scores(aligned, "row"), "row", "left").select(
+        "doc_id", "n_a", "n_b", "n_groups", *numbers, "groups_sha256"
+    )
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty best documents for the text of every benchmark item."""
+    items = read_table(spark, tables_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    return ranked_search.search(read_table(spark, tables_dir, "documents"), items).withColumnRenamed("query_id", "item_id")

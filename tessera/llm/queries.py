@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import alignment, cotraining, language, line_dedup, mixing, near_dup, packing, quality, ranked_search, search, toxicity, warc
+from tessera.llm import alignment, cotraining, language, line_dedup, mixing, near_dup, packing, page_text, quality, ranked_search, search, toxicity, warc
 from tessera.llm.tables import stage
 from tessera.session import work_dir
 from tessera.sources.tables import read_table
@@ -94,3 +94,9 @@ def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fifty best documents for the text of every benchmark item."""
     items = read_table(spark, tables_dir, "benchmark").select(F.col("item_id").alias("query_id"), "text")
     return ranked_search.search(read_table(spark, tables_dir, "documents"), items).withColumnRenamed("query_id", "item_id")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, tables_dir, "pages", "page_id", "url", "html")
+    return page_text.extract(pages).withColumn("n_chars", F.char_length("text").cast("long"))

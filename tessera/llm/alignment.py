@@ -10,6 +10,7 @@ aligned once per run of documents, and common ones are kept by the Python proces
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import sys
@@ -29,7 +30,7 @@ from tessera.llm.tables import stage
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SHIFT = 20  # a link is one number: the first tokenizer's id, then 20 bits for the second's
-KEPT_UNITS = 400_000
+KEPT_UNITS = 300_000  # about 130 MB
 BROADCAST_LINKS = 1_000_000  # about 50 MB
 
 UNIT = re.compile(r"\s+\S*")
@@ -69,7 +70,7 @@ class Aligner:
         space = self.first.encode(" ", add_special_tokens=False)
         self.kept = {" ": self.grouped(" ", space.ids, space.offsets, [self.second.piece_to_id("▁")], [1])}
 
-    def align(self, texts: list[str]) -> Iterator[tuple | None]:
+    def align(self, texts: list[str]) -> list[tuple | None]:
         """For each text: its groups, its links, and n_groups, n_b and n_a as one number of 40 bits each.
 
         None if the second tokenizer's tokens stand for other bytes than the text's; the first one's
@@ -78,10 +79,13 @@ class Aligner:
         # The second tokenizer puts a space before every text: a leading space is left to it, and
         # before other white space its token for that space is dropped.
         spaced = [t[0] == " " for t in texts]
+        first = self.first.encode_batch(texts, add_special_tokens=False)
         second = self.second.encode([t[s:] for t, s in zip(texts, spaced)], return_type="offset_mapping", num_threads=1)
-        for text, own, a, b in zip(texts, spaced, self.first.encode_batch(texts, add_special_tokens=False), second):
+        found = []
+        for text, own, a, b in zip(texts, spaced, first, second):
             drop = not own
-            yield self.grouped(text, a.ids, a.offsets, b["ids"][drop:], [end + own for _, end in b["offsets"][drop:]])
+            found.append(self.grouped(text, a.ids, a.offsets, b["ids"][drop:], [end + own for _, end in b["offsets"][drop:]]))
+        return found
 
     def grouped(self, text: str, a: list[int], spans: list[tuple[int, int]], b: list[int], b_ends: list[int]) -> tuple | None:
         raw = text.encode()
@@ -112,14 +116,14 @@ class Aligner:
     def units(self, texts: Iterable[str | None]) -> Iterator[list[tuple | None]]:
         """The aligned units of each text."""
         cut = [[] if not t else [" " + t] if WHOLE.search(t) else UNIT.findall(" " + t) for t in texts]
-        new = list(set().union(*cut) - self.kept.keys())
-        here = dict(zip(new, self.align(new)))
-        for unit in new[: max(0, KEPT_UNITS - len(self.kept))]:
-            if len(unit) < 100:
-                self.kept[unit] = here[unit]
         kept = self.kept
+        new = [u for u in set().union(*cut) if u not in kept]
+        here = dict(zip(new, self.align(new)))
         for own in cut:
-            yield [here[u] if u in here else kept[u] for u in own]
+            yield [found or here[u] for u, found in zip(own, map(kept.get, own))]
+        for unit in new[: max(0, KEPT_UNITS - len(kept))]:
+            if here[unit] and len(unit) < 100:
+                kept[unit] = here[unit]
 
 
 def worker_aligner(folder: str | None) -> Aligner:
@@ -160,6 +164,7 @@ def align_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = worker_aligner(folder)
         kinds = [pa.int64()] * 3 + [pa.string()] + [pa.list_(pa.int64())] * 2
+        gc.disable()  # millions of small tuples and no cycles among them
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for begin, end in chunks(texts):
@@ -168,6 +173,7 @@ def align_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [*own, *(pa.array(c, k) for c, k in zip(columns, kinds))], names=[*carried, *(name for name, _ in types)]
                 )
+        gc.enable()
 
     return docs.select(*carried, "text").mapInArrow(align, f"{fields}, {SCHEMA}" if carried else SCHEMA)
 

@@ -122,9 +122,14 @@ def first_location_address(address_texts: Column) -> Column:
     return F.get(matching, 0)
 
 
+def strip_space(text: Column) -> Column:
+    """``text`` without Unicode white space at both ends."""
+    return F.regexp_replace(text, _STRIP_PATTERN, "")
+
+
 def province_of(address: Column) -> Column:
     """Province part of a matching address, Unicode white space trimmed."""
-    return F.regexp_replace(F.regexp_extract(address, LOCATION_PATTERN, 1), _STRIP_PATTERN, "")
+    return strip_space(F.regexp_extract(address, LOCATION_PATTERN, 1))
 
 
 def city_of(address: Column) -> Column:

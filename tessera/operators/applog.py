@@ -12,12 +12,12 @@ holding a large share of all lines never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import applog as fx
 from tessera.operators.barrier import fix_columns
-from tessera.operators.ranking import position_by_count, running_count, running_max_before
+from tessera.operators.ranking import position_by_count, previous_value, running_count, running_max_before
 
 # Columns produced by parse_log, in order.
 PARSED_COLUMNS = (
@@ -336,3 +336,51 @@ def late_lines(lines: DataFrame, bucket_width: int = 1 << 20) -> DataFrame:
     return with_before.where(F.col("logged_at") < F.col("latest_before")).select(
         "seq", "logged_at", "latest_before", lag.alias("lag_seconds")
     )
+
+
+def device_positions(parsed: DataFrame) -> DataFrame:
+    """device_id, logged_at, seq, city: where and when each device reported a complete location.
+
+    Cities lose white space at both ends; lines where nothing remains are left out. ``parsed`` must
+    carry ``logged_at``. Copies of a line are kept.
+    """
+    return accepted(parsed).select("device_id", "logged_at", "seq", fx.strip_space(F.col("city")).alias("city")).where("city <> ''")
+
+
+def city_moves(positions: DataFrame, range_seconds: int = 3600) -> DataFrame:
+    """from_city, to_city, moves, devices: how often devices moved between two cities, and how many did.
+
+    A device moves when a line names another city than the device's line before it, in order of
+    ``logged_at`` and seq. A copy of a line follows its twin, so it never makes a move.
+    """
+    moved = previous_value(
+        positions, "device_id", F.floor(F.unix_seconds("logged_at") / range_seconds), ["logged_at", "seq"], "city", "from_city"
+    ).where(F.col("from_city") != F.col("city"))
+    per_device = moved.groupBy("from_city", F.col("city").alias("to_city"), "device_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_device.groupBy("from_city", "to_city").agg(F.sum("n").alias("moves"), F.count(F.lit(1)).alias("devices"))
+
+
+def device_times(lines: DataFrame) -> DataFrame:
+    """device_id, logged_at: every line whose envelope names a device, located or not."""
+    envelopes = lines.select("logged_at", fx.extract_envelope(F.col("line")).alias("envelope"))
+    decoded = envelopes.where(fx.nothing_after_value(F.col("envelope"))).select("logged_at", F.try_parse_json("envelope").alias("envelope"))
+    device = fx.variant_string(fx.envelope_field(F.col("envelope"), "device_id"))
+    return fix_columns(decoded.select("logged_at", device.alias("device_id"))).where(F.col("device_id").isNotNull())
+
+
+def retention(active: DataFrame) -> DataFrame:
+    """cohort, day_number, devices, share: of the devices first active on a day, those active again n days later.
+
+    ``active`` holds device_id and logged_at of each line; days are those of UTC. A device's lines
+    shrink to its distinct days before the shuffle.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("logged_at") / 86400).cast("int"))
+    days = active.groupBy("device_id").agg(F.collect_set(day).alias("days"))
+    counts = (
+        days.select(F.array_min("days").alias("cohort"), F.explode("days").alias("day"))
+        .groupBy("cohort", F.date_diff("day", "cohort").alias("day_number"))
+        .agg(F.count(F.lit(1)).alias("devices"))
+    )
+    # All devices of a cohort are active on day 0.
+    size = F.max("devices").over(Window.partitionBy("cohort"))
+    return counts.withColumn("share", F.col("devices") / size)

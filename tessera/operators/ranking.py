@@ -7,6 +7,8 @@ one partition. The helpers here split the work instead:
   count values among groups whose counts sum to N is at most sqrt(2N), so the
   per-value histogram is small by construction; only it is ranked globally,
   and the ties inside each count value are numbered in parallel.
+* ``previous_value`` looks up the row before each row of its group. Groups are cut into ranges of
+  the order, and each range hands its last value to the next one.
 * ``running_count`` numbers rows inside a group in order. Rows are cut into
   order-key buckets of bounded width, so a hot group is spread over many
   tasks; bucket totals are prefix-summed per group and added back.
@@ -123,3 +125,25 @@ def running_max_before(
         .withColumn(out_col, F.greatest(F.col("_before_bucket"), F.col("_within")))
         .drop("_bucket", "_within", "_before_bucket")
     )
+
+
+def previous_value(df: DataFrame, group_col: str, range_of: Column, order_cols: list[str], value_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col`` = ``value_col`` of the row before in the same group, null for its first row.
+
+    Rows are ordered by ``order_cols``; ``range_of`` must never fall along that order (such as the
+    hour of a row ordered by its time). Each range of a group is sorted by itself, so a group holding a
+    large share of all rows is spread over many tasks. Only one row per range meets the rows of other
+    ranges. ``value_col`` must not be null. ``df`` is read twice, so it should be a stored table.
+    """
+    keyed = df.withColumn("_range", range_of)
+    lasts = keyed.groupBy(group_col, "_range").agg(F.max_by(value_col, F.struct(*order_cols)).alias("_last"))
+    carried = lasts.select(
+        group_col, "_range", F.lag("_last").over(Window.partitionBy(group_col).orderBy("_range")).alias("_carried")
+    )
+    within = F.lag(value_col).over(Window.partitionBy(group_col, "_range").orderBy(*order_cols))
+    return (
+        keyed.withColumn("_within", within)
+        .join(carried, [group_col, "_range"])
+        .withColumn(out_col, F.coalesce("_within", "_carried"))
+        .drop("_range", "_within", "_carried")
+    )

@@ -15,10 +15,16 @@ one place.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.ranking import position_by_count
+
 # Settings of the classic recommender: rank 10 factors, 5 sweeps, light L2
 # regularisation, explicit ratings.
 RANK = 10
@@ -260,3 +266,106 @@ def score_twice(original: ALSModel, reloaded: ALSModel, requests: DataFrame) ->
         "request_id", F.col("prediction").alias("reloaded")
     )
     return a.join(b, "request_id", "full")
+
+
+def popularity(ratings: DataFrame) -> DataFrame:
+    """movieId, users, position: movies by how many distinct users rated them, ties by smaller movieId."""
+    users = ratings.select("userId", "movieId").distinct().groupBy("movieId").agg(F.count(F.lit(1)).alias("users"))
+    return position_by_count(users, "users", "movieId")
+
+
+def recommend_to(model: ALSModel, ratings: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
+    """userId, rank, source, movieId, score: k movies for each of ``users``.
+
+    Users in ``ratings``, on which the model was fitted, get its highest-scoring movies (source
+    'model'). All others get the movies that most users rated (source 'popular', no score).
+    """
+    users = users.select(F.col("userId").cast("long")).where(F.col("userId").isNotNull()).distinct()
+    known = ratings.select(F.col("userId").cast("long")).distinct()
+    found = model.recommendForUserSubset(users.join(known, "userId", "left_semi").select(F.col("userId").cast("int")), k)
+    own = found.select("userId", F.posexplode("recommendations").alias("pos", "rec")).select(
+        F.col("userId").cast("long"), (F.col("pos") + 1).cast("int").alias("rank"), F.lit("model").alias("source"),
+        F.col("rec.movieId").cast("long").alias("movieId"), F.col("rec.rating").alias("score"),
+    )
+    # One row holding k movies, whatever the number of users.
+    best = popularity(ratings).where(F.col("position") <= k).agg(
+        F.sort_array(F.collect_list(F.struct(F.col("position").alias("rank"), F.col("movieId").cast("long").alias("movieId")))).alias("best")
+    )
+    others = users.join(known, "userId", "left_anti").join(F.broadcast(best)).select("userId", F.inline("best"))
+    return own.unionByName(
+        others.select("userId", "rank", F.lit("popular").alias("source"), "movieId", F.lit(None).cast("float").alias("score"))
+    )
+
+
+def similar_items(model: ALSModel, k: int = 10, block_items: int = 2048) -> DataFrame:
+    """movieId, rank, similarId, similarity: each movie's k most similar ones by the cosine of their factors.
+
+    Exact: movies are cut into blocks, every pair of blocks is one matrix product, and each keeps the k
+    best of a movie. Movies without any factor are left out. Ties go to the smaller similarId.
+    """
+    items = model.itemFactors.where(F.exists("features", lambda x: x != 0))
+    blocks = -(-items.count() // block_items)
+    if not blocks:
+        return items.sparkSession.createDataFrame([], "movieId bigint, rank int, similarId bigint, similarity double")
+    packed = (
+        items.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block")).agg(F.collect_list(F.struct("id", "features")).alias("i"))
+        .select("block", F.col("i.id").alias("ids"), F.flatten("i.features").alias("factors"))
+    )
+    others = packed.select(F.col("ids").alias("other_ids"), F.col("factors").alias("other_factors"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+
+    def normalised(ids: pa.ListScalar, factors: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+        matrix = factors.values.to_numpy().astype(np.float64).reshape(len(ids.values), -1)
+        return ids.values.to_numpy(), matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in zip(*(batch.column(c) for c in ("ids", "factors", "other_ids", "other_factors"))):
+                (ids, own), (other_ids, other) = normalised(*row[:2]), normalised(*row[2:])
+                cosine = np.clip(own @ other.T, -1, 1)
+                cosine[ids[:, None] == other_ids] = -2
+                best = np.argpartition(-cosine, min(k, len(other_ids)) - 1)[:, :k]
+                found = np.take_along_axis(cosine, best, 1)
+                keep = found >= -1
+                columns = np.repeat(ids[:, None], best.shape[1], 1)[keep], other_ids[best][keep], found[keep]
+                yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2])], names=["movieId", "similarId", "similarity"])
+
+    near = packed.join(others, "block").mapInArrow(compare, "movieId bigint, similarId bigint, similarity double")
+    rank = F.row_number().over(Window.partitionBy("movieId").orderBy(F.desc("similarity"), "similarId"))
+    return near.withColumn("rank", rank).where(F.col("rank") <= k).select("movieId", "rank", "similarId", "similarity")
+
+
+def ranking_quality(model: ALSModel, train: DataFrame, holdout: DataFrame, k: int = 10, liked_from: float = 4.0) -> DataFrame:
+    """method, users, hits, precision, recall: how many liked movies appear among k recommendations.
+
+    A user likes the movies rated ``liked_from`` or more in some row of the holdout and never in training.
+    All training users with a liked movie are judged. 'model' recommends its highest-scoring and
+    'popular' the most rated movies, both without those that the user rated in training. ``train`` is read
+    several times, so it should be a stored table.
+    """
+    pair = ["userId", "movieId"]
+    seen = train.select(*pair).distinct()
+    liked = (
+        holdout.where(F.col("rating") >= liked_from).select(*pair).distinct()
+        .join(seen, pair, "left_anti").join(seen.select("userId"), "userId", "left_semi")
+    )
+    judged = seen.join(liked.select("userId"), "userId", "left_semi")
+    by_model = liked.join(top_k_unseen(model, judged, k).select(*pair), pair).withColumn("method", F.lit("model"))
+    # A movie is on a user's list of popular ones if fewer than k movies ahead of it are new to the user,
+    # so no list has to be written out. One further down than k + the user's own movies can't be.
+    places = popularity(seen).select("movieId", "position")
+    most = judged.groupBy("userId").agg(F.count(F.lit(1)).alias("rated"))
+    near = liked.join(places, "movieId").join(most, "userId").where(F.col("position") <= k + F.col("rated"))
+    ahead = judged.join(places, "movieId").select("userId", F.col("position").alias("other"))
+    by_popularity = (
+        near.join(ahead, "userId").groupBy(*pair, "position").agg(F.count_if(F.col("other") < F.col("position")).alias("ahead"))
+        .where(F.col("position") - F.col("ahead") <= k).select(*pair, F.lit("popular").alias("method"))
+    )
+    hits = by_model.unionByName(by_popularity).groupBy("userId", "method").agg(F.count(F.lit(1)).alias("hits"))
+    methods = F.explode(F.array(F.lit("model"), F.lit("popular"))).alias("method")
+    per_user = liked.groupBy("userId").agg(F.count(F.lit(1)).alias("liked")).select("userId", "liked", methods).join(hits, ["userId", "method"], "left")
+    found = per_user.groupBy("method").agg(
+        F.count(F.lit(1)).alias("users"), F.coalesce(F.sum("hits"), F.lit(0)).alias("hits"), F.avg(F.coalesce("hits", F.lit(0)) / F.col("liked")).alias("recall")
+    )
+    both = train.sparkSession.createDataFrame([("model",), ("popular",)], "method string")
+    count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return both.join(found, "method", "left").select("method", count("users"), count("hits"), (F.col("hits") / (k * F.col("users"))).alias("precision"), "recall")

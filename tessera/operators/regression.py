@@ -95,6 +95,23 @@ def fit_ols(assembled: DataFrame) -> LinearRegressionModel:
     ).fit(_vectors(assembled))
 
 
+def fit_robust(assembled: DataFrame, epsilon: float = 1.35) -> LinearRegressionModel:
+    """A fit that gross errors barely move: squared loss near the line, absolute loss far from it.
+
+    Intercept, coefficients and the scale of the errors (``model.scale``) are found together. Points
+    count as far from ``epsilon`` scales on.
+    """
+    return LinearRegression(
+        featuresCol="features", labelCol="label", loss="huber", epsilon=epsilon, regParam=0.0, tol=1e-10, maxIter=500,
+    ).fit(_vectors(assembled))
+
+
+def outliers(model: LinearRegressionModel, assembled: DataFrame, scales: float = 10.0, key: str = "point_id") -> DataFrame:
+    """key, label, prediction, residual, scale: points more than ``scales`` error scales off a robust fit."""
+    scale = F.lit(float(model.scale))
+    return residuals(model, assembled, key).where(F.abs("residual") > scales * scale).withColumn("scale", scale)
+
+
 def fit_table(model: LinearRegressionModel) -> DataFrame:
     """intercept, coefficient, n: one row describing a one-feature fit."""
     spark = model.summary.predictions.sparkSession
@@ -121,3 +138,11 @@ def residuals(model: LinearRegressionModel, assembled: DataFrame, key: str = "po
         .select(key, "label", "prediction")
         .withColumn("residual", F.col("label") - F.col("prediction"))
     )
+
+
+def score_unlabelled(model: LinearRegressionModel, points: DataFrame, feature_col: str = "x", label_col: str = "y", key: str = "point_id") -> DataFrame:
+    """key, feature, prediction: points with a usable feature whose label is missing or unusable."""
+    feature, label = F.col(f"_f_{feature_col}"), F.col("_label")
+    wanted = _parsed(points, [feature_col], label_col).where(is_finite(feature) & ~F.coalesce(is_finite(label), F.lit(False)))
+    rows = wanted.select(key, feature.alias("feature"), array_to_vector(F.array(feature)).alias("features"))
+    return model.transform(rows).select(key, "feature", "prediction")

@@ -169,3 +169,13 @@ def city_first_seen_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines logged earlier than some line before them in the log, with the lag in seconds."""
     return ops.late_lines(read_table(spark, tables_dir, "app_log", "seq", "logged_at"))
+
+
+def city_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often devices moved from one city to another between successive located lines."""
+    return ops.city_moves(_stage(ops.device_positions(ops.parse_log(timed_log(spark, tables_dir))), "device-positions"))
+
+
+def device_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day on which devices were first active: how many were active again each number of days later."""
+    return ops.retention(ops.device_times(timed_log(spark, tables_dir)))

@@ -212,3 +212,31 @@ SELECT seq, logged_at, latest_before,
        (epoch_us(latest_before) - epoch_us(logged_at)) / 1e6 AS lag_seconds
 FROM b WHERE logged_at < latest_before
 """
+
+# Cities without white space at both ends; each line's predecessor by time, then seq.
+CITY_MOVES_SQL = JUDGED_LINES_SQL + r"""
+, positions AS (
+  SELECT j.device_id, j.seq, t.logged_at, regexp_replace(j.city,
+      '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$',
+      '', 'g') AS city
+  FROM judged j JOIN (SELECT DISTINCT seq, logged_at FROM app_log) t USING (seq) WHERE reason IS NULL
+),
+moved AS (
+  SELECT device_id, city AS to_city, lag(city) OVER (PARTITION BY device_id ORDER BY logged_at, seq) AS from_city
+  FROM positions WHERE city <> ''
+)
+SELECT from_city, to_city, count(*)::BIGINT AS moves, count(DISTINCT device_id)::BIGINT AS devices
+FROM moved WHERE from_city <> to_city GROUP BY ALL
+"""
+
+DEVICE_RETENTION_SQL = JUDGED_LINES_SQL + """
+, active AS (
+  SELECT DISTINCT device_id, logged_at::DATE AS day FROM judged JOIN app_log USING (seq) WHERE device_id IS NOT NULL
+),
+cohorts AS (SELECT device_id, min(day) AS cohort FROM active GROUP BY ALL),
+counts AS (
+  SELECT cohort, (day - cohort)::INTEGER AS day_number, count(*)::BIGINT AS devices
+  FROM active JOIN cohorts USING (device_id) GROUP BY ALL
+)
+SELECT *, devices / max(devices) OVER (PARTITION BY cohort) AS share FROM counts
+"""

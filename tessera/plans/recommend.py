@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import recommend as ops
+from tessera.operators.model_store import ModelStore
 from tessera.session import ensure_checkpoint_dir, work_dir
 from tessera.sources.csv import read_csv_header
 from tessera.sources.tables import read_table, table_path
@@ -163,3 +164,55 @@ def als_save_reload_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     path = f"{out_dir or work_dir(spark, 'als-reload')}/model"
     ops.save_model(model, path)
     return ops.score_twice(model, ops.load_model(path), requests(spark, tables_dir))
+
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def als_similar_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ten most similar movies for every movie of the fitted model."""
+    return ops.similar_items(ops.fit(_train(spark, tables_dir)), k)
+
+
+def als_ranking_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Liked movies found among ten recommendations, by the model and by plain popularity."""
+    split = _stored(train_test_split(spark, tables_dir), "rating-split")
+    train = split.where(F.col("split") == "train")
+    return ops.ranking_quality(ops.fit(train), train, split.where(F.col("split") == "holdout"))
+
+
+def recommendation_serving_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten titled movies for every user who asks: from the model if the user is known, else the most rated ones."""
+    rated = _stored(usable_ratings(spark, tables_dir).select("userId", "movieId", "rating"), "usable-ratings")
+    found = ops.recommend_to(ops.fit(rated), rated, requests(spark, tables_dir))
+    titles = read_table(spark, tables_dir, "movies", "movieId", "title")
+    return found.join(titles, "movieId").select("userId", "rank", "source", "movieId", "title", "score")
+
+
+def als_refresh_job(spark: SparkSession, tables_dir: str, store_dir: str | None = None, new_share: float = 0.25) -> DataFrame:
+    """Retrain the model when new ratings arrive, and keep the better of the stored and the new one.
+
+    Ratings of the last ``new_share`` of the time count as new. A fifth of them is set aside; the stored
+    model knows only older ratings, the new one all others. Both score the ratings set aside whose user
+    and movie the stored model knows. Returns model, n, rmse and kept; ``ModelStore(store_dir)`` has the kept
+    model as its current one.
+    """
+    store = ModelStore(store_dir or work_dir(spark, "als-models"))
+    rated = _stored(usable_ratings(spark, tables_dir), "usable-ratings")
+    span = rated.agg(F.min(F.unix_micros("rated_at")).alias("first"), F.max(F.unix_micros("rated_at")).alias("last")).first()
+    cut = span["first"] + (1 - new_share) * (span["last"] - span["first"])
+    is_old = F.unix_micros("rated_at") < cut
+    old, test = rated.where(is_old), rated.where(~is_old & (F.col("_draw") < ops.HOLDOUT_FRACTION))
+    store.adopt(spark, store.save(ops.fit(old)))
+    versions = {"stored": store.current(spark), "new": store.save(ops.fit(rated.where(is_old | (F.col("_draw") >= ops.HOLDOUT_FRACTION))))}
+    known = test.join(old.select("userId"), "userId", "left_semi").join(old.select("movieId"), "movieId", "left_semi")
+    known = _stored(known.select("userId", "movieId", "rating"), "comparison-ratings")
+    found = {name: ops.holdout_rmse(store.load(version), known).first() for name, version in versions.items()}
+    better = found["new"].rmse is not None and found["new"].rmse < found["stored"].rmse
+    if better:
+        store.adopt(spark, versions["new"])
+    rows = [(name, r.n, r.rmse, better == (name == "new")) for name, r in found.items()]
+    return spark.createDataFrame(rows, "model string, n bigint, rmse double, kept boolean")

@@ -7,11 +7,13 @@ The second field is the label and the first the feature.
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.numbers import parse_number
 from tessera.operators import regression as ops
+from tessera.session import work_dir
 from tessera.sources.csv import read_csv_inferred
 from tessera.sources.tables import read_table, spread
 
@@ -58,6 +60,24 @@ def ols_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.residuals(model, assembled)
 
 
+def regression_outlier_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit a line that gross errors barely move, write the points it cannot explain, and return them."""
+    path = f"{out_dir or work_dir(spark, 'regression-outliers')}/outliers"
+    assembled = assemble_features(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    ops.outliers(ops.fit_robust(assembled), assembled).write.parquet(path)
+    assembled.unpersist()
+    return spark.read.parquet(path)
+
+
+def regression_score_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the line on complete points, save it, load it, and predict the label of points that lack one."""
+    path = f"{out_dir or work_dir(spark, 'regression-score')}/line"
+    assembled = assemble_features(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    ops.fit_ols(assembled).save(path)
+    assembled.unpersist()
+    return ops.score_unlabelled(LinearRegressionModel.load(path), lr_points(spark, tables_dir))
+
+
 def regression_job(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
     """Read a headerless x,y CSV, quarantine bad points, fit OLS, write residuals.
 

@@ -58,3 +58,9 @@ SELECT any_value(a) AS intercept, any_value(b) AS coefficient, count(*)::BIGINT
        sqrt(avg(power(yd - (a + b * xd), 2))) AS rmse
 FROM ok, fit
 """
+
+REGRESSION_SCORE_SQL = _PARSED_POINTS + """
+, fit AS (SELECT regr_intercept(yd, xd) AS a, regr_slope(yd, xd) AS b FROM ok)
+SELECT point_id, xd AS feature, a + b * xd AS prediction FROM p, fit
+WHERE isfinite(xd) AND (yd IS NULL OR NOT isfinite(yd))
+"""

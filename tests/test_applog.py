@@ -146,6 +146,8 @@ LOG_QUERIES = [
     ("city_running_count", sql.CITY_RUNNING_COUNT_SQL),
     ("city_first_seen_hourly", sql.CITY_FIRST_SEEN_HOURLY_SQL),
     ("log_late_lines", sql.LOG_LATE_LINES_SQL),
+    ("city_moves", sql.CITY_MOVES_SQL),
+    ("device_retention", sql.DEVICE_RETENTION_SQL),
 ]
 
 
@@ -160,6 +162,16 @@ def test_late_lines_across_small_buckets(spark, sf001):
     assert_same(ops.late_lines(lines, bucket_width=64), sf001, sql.LOG_LATE_LINES_SQL, ["app_log"], digits=6)
 
 
+@pytest.mark.parametrize("range_seconds", [1, 60, 10**9])
+def test_moves_across_ranges_of_any_length(spark, range_seconds):
+    # Made-up positions: x leaves A, comes back, and one of its lines is stored twice.
+    rows = [("x", 0, 1, "A"), ("x", 30, 2, "B"), ("x", 30, 3, "A"), ("x", 30, 3, "A"), ("x", 7000, 4, "A"), ("x", 7000, 5, "B"),
+            ("y", 50, 6, "A"), ("y", 40, 7, "B"), ("z", 9, 8, "C")]
+    at = spark.createDataFrame(rows, "device_id string, s long, seq long, city string").selectExpr(
+        "device_id", "timestamp_seconds(s) AS logged_at", "seq", "city")
+    assert sorted(map(tuple, ops.city_moves(at, range_seconds).collect())) == [("A", "B", 2, 1), ("B", "A", 2, 2)]
+
+
 def test_running_count_across_small_buckets(spark, sf001):
     first = plans.device_first_seen(spark, sf001)
     assert_same(ops.city_running(first, bucket_width=16), sf001, sql.CITY_RUNNING_COUNT_SQL, ["app_log"])

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import recommend as ops
+from tessera.operators.model_store import ModelStore
 from tessera.plans import recommend as plans
 from tessera.plans import recommend_sql as sql
 from tests.compare import assert_same
@@ -119,3 +122,83 @@ def test_top_k_unseen_matches_brute_force(spark, sf0001, first_tier):
         kth = lst[-1][2]
         better = {int(item_ids[unrated[i]]) for i in np.where(scores > kth + 1e-4)[0]}
         assert better <= listed
+
+
+def pairs_of(df):
+    return {(r.userId, r.movieId) for r in df.select("userId", "movieId").collect()}
+
+
+def factors_of(model):
+    tables = model.userFactors.collect(), model.itemFactors.collect()
+    return [{r.id: np.array(r.features, np.float64) for r in t} for t in tables]
+
+
+@pytest.mark.parametrize("block_items", [2048, 50])
+def test_similar_movies_match_brute_force(spark, sf0001, block_items):
+    model = ops.fit(plans.usable_ratings(spark, sf0001))
+    items = {i: v / np.linalg.norm(v) for i, v in factors_of(model)[1].items()}
+    found = {}
+    for r in ops.similar_items(model, 10, block_items).collect():
+        assert r.similarity == pytest.approx(items[r.movieId] @ items[r.similarId], abs=1e-6)
+        found.setdefault(r.movieId, {})[r.rank] = (r.similarId, r.similarity)
+    assert found.keys() == items.keys()
+    matrix = np.array(list(items.values()))
+    for movie, own in found.items():
+        assert sorted(own) == list(range(1, 11)) and movie not in dict(own.values()) and len(dict(own.values())) == 10
+        best = np.sort(matrix @ items[movie])[::-1][1:11]
+        np.testing.assert_allclose([own[i][1] for i in range(1, 11)], best, atol=1e-6)
+
+
+def test_ranking_quality_matches_lists_written_out(spark, sf0001):
+    split = plans.train_test_split(spark, sf0001).toPandas()
+    train, holdout = split[split.split == "train"], split[split.split == "holdout"]
+    frames = [spark.createDataFrame(t[["userId", "movieId", "rating"]]) for t in (train, holdout)]
+    model = ops.fit(frames[0])
+    users, items = factors_of(model)
+    seen = train.groupby("userId").movieId.agg(set).to_dict()
+    liked = holdout[holdout.rating >= 4].groupby("userId").movieId.agg(set).to_dict()
+    liked = {u: m - seen[u] for u, m in liked.items() if u in seen and m - seen[u]}
+    counts = train.groupby("movieId").userId.nunique()
+    popular = sorted(counts.index, key=lambda m: (-counts[m], m))
+    rank = {"popular": lambda u: popular, "model": lambda u: sorted(items, key=lambda m: -(users[u] @ items[m]))}
+    for r in ops.ranking_quality(model, *frames).collect():
+        hits = {u: len(m & set([x for x in rank[r.method](u) if x not in seen[u]][:10])) for u, m in liked.items()}
+        assert (r.users, r.hits) == (len(liked), sum(hits.values()))
+        assert r.precision == pytest.approx(r.hits / 10 / r.users)
+        assert r.recall == pytest.approx(np.mean([hits[u] / len(m) for u, m in liked.items()]))
+
+
+def test_ranking_quality_without_liked_movies(spark):
+    train = spark.createDataFrame(TRAINING, "userId bigint, movieId bigint, rating double")
+    found = ops.ranking_quality(ops.fit(train), train, train.limit(0)).collect()
+    assert sorted(map(tuple, found)) == [("model", 0, 0, None, None), ("popular", 0, 0, None, None)]
+
+
+def test_everyone_who_asks_is_served(spark, sf0001, odd):
+    for folder in (sf0001, odd):
+        rated = plans.usable_ratings(spark, folder).toPandas()
+        asked = {r.userId for r in plans.requests(spark, folder).collect() if r.userId is not None}
+        counts = rated.groupby("movieId").userId.nunique()
+        popular = sorted(counts.index, key=lambda m: (-counts[m], m))[:10]
+        found = plans.recommendation_serving_job(spark, folder).toPandas()
+        assert set(found.userId) == asked
+        known = found.userId.isin(set(rated.userId))
+        assert set(found.source[known]) == {"model"} and set(found.source[~known]) == {"popular"}
+        for _, own in found.sort_values("rank").groupby("userId"):
+            assert list(own["rank"]) == list(range(1, 11)) and own.movieId.is_unique
+            if own.source.iat[0] == "popular":
+                assert list(own.movieId) == popular and own.score.isna().all()
+            else:
+                assert own.score.is_monotonic_decreasing
+
+
+def test_refresh_keeps_the_better_model(spark, sf0001, scratch):
+    found = {r.model: r for r in plans.als_refresh_job(spark, sf0001, f"{scratch}/store").collect()}
+    stored, new = found["stored"], found["new"]
+    assert stored.n == new.n > 0 and stored.kept != new.kept
+    assert new.kept == (new.rmse < stored.rmse)
+    store = ModelStore(f"{scratch}/store")
+    first, last = sorted(p.name for p in Path(f"{scratch}/store/models").iterdir())
+    assert store.current(spark) == (last if new.kept else first)
+    store.adopt(spark, first)
+    assert store.current(spark) == first

@@ -79,3 +79,38 @@ def test_regression_job_round_trip(spark, sf0001, scratch):
     residual_rows = spark.read.parquet(f"{scratch}/out/residuals").count()
     assert quarantine + residual_rows == pts.count()
     assert int(got.n[0]) == residual_rows
+
+
+def robust_line(x, y, epsilon=1.35):
+    """Intercept, slope and scale of the robust fit, by reweighting until nothing changes."""
+    a, b, scale = np.median(y), 0.0, np.median(np.abs(y - np.median(y)))
+    for _ in range(10_000):
+        r = np.abs(y - a - b * x)
+        w = np.minimum(1, epsilon * scale / np.maximum(r, 1e-300))
+        b = np.cov(x, y, aweights=w)[0, 1] / np.cov(x, aweights=w)
+        a = np.average(y - b * x, weights=w)
+        r = np.abs(y - a - b * x)
+        near = r <= epsilon * scale
+        before, scale = scale, np.sqrt((r[near] ** 2).sum() / (len(y) - epsilon**2 * (~near).sum()))
+        if abs(before - scale) < 1e-14:
+            return a, b, scale
+    raise AssertionError("no fixed point")
+
+
+def test_outliers_are_those_of_an_independent_robust_fit(spark, sf001, odd):
+    for folder in (sf001, odd):
+        points = plans.assemble_features(spark, folder).toPandas()
+        x, y = np.array(points.features.tolist())[:, 0], points.label.to_numpy()
+        a, b, scale = robust_line(x, y)
+        off = np.abs(y - a - b * x) > 10 * scale
+        got = plans.regression_outlier_job(spark, folder).toPandas().set_index("point_id").sort_index()
+        want = points[off].set_index("point_id").sort_index()
+        assert len(want) and list(got.index) == list(want.index)
+        np.testing.assert_allclose(got.prediction, (a + b * x)[off][np.argsort(points.point_id[off])], rtol=1e-3)
+        np.testing.assert_allclose(got.scale, scale, rtol=1e-3)
+        np.testing.assert_allclose(got.residual, got.label - got.prediction)
+
+
+def test_saved_line_scores_points_without_label(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_same(plans.regression_score_job(spark, folder), folder, sql.REGRESSION_SCORE_SQL, ["lr_points"], digits=6)

@@ -98,6 +98,23 @@ def count_objects(events: Column) -> Column:
     return F.size(F.filter(events, lambda e: F.schema_of_variant(e).startswith("OBJECT")))
 
 
+def typed_event(event: Column, pos: Column) -> Column:
+    """pos, event_key, n, total, address of an event that is a JSON object, else null."""
+    field = lambda name: F.try_variant_get(event, f"$.{name}", "variant")
+    count, total = field("count"), field("sum")
+    is_number = F.schema_of_variant(total).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+    return F.when(
+        F.schema_of_variant(event).startswith("OBJECT"),
+        F.struct(
+            pos.alias("pos"),
+            variant_string(field("key")).alias("event_key"),
+            F.when(F.schema_of_variant(count) == "BIGINT", F.try_variant_get(count, "$", "bigint")).alias("n"),
+            F.when(is_number, F.try_variant_get(total, "$", "double")).alias("total"),
+            variant_string(_address_value(event)).alias("address"),
+        ),
+    )
+
+
 def _address_value(e: Column) -> Column:
     return F.try_variant_get(e, "$.segmentation.address", "variant")
 

@@ -48,51 +48,7 @@ def parse_log(lines: DataFrame, count_objects: bool = False) -> DataFrame:
     Extra input columns (for example ``logged_at``) are carried through.
     """
     carried = [c for c in lines.columns if c not in ("seq", "line")]
-    # Each stage references the previous one's columns more than once, so
-    # Catalyst keeps the stages apart and every JSON text is parsed once.
-    with_envelope = lines.select(
-        "seq", "line", *carried, fx.extract_envelope(F.col("line")).alias("envelope")
-    ).select(
-        "*",
-        F.try_parse_json(F.col("envelope")).alias("_env_v"),
-        fx.nothing_after_value(F.col("envelope")).alias("_env_whole"),
-    )
-    decoded = with_envelope.select(
-        *[c for c in with_envelope.columns if c not in ("_env_v", "_env_whole")],
-        F.when(F.col("_env_v").isNotNull() & F.col("_env_whole"), F.col("_env_v")).alias("_env"),
-    ).select(
-        "*",
-        fx.envelope_field(F.col("_env"), "device_id").alias("_dev"),
-        fx.envelope_field(F.col("_env"), "events").alias("_ev"),
-    )
-    typed = decoded.select(
-        *[c for c in decoded.columns if c not in ("_env", "_dev")],
-        F.col("_env").isNotNull().alias("_env_ok"),
-        fx.variant_string(F.col("_dev")).alias("device_id"),
-        F.try_variant_get(F.col("_ev"), "$", "array<variant>").alias("_ev_arr"),
-        F.when(F.schema_of_variant(F.col("_ev")) == "STRING", F.try_variant_get(F.col("_ev"), "$", "string"))
-        .alias("_ev_text"),
-    ).select(
-        "*",
-        F.when(
-            F.col("_env_ok"),
-            F.when(F.col("_ev").isNull() | F.is_variant_null(F.col("_ev")), F.lit("absent"))
-            .when(F.col("_ev_arr").isNotNull(), F.lit("array"))
-            .when(F.col("_ev_text").isNotNull(), F.lit("string"))
-            .otherwise(F.lit("other")),
-        ).alias("events_kind"),
-        F.try_parse_json(F.col("_ev_text")).alias("_ev_text_v"),
-        fx.nothing_after_value(F.col("_ev_text")).alias("_ev_text_whole"),
-    )
-    with_events = typed.select(
-        *[c for c in typed.columns if c not in ("_ev", "_ev_arr", "_ev_text", "_ev_text_v", "_ev_text_whole")],
-        F.coalesce(
-            F.col("_ev_arr"),
-            F.when(
-                F.col("_ev_text_whole"), F.try_variant_get(F.col("_ev_text_v"), "$", "array<variant>")
-            ),
-        ).alias("_events"),
-    )
+    with_events = _with_events(lines, carried)
     with_addresses = with_events.select(
         "*",
         F.size("_events").alias("_n_events"),
@@ -145,6 +101,83 @@ def parse_log(lines: DataFrame, count_objects: bool = False) -> DataFrame:
     return fix_columns(judged)
 
 
+def _with_events(lines: DataFrame, carried: list[str]) -> DataFrame:
+    """Each line's envelope, device id and decoded events (``_events``, an array of variants)."""
+    # Each stage references the previous one's columns more than once, so
+    # Catalyst keeps the stages apart and every JSON text is parsed once.
+    with_envelope = lines.select(
+        "seq", "line", *carried, fx.extract_envelope(F.col("line")).alias("envelope")
+    ).select(
+        "*",
+        F.try_parse_json(F.col("envelope")).alias("_env_v"),
+        fx.nothing_after_value(F.col("envelope")).alias("_env_whole"),
+    )
+    decoded = with_envelope.select(
+        *[c for c in with_envelope.columns if c not in ("_env_v", "_env_whole")],
+        F.when(F.col("_env_v").isNotNull() & F.col("_env_whole"), F.col("_env_v")).alias("_env"),
+    ).select(
+        "*",
+        fx.envelope_field(F.col("_env"), "device_id").alias("_dev"),
+        fx.envelope_field(F.col("_env"), "events").alias("_ev"),
+    )
+    typed = decoded.select(
+        *[c for c in decoded.columns if c not in ("_env", "_dev")],
+        F.col("_env").isNotNull().alias("_env_ok"),
+        fx.variant_string(F.col("_dev")).alias("device_id"),
+        F.try_variant_get(F.col("_ev"), "$", "array<variant>").alias("_ev_arr"),
+        F.when(F.schema_of_variant(F.col("_ev")) == "STRING", F.try_variant_get(F.col("_ev"), "$", "string"))
+        .alias("_ev_text"),
+    ).select(
+        "*",
+        F.when(
+            F.col("_env_ok"),
+            F.when(F.col("_ev").isNull() | F.is_variant_null(F.col("_ev")), F.lit("absent"))
+            .when(F.col("_ev_arr").isNotNull(), F.lit("array"))
+            .when(F.col("_ev_text").isNotNull(), F.lit("string"))
+            .otherwise(F.lit("other")),
+        ).alias("events_kind"),
+        F.try_parse_json(F.col("_ev_text")).alias("_ev_text_v"),
+        fx.nothing_after_value(F.col("_ev_text")).alias("_ev_text_whole"),
+    )
+    return typed.select(
+        *[c for c in typed.columns if c not in ("_ev", "_ev_arr", "_ev_text", "_ev_text_v", "_ev_text_whole")],
+        F.coalesce(
+            F.col("_ev_arr"),
+            F.when(
+                F.col("_ev_text_whole"), F.try_variant_get(F.col("_ev_text_v"), "$", "array<variant>")
+            ),
+        ).alias("_events"),
+    )
+
+
+def typed_events(lines: DataFrame) -> DataFrame:
+    """seq, day, device_id, events, and line and reason where no events could be decoded.
+
+    ``lines`` must carry ``logged_at``; ``day`` is its UTC date. ``events`` holds a struct for each JSON
+    object of the line's events: pos (from 0, other elements counted), event_key, n, total and address,
+    each null when absent or of another JSON type. Copies of a line count once.
+    """
+    decoded = _with_events(lines, ["logged_at"])
+    ok = F.col("_events").isNotNull()
+    missing = F.lit(None)
+    reason = fx.reject_reason(
+        F.col("envelope"), F.col("_env_ok"), F.col("events_kind"), F.when(ok, F.lit(True)), F.lit(1), missing, missing, missing, missing
+    )
+    rows = decoded.select(
+        "seq", F.date_from_unix_date(F.floor(F.unix_seconds("logged_at") / 86400).cast("int")).alias("day"), "device_id",
+        F.when(~ok, F.col("line")).alias("line"), F.when(~ok, reason).alias("reason"),
+        F.filter(F.transform("_events", fx.typed_event), lambda e: e.isNotNull()).alias("events"),
+    )
+    return distinct_seq(fix_columns(rows))
+
+
+def event_rows(typed: DataFrame) -> DataFrame:
+    """seq, pos, device_id, day, event_key, n, total, address: one row per event of ``typed_events``."""
+    return typed.select("seq", "device_id", "day", F.inline("events")).select(
+        "seq", "pos", "device_id", "day", "event_key", "n", "total", "address"
+    )
+
+
 def distinct_seq(df: DataFrame) -> DataFrame:
     """One row per seq. Rows sharing a seq are copies, so any one may stay."""
     return df.dropDuplicates(["seq"])

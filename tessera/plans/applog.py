@@ -10,9 +10,10 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import applog as ops
-from tessera.sources.logtext import write_log_lines
+from tessera.sources.logtext import read_log_lines, write_log_lines
 from tessera.session import ensure_checkpoint_dir, work_dir
 from tessera.sources.tables import app_log, read_table, spread
 
@@ -82,16 +83,17 @@ def city_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.city_running(device_first_seen(spark, tables_dir))
 
 
-def run_address_extract(spark: SparkSession, log: DataFrame, out_dir: str) -> DataFrame:
-    """Cut the lines whose events carry an address into a text folder.
+def run_address_extract(spark: SparkSession, log_path: str, out_dir: str) -> DataFrame:
+    """Cut the lines whose events carry an address out of log text files.
 
-    ``log`` is the log in order: seq, line. Writes ``lines`` as text into the run's new folder (see
-    ``new_output``) and returns the kept seq, line. Undecodable lines are dropped, never an error.
+    Writes ``lines`` as text into the run's new folder (see ``new_output``) and returns pos, line: the kept
+    lines with their position over all files in name order. Undecodable lines are dropped, never an error.
     """
+    log = read_log_lines(spark, log_path).withColumnRenamed("pos", "seq")
     # Parse once: stage the kept rows, then write the text output from them.
-    kept = _stage(ops.lines_with_address(ops.parse_log(log)), "lines-with-address")
+    kept = _stage(ops.parse_log(log).where(F.col("n_address") > 0).select("seq", "line"), "lines-with-address")
     write_log_lines(kept, f"{new_output(out_dir)}/lines", replace=False)
-    return kept
+    return kept.withColumnRenamed("seq", "pos")
 
 
 def run_location_dump(spark: SparkSession, log: DataFrame, out_dir: str) -> DataFrame:
@@ -124,6 +126,21 @@ def run_city_leaderboard(spark: SparkSession, log: DataFrame, out_dir: str) -> D
     return spark.read.parquet(f"{out}/leaderboard")
 
 
+def run_event_table(spark: SparkSession, log: DataFrame, out_dir: str) -> DataFrame:
+    """Turn a log (seq, line, logged_at) into a typed table of events, one row each.
+
+    Writes ``events``, stored by day, and ``quarantine`` (seq, line, reason: lines without decoded
+    events) into the run's new folder, and returns the events.
+    """
+    out = new_output(out_dir)
+    typed = _stage(ops.typed_events(log), "typed-events")
+    # Ranges of seq within days: few files a day, and a busy day is written by several tasks.
+    ops.event_rows(typed).repartitionByRange("day", "seq").write.partitionBy("day").parquet(f"{out}/events")
+    typed.where(F.col("reason").isNotNull()).select("seq", "line", "reason").write.parquet(f"{out}/quarantine")
+    events = ops.event_rows(typed)
+    return spark.read.schema(events.schema).parquet(f"{out}/events").select(*events.columns)
+
+
 def new_output(out_dir: str) -> str:
     """A new folder below ``out_dir``, named by the time: the last one in name order is current.
 
@@ -144,10 +161,6 @@ def _stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def log_address_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_address_extract(spark, app_log(spark, tables_dir), work_dir(spark, "address-extract"))
-
-
 def log_location_dump_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_location_dump(spark, app_log(spark, tables_dir), work_dir(spark, "location-dump"))
 
@@ -179,3 +192,8 @@ def city_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day on which devices were first active: how many were active again each number of days later."""
     return ops.retention(ops.device_times(timed_log(spark, tables_dir)))
+
+
+def log_event_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed event table of the whole log."""
+    return run_event_table(spark, timed_log(spark, tables_dir), work_dir(spark, "event-table"))

@@ -240,3 +240,17 @@ counts AS (
 )
 SELECT *, devices / max(devices) OVER (PARTITION BY cohort) AS share FROM counts
 """
+
+LOG_EVENT_TABLE_SQL = JUDGED_LINES_SQL + """
+, each_event AS (
+  SELECT seq, device_id, unnest(elements) AS e, generate_subscripts(elements, 1) - 1 AS pos FROM loc
+)
+SELECT seq, pos::INTEGER AS pos, device_id, day,
+  CASE WHEN json_type(e, '$.key') = 'VARCHAR' THEN e->>'$.key' END AS event_key,
+  CASE WHEN json_type(e, '$.count') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(e->>'$.count' AS BIGINT) END AS n,
+  CASE WHEN json_type(e, '$.sum') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(e->>'$.sum' AS DOUBLE) END AS total,
+  CASE WHEN json_type(e, '$.segmentation') = 'OBJECT' AND json_type(e, '$.segmentation.address') = 'VARCHAR'
+       THEN e->>'$.segmentation.address' END AS address
+FROM each_event JOIN (SELECT DISTINCT seq, logged_at::DATE AS day FROM app_log) USING (seq)
+WHERE json_type(e) = 'OBJECT'
+"""

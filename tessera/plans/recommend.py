@@ -17,6 +17,7 @@ from tessera.operators import recommend as ops
 from tessera.operators.model_store import ModelStore
 from tessera.session import ensure_checkpoint_dir, work_dir
 from tessera.sources.csv import read_csv_header
+from tessera.sources.logtext import with_positions
 from tessera.sources.tables import read_table, table_path
 
 
@@ -32,8 +33,16 @@ def movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "movies", "movieId")
 
 
-def ratings_ingest_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.validate_ratings(raw_ratings(spark, tables_dir), movies(spark, tables_dir)).drop("_draw")
+def ratings_ingest_validate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Judge all ratings, write them to a new folder, and return them.
+
+    The folder holds two tables, ``part=usable`` and ``part=quarantine``, written in one pass.
+    """
+    path = out_dir or work_dir(spark, "ratings-ingest")
+    validated = ops.validate_ratings(raw_ratings(spark, tables_dir), movies(spark, tables_dir)).drop("_draw")
+    part = F.when(F.col("problem").isNull(), F.lit("usable")).otherwise(F.lit("quarantine"))
+    validated.withColumn("part", part).write.partitionBy("part").parquet(path)
+    return spark.read.schema(validated.schema).parquet(path).select(*validated.columns)
 
 
 def usable_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,13 +144,8 @@ def recommendation_job(
     is fixed on disk before training and scoring read it.
     """
     raw = read_csv_header(spark, ratings_csv)
-    # Spark's file names are a part number and a random tail; only the part and the place in it count.
-    part = F.regexp_extract(F.col("_metadata.file_name"), r"^(part-\d+|.*)", 1)
-    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    keyed = raw.select(
-        *ops.RATING_COLUMNS,
-        ops.split_draw(F.xxhash64(part, F.col("_metadata.file_block_start"), row), seed).alias("_draw"),
-    )
+    # A row is drawn by its position over all files, however they are split over tasks.
+    keyed = with_positions(raw, *ops.RATING_COLUMNS).withColumn("_draw", ops.split_draw(F.col("pos"), seed)).drop("pos")
     # Both outputs come from one pass over the CSV text.
     validated = ops.validate_ratings(keyed, catalogue).persist(StorageLevel.MEMORY_AND_DISK)
     validated.where(F.col("problem").isNotNull()).drop("_draw").write.parquet(f"{out_dir}/quarantine")

@@ -10,36 +10,37 @@ file split, a table that grows with the number of splits, not with rows).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     """pos (1-based, file name order), line: one row per line of the text files under ``path``."""
     raw = spark.read.option("lineSep", "\n").text(path)
-    lines = raw.select(
-        F.col("value").alias("line"),
+    return with_positions(raw, F.col("value").alias("line")).select("pos", "line")
+
+
+def with_positions(raw: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` of a scan of text files, and ``pos``: each row's 1-based position over all files in name order.
+
+    Positions do not depend on how the files are split over tasks. ``raw`` must be the scan itself.
+    """
+    rows = raw.select(
+        *columns,
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
     )
     # Ids are taken straight off the file scan, so both uses below (and any
     # recomputation after a lost executor) see the same split layout and the
-    # same numbering, without copying the log.
-    splits = lines.groupBy("_file", "_block").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first")
-    )
-    offsets = splits.select(
-        "_file",
-        "_block",
-        "_first",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_before"),
-    )
-    return lines.join(offsets, ["_file", "_block"]).select(
-        (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("long").alias("pos"), "line"
+    # same numbering, without copying the rows.
+    splits = rows.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return (
+        rows.join(offsets, ["_file", "_block"])
+        .withColumn("pos", (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("long"))
+        .drop("_file", "_block", "_id", "_first", "_before")
     )
 
 

@@ -15,9 +15,9 @@ streaming queries read it:
   city totals, upserts them into a keyed sink and writes a snapshot of the
   whole leaderboard.
 
-Before the shuffle to the per-device state, each partition keeps only every
+Before the shuffle to the per-device state, each Arrow batch keeps only every
 device's smallest-seq line (a map-side combine in ``mapInPandas``), so a
-device holding a large share of the lines sends one row per partition. The
+device holding a large share of the lines sends one row per batch. The
 pandas state function then sees those rows as an iterator of Arrow batches.
 """
 
@@ -120,14 +120,36 @@ def read_routed(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
     return rows.select("seq", "line")
 
 
+def run_located(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                max_files_per_trigger: int | None = 1, spread_to: int | None = None) -> None:
+    """Write lines holding a location as they arrive: ``text`` has the line alone, ``table`` seq and line.
+
+    Each micro-batch is parsed once and writes partitions of its own in both, so a retried one leaves
+    nothing twice.
+    """
+
+    def on_batch(lines: DataFrame, batch_id: int) -> None:
+        judged = ops.parse_log(lines.select("seq", "line")).where(F.col("location_address").isNotNull())
+        located = judged.select("seq", "line", F.lit(batch_id).cast("long").alias("batch_id")).persist()
+        for rows, kind in ((located, "table"), (located.select("line", "batch_id"), "text")):
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("lineSep", "\n")
+            writer.partitionBy("batch_id").format("parquet" if kind == "table" else "text").save(f"{out_dir}/{kind}")
+        located.unpersist()
+
+    _await(
+        read_log_stream(spark, source_dir, max_files_per_trigger, spread_to)
+        .writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(on_batch).trigger(availableNow=True).start()
+    )
+
+
 # -- first-seen devices and city running totals ---------------------------------------------
 
 
 def first_seen_stream(lines: DataFrame) -> DataFrame:
     """Streaming forwarded rows: device_id, seq, line, province, city (each device once)."""
     accepted = ops.accepted(ops.parse_log(lines)).select(*FORWARDED_SCHEMA.fieldNames())
-    # Map-side combine: a device's lines shrink to one row per partition before the shuffle.
-    combined = accepted.mapInPandas(device_state.first_line_per_partition, FORWARDED_SCHEMA)
+    # Map-side combine: a device's lines shrink to one row per Arrow batch before the shuffle.
+    combined = accepted.mapInPandas(device_state.first_line_per_batch, FORWARDED_SCHEMA)
     return combined.groupBy("device_id").applyInPandasWithState(
         device_state.first_line, FORWARDED_SCHEMA, StructType([StructField("seq", LongType())]),
         "append", GroupStateTimeout.NoTimeout,

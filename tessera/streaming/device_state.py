@@ -28,21 +28,12 @@ def first_line(key, batches, state):
     yield best[FORWARDED_FIELDS]
 
 
-def first_line_per_partition(batches):
-    """Keep each device's smallest-seq line within one partition (a map-side combine).
+def first_line_per_batch(batches):
+    """Keep each device's smallest-seq line of every Arrow batch (a map-side combine).
 
     Runs before the shuffle to the per-device state, so a device with many
-    lines sends at most one row per input partition. Memory holds one row
-    per distinct device of the partition plus one Arrow batch.
+    lines sends one row per batch. Nothing is kept between batches.
     """
-    import pandas as pd
-
-    best = None
     for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        merged = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
-        order = merged.sort_values(["device_id", "seq"], kind="stable")
-        best = order.drop_duplicates("device_id", keep="first")
-    if best is not None:
-        yield best[FORWARDED_FIELDS]
+        if len(pdf):
+            yield pdf.sort_values("seq", kind="stable").drop_duplicates("device_id")[FORWARDED_FIELDS]

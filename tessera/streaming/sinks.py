@@ -51,3 +51,21 @@ class PartialCounts:
         if last is not None:
             rows = rows.where((F.col("_bucket") <= last // self.bucket_seconds) & (F.unix_seconds("window_end") <= last))
         return rows.groupBy("window_end", "word").agg(F.sum("n").alias("n"))
+
+
+@dataclass
+class WindowReports:
+    """Window summaries in ``path`` as each micro-batch saw them; usable as ``on_windows`` of a word stream."""
+
+    path: str
+
+    def __call__(self, summaries: DataFrame, batch_id: int) -> None:
+        (
+            summaries.withColumn("_batch", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(self.path)
+        )
+
+    def latest(self, spark: SparkSession) -> DataFrame:
+        """window_end, rows, sample_word, sample_n: the last report of each window."""
+        report = F.max_by(F.struct("rows", "sample_word", "sample_n"), "_batch").alias("r")
+        return spark.read.parquet(self.path).groupBy("window_end").agg(report).select("window_end", "r.*")

@@ -12,10 +12,15 @@ All reports come from the counts per interval, for all time or for a given range
   window (a word present in two intervals counts twice);
 * activity: 1 for windows holding data and 0 for empty windows in the span;
 * summaries: distinct words per sliding window and the smallest word with its count.
+
+``publish`` writes all of them as plain tables in which every result stands once. A job that runs
+on can also report the windows that each micro-batch changed, through a callback.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,7 +56,7 @@ def read_line_stream(
 
 def read_text_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream lines of plain text files (ts, line); ``ts`` is the time their micro-batch began."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(source_dir).select(F.current_timestamp().alias("ts"), F.col("value").alias("line"))
@@ -74,11 +79,17 @@ class WordStreamJob:
         slide: str = wops.SLIDE,
         bucket_seconds: int = 3600,
         preview_rows: int = 0,
+        on_windows: Callable[[DataFrame, int], None] | None = None,
     ):
-        """``preview_rows`` > 0 prints that many counts of each micro-batch."""
+        """``preview_rows`` > 0 prints that many counts of each micro-batch.
+
+        ``on_windows`` is called after each micro-batch with the summaries, as they then are, of all
+        windows between the first and the last that it changed, and with the micro-batch's number. After
+        a failure it may be called again with the same number.
+        """
         wops.check_windows(batch, length, slide)
         self.batch, self.windows = batch, (length, slide, batch)
-        self.checkpoint_dir, self.preview_rows = checkpoint_dir, preview_rows
+        self.checkpoint_dir, self.preview_rows, self.on_windows = checkpoint_dir, preview_rows, on_windows
         self.counts = PartialCounts(f"{out_dir}/batch_counts", bucket_seconds)
 
     def on_batch(self, lines: DataFrame, batch_id: int) -> None:
@@ -86,6 +97,12 @@ class WordStreamJob:
         self.counts.write(counts, batch_id)
         if self.preview_rows:
             counts.orderBy("window_end", "word").show(self.preview_rows, truncate=False)
+        if self.on_windows:
+            end = F.unix_seconds(F.window("ts", self.batch)["end"])
+            first, last = lines.agg(F.min(end), F.max(end)).first()
+            if first is not None:
+                last += wops.seconds(self.windows[0]) - wops.seconds(self.batch)
+                self.on_windows(self.summaries(lines.sparkSession, first, last), batch_id)
 
     def start(self, lines: DataFrame, **trigger) -> StreamingQuery:
         """Start counting a stream with ts and line, and return the running query.
@@ -102,6 +119,31 @@ class WordStreamJob:
         """Count all input there is, then stop."""
         self.start(lines).awaitTermination()
 
+    def follow(self, lines: DataFrame, should_stop: Callable[[], bool], interval: str = wops.BATCH, poll_seconds: float = 1) -> None:
+        """Count new input every ``interval`` until ``should_stop()`` is true, then what has arrived by then."""
+        query = self.start(lines, processingTime=interval)
+        try:
+            while not should_stop():
+                query.awaitTermination(poll_seconds)  # raises what made the stream fail
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    def publish(self, spark: SparkSession, path: str, first: int | None = None, last: int | None = None) -> None:
+        """Write the final results to a new folder: one table per report, each result once.
+
+        The tables are batch_counts, window_counts, record_counts, activity and summaries. Partial
+        counts are read and summed once; the other reports are computed from the written sums.
+        """
+        since = None if first is None else first - wops.seconds(self.windows[0])
+        self.counts.read(spark, since, last).write.parquet(f"{path}/batch_counts")
+        counts = spark.read.parquet(f"{path}/batch_counts")
+        self._between(wops.sliding_counts(counts, *self.windows), first, last).write.parquet(f"{path}/window_counts")
+        windows = spark.read.parquet(f"{path}/window_counts")
+        wops.window_summary(windows).write.parquet(f"{path}/summaries")
+        for name, report in (("record_counts", wops.record_counts), ("activity", wops.window_activity)):
+            self._between(report(counts, *self.windows), first, last).write.parquet(f"{path}/{name}")
+
     def _inside(self, spark: SparkSession, first: int | None, last: int | None) -> DataFrame:
         """Counts of the intervals that windows with these ends can hold."""
         return self.counts.read(spark, None if first is None else first - wops.seconds(self.windows[0]), last)

@@ -6,6 +6,7 @@ query with its DuckDB statement over the shipped tables.
 
 from __future__ import annotations
 
+import datetime
 import json
 from pathlib import Path
 
@@ -14,6 +15,7 @@ import pytest
 from tessera.operators import applog as ops
 from tessera.plans import applog as plans
 from tessera.plans import applog_sql as sql
+from tessera.sources.logtext import write_log_lines
 from tests.compare import assert_same
 
 
@@ -148,6 +150,7 @@ LOG_QUERIES = [
     ("log_late_lines", sql.LOG_LATE_LINES_SQL),
     ("city_moves", sql.CITY_MOVES_SQL),
     ("device_retention", sql.DEVICE_RETENTION_SQL),
+    ("log_event_table_job", sql.LOG_EVENT_TABLE_SQL),
 ]
 
 
@@ -203,9 +206,11 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 
 def test_log_jobs_run_again_into_one_folder(spark, sf0001, scratch):
     log = plans.app_log(spark, sf0001)
+    write_log_lines(log, f"{scratch}/text")
     for job in (plans.run_address_extract, plans.run_location_dump, plans.run_city_leaderboard):
         out = Path(scratch) / job.__name__
-        first, second = (sorted(map(tuple, job(spark, log, str(out)).collect())) for _ in range(2))
+        source = f"{scratch}/text" if job is plans.run_address_extract else log
+        first, second = (sorted(map(tuple, job(spark, source, str(out)).collect())) for _ in range(2))
         assert first and first == second and len(list(out.iterdir())) == 2
         newest = str(max(out.iterdir()))
         if job is plans.run_city_leaderboard:
@@ -218,3 +223,24 @@ def test_log_jobs_run_again_into_one_folder(spark, sf0001, scratch):
         else:
             name = "lines" if job is plans.run_address_extract else "located"
             assert sorted(r.value for r in spark.read.text(f"{newest}/{name}").collect()) == sorted(r[1] for r in second)
+
+
+def test_typed_events_and_quarantine(spark, scratch):
+    # Made-up events, each field once right and once of another JSON type.
+    events = [
+        {"key": "k é", "count": 2, "sum": 1.5, "segmentation": {"address": "a\nb"}}, 7,
+        {"key": 1, "count": "2", "sum": "1", "segmentation": {"address": None}}, {"count": 2.5, "sum": 3, "segmentation": "x"}, {},
+    ]
+    lines = ["INFO " + json.dumps({"events": json.dumps(events), "device_id": "d"}), "heartbeat", 'INFO {"device_id":"d"}', "heartbeat"]
+    seconds = [0, 86_399, 86_400, 86_399]
+    log = spark.createDataFrame(list(zip([1, 2, 3, 2], lines, seconds)), "seq long, line string, s long").selectExpr(
+        "seq", "line", "timestamp_seconds(s) AS logged_at")
+    found = plans.run_event_table(spark, log, scratch)
+    day = datetime.date(1970, 1, 1)
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 0, "d", day, "k é", 2, 1.5, "a\nb"), (1, 2, "d", day, None, None, None, None),
+        (1, 3, "d", day, None, None, 3.0, None), (1, 4, "d", day, None, None, None, None),
+    ]
+    run, = Path(scratch).iterdir()
+    assert [p.name for p in (run / "events").glob("day=*")] == ["day=1970-01-01"]
+    assert sorted(map(tuple, spark.read.parquet(f"{run}/quarantine").collect())) == [(2, "heartbeat", "no_envelope"), (3, lines[2], "no_events")]

@@ -12,6 +12,7 @@ from tessera.operators import recommend as ops
 from tessera.operators.model_store import ModelStore
 from tessera.plans import recommend as plans
 from tessera.plans import recommend_sql as sql
+from tessera.sources.csv import write_csv
 from tests.compare import assert_same
 
 # Ratings made up for the test; pairs 1 to 3 name rated users and movies, the others do not.
@@ -202,3 +203,23 @@ def test_refresh_keeps_the_better_model(spark, sf0001, scratch):
     assert store.current(spark) == (last if new.kept else first)
     store.adopt(spark, first)
     assert store.current(spark) == first
+
+
+def test_recommendation_job_splits_alike_however_files_are_read(spark, sf0001, scratch):
+    ratings = spark.read.parquet(f"{sf0001}/ratings.parquet").select(*ops.RATING_COLUMNS)
+    write_csv(ratings.repartition(3), f"{scratch}/csv", header=True)
+    splits = []
+    for size in ("128m", "20k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            plans.recommendation_job(spark, f"{scratch}/csv", plans.movies(spark, sf0001), f"{scratch}/{size}")
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        splits.append(sorted(map(str, spark.read.parquet(f"{scratch}/{size}/usable").collect())))
+    assert splits[0] == splits[1] and 0.15 < sum("holdout" in r for r in splits[0]) / len(splits[0]) < 0.25
+
+
+def test_ingest_writes_usable_and_flagged_ratings(spark, odd, scratch):
+    found = plans.ratings_ingest_validate(spark, odd, f"{scratch}/ratings")
+    count = lambda part: spark.read.parquet(f"{scratch}/ratings/part={part}").count()
+    assert (count("usable"), count("quarantine")) == tuple(found.where(f"problem IS {n}NULL").count() for n in ("", "NOT "))

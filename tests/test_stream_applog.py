@@ -115,3 +115,14 @@ def test_store_merge_inserts_only_new_devices(spark, log_df, scratch):
     got = store.read(spark)
     assert got.exceptAll(want.select(*got.columns)).count() == 0
     assert want.select(*got.columns).exceptAll(got).count() == 0
+
+
+def test_located_lines_arrive_as_text_and_table(spark, log_df, scratch):
+    source = f"{scratch}/source"
+    _deliver(log_df, source, 4)
+    for _ in range(2):  # a resumed stream writes nothing again
+        sa.run_located(spark, source, f"{scratch}/located", f"{scratch}/ckpt")
+    judged = ops.parse_log(log_df.select("seq", "line")).where("location_address IS NOT NULL")
+    table = spark.read.parquet(f"{scratch}/located/table")
+    assert sorted(table.select("seq", "line").collect()) == sorted(judged.select("seq", "line").collect())
+    assert sorted(r.value for r in spark.read.text(f"{scratch}/located/text").collect()) == sorted(r.line for r in table.collect())

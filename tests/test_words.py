@@ -11,6 +11,7 @@ from tessera.operators import words as ops
 from tessera.plans import words as plans
 from tessera.plans import words_sql as sql
 from tessera.streaming import words as sw
+from tessera.streaming.sinks import WindowReports
 from tests.compare import assert_same
 
 UTC = dt.timezone.utc
@@ -80,6 +81,48 @@ def test_stream_job_with_restart_matches_batch(spark, scratch):
     assert ends(job.summaries(spark), lambda r: r.rows) == {6: 2, 12: 4, 18: 4, 24: 1}
 
 
+def test_published_tables_hold_every_result_once(spark, scratch):
+    feed, source, seen = _feed(spark), f"{scratch}/source", []
+    reports = WindowReports(f"{scratch}/reports")
+
+    def on_windows(summaries, batch_id):
+        seen.append(batch_id)
+        reports(summaries, batch_id)
+
+    job = sw.WordStreamJob(f"{scratch}/out", f"{scratch}/ckpt", on_windows=on_windows)
+    # The second delivery is late: its rows belong before those of the first.
+    for i, part in enumerate(("offset >= 2", "offset < 2")):
+        feed.where(part).coalesce(1).write.mode("append").parquet(source)
+        job.run(sw.read_line_stream(spark, source))
+        job.publish(spark, f"{scratch}/results{i}")
+    read = lambda name: sorted(map(tuple, spark.read.parquet(f"{scratch}/results1/{name}").collect()))
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    tokens = ops.words(feed)
+    batches, windows = ops.windowed_counts(tokens, "6 seconds"), ops.windowed_counts(tokens, "12 seconds", "6 seconds")
+    assert read("batch_counts") == rows(batches) and read("window_counts") == rows(windows)
+    assert read("record_counts") == rows(ops.record_counts(batches)) and read("activity") == rows(ops.window_activity(batches))
+    assert read("summaries") == rows(ops.window_summary(windows)) == rows(reports.latest(spark))
+    assert seen == [0, 1]
+
+
+def test_followed_text_is_counted_until_told_to_stop(spark, scratch):
+    source, arriving = f"{scratch}/source", iter(["red\rgreen", "red"])
+    write = lambda line: spark.createDataFrame([(line,)], "line string").coalesce(1).write.mode("append").text(source)
+    write("red blue")
+
+    def should_stop():
+        line = next(arriving, None)
+        if line:
+            write(line)
+        return line is None
+
+    job = sw.WordStreamJob(f"{scratch}/out", f"{scratch}/ckpt")
+    for _ in range(2):  # a resumed job finds nothing new
+        job.follow(sw.read_text_stream(spark, source), should_stop, "1 second", 0.1)
+        counts = job.batch_counts(spark).groupBy("word").sum("n").collect()
+        assert dict(map(tuple, counts)) == {"red": 2, "blue": 1, "red\rgreen": 1}
+
+
 @pytest.mark.parametrize("length,slide", [(12, 6), (24, 12), (12, 24), (18, 12), (6, 6)])
 def test_window_reports_match_brute_force(spark, length, slide):
     batches = {6: 2, 12: 1, 60: 3, 66: 1}  # rows per interval end

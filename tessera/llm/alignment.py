@@ -17,7 +17,7 @@ import sys
 import types
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, pairwise
+from itertools import accumulate, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +69,8 @@ class Aligner:
         # The second tokenizer encodes a lone space, which ends some texts, like no text at all.
         space = self.first.encode(" ", add_special_tokens=False)
         self.kept = {" ": self.grouped(" ", space.ids, space.offsets, [self.second.piece_to_id("▁")], [1])}
+        marks = self.first.encode_batch([".", ","], add_special_tokens=False)
+        self.marks = {m: self.grouped(m, e.ids, e.offsets, [self.second.piece_to_id(m)], [1]) for m, e in zip(".,", marks)}
 
     def align(self, texts: list[str]) -> list[tuple | None]:
         """For each text: its groups, its links, and n_groups, n_b and n_a as one number of 40 bits each.
@@ -117,11 +119,18 @@ class Aligner:
         """The aligned units of each text."""
         cut = [[] if not t else [" " + t] if WHOLE.search(t) else UNIT.findall(" " + t) for t in texts]
         kept = self.kept
-        new = [u for u in set().union(*cut) if u not in kept]
-        here = dict(zip(new, self.align(new)))
+        new = {u for u in set().union(*cut) if u not in kept}
+        # No token of either vocabulary joins a letter to a full stop or comma, so a word before one is aligned as it is alone.
+        marked = [u for u in new if u[-1] in self.marks and u[-2].isalpha()]
+        new.difference_update(marked)
+        new.update([word for u in marked if (word := u[:-1]) not in kept])
+        here = dict(zip(new, self.align(list(new))))
+        for unit in marked:
+            word, mark = kept.get(unit[:-1]) or here[unit[:-1]], self.marks[unit[-1]]
+            here[unit] = word and (f"{word[0]};{mark[0]}", word[1] + mark[1], word[2] + mark[2])
         for own in cut:
             yield [found or here[u] for u, found in zip(own, map(kept.get, own))]
-        for unit in new[: max(0, KEPT_UNITS - len(kept))]:
+        for unit in islice(new, max(0, KEPT_UNITS - len(kept))):
             if here[unit] and len(unit) < 100:
                 kept[unit] = here[unit]
 

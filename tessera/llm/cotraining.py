@@ -61,12 +61,24 @@ def quality_scores(docs: DataFrame, labels: DataFrame, rounds: int = ROUNDS, sur
 
     ``labels``: doc_id and quality (1 good, 0 bad; nulls are left out). All documents take part in
     the exchange. Null texts count as empty; repeated rows score alike; extra columns are ignored.
+
+    With labels too few for a fifth of them to hold both classes, all labels serve both purposes. Without labels of
+    both classes nothing can be learned: all log-odds are 0, and every document has the share of good
+    labels as its quality, with one more label of each class counted in.
     """
     known = labels.filter("quality is not null").groupBy("doc_id").agg(F.max("quality").cast("double").alias("truth"))
     rows = stage(views(docs).join(known, "doc_id", "left"), "views")
     # A fifth of the labelled documents is kept for the last regression.
     spare = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
-    seen: Column = F.when(~spare, F.col("truth"))
+    classes = {(r.spare, r.truth): r["count"] for r in rows.filter("truth is not null").groupBy(spare.alias("spare"), "truth").count().collect()}
+    bad, good = (sum(n for (_, truth), n in classes.items() if truth == kind) for kind in (0.0, 1.0))
+    if not (bad and good):
+        quality = F.lit((good + 1) / (good + bad + 2))
+        return rows.select("doc_id", F.lit(0.0).alias("content_score"), F.lit(0.0).alias("page_score"), quality.alias("quality"), (quality >= 0.5).alias("good"))
+    learned = ~spare
+    if len(classes) < 4:
+        learned = spare = F.lit(True)
+    seen: Column = F.when(learned, F.col("truth"))
     scored = rows.withColumns({"for_content": seen, "for_page": seen})
     edge = math.log(sure / (1 - sure))
     certain = lambda score: F.when(F.col(score) > edge, 1.0).when(F.col(score) < -edge, 0.0)

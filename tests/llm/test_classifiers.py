@@ -47,3 +47,17 @@ def test_cotraining_finds_bad_pages(spark):
     got = {r.doc_id: r for r in cotraining.quality_scores(docs, labels).collect()}
     assert len(got) == len(rows)
     assert np.mean([got[r[0]].good == bool(r[4]) for r in rows if r[0] % 3 and r[4] is not None]) > 0.97
+
+
+def test_cotraining_with_few_or_one_sided_labels(spark):
+    texts = [f"some plain words {i}" if i % 2 else f"BAD!!! $$$ {i}" for i in range(20)]
+    docs = spark.createDataFrame([(i, t, "en", None) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    score = lambda labels, docs=docs: {
+        r.doc_id: r for r in cotraining.quality_scores(docs, spark.createDataFrame(labels, "doc_id long, quality int")).collect()
+    }
+    assert {r.quality for r in score([]).values()} == {0.5}
+    assert {r.quality for r in score([(0, None), (1, 1), (3, 1)]).values()} == {0.75}
+    assert {r.good for r in score([(0, 0), (2, 0)]).values()} == {False}
+    few = score([(0, 0), (1, 1)])
+    assert all(few[i].good == bool(i % 2) for i in range(20))
+    assert score([(0, 0), (1, 1)], docs.limit(0)) == {}

@@ -65,8 +65,10 @@ def _train(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_test_split(spark, tables_dir).where(F.col("split") == "train")
 
 
-def _holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return train_test_split(spark, tables_dir).where(F.col("split") == "holdout")
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,13 +90,14 @@ def als_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
 
 def als_top_k_unseen(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Ten best movies per training user among the movies that user has not rated."""
-    train = _train(spark, tables_dir)
+    train = _stored(_train(spark, tables_dir), "training-ratings")
     return ops.top_k_unseen(ops.fit(train), train, k)
 
 
 def als_holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = ops.fit(_train(spark, tables_dir))
-    return ops.holdout_rmse(model, _holdout(spark, tables_dir))
+    split = _stored(train_test_split(spark, tables_dir), "rating-split")
+    model = ops.fit(split.where(F.col("split") == "train"))
+    return ops.holdout_rmse(model, split.where(F.col("split") == "holdout"))
 
 
 def als_cold_start_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,12 +173,6 @@ def als_save_reload_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return ops.score_twice(model, ops.load_model(path), requests(spark, tables_dir))
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def als_similar_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ten most similar movies for every movie of the fitted model."""
     return ops.similar_items(ops.fit(_train(spark, tables_dir)), k)

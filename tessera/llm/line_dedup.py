@@ -4,14 +4,17 @@ Only Spark SQL functions run here. Lines are compared in lower case and without
 space. Equal lines are folded first. Others are similar when few of their words must be edited to
 turn one into the other, and each connected group of similar lines keeps its first occurrence.
 
-Candidates are found without loss. One edit changes at most two of a line's pairs of neighbouring
-words, so similar lines always have pairs in common. With all pairs in one fixed order, the first
-common one follows at most as many others as the allowed edits can change, in both lines. The
-pairs up to there are a line's keys. The order puts long pairs first, as they are the rarest.
+Candidates come from SimHash. Every word votes on the 144 bits of a line's fingerprint, and lines
+that have one of its six blocks in common are compared: two fingerprints that differ in five bits
+or fewer always have. Votes have weights, drawn anew for each block, of which a few are much
+larger than the rest. A changed word thus leaves most blocks as they are, unless it has a
+large vote in all of them.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,12 +22,14 @@ from tessera.llm.components import components
 from tessera.llm.tables import stage
 from tessera.operators.barrier import fix_columns
 
-SIMILARITY = 0.8
+SIMILARITY = 0.9
+BLOCKS = 6
+BLOCK_BITS = 24
+THREE = 1 + (1 << 21) + (1 << 42)  # the lowest bits of three counts in one number
 # Thai, Lao, Burmese, Khmer, Chinese and Japanese are written without spaces.
 UNSPACED = r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]"
 SMALL = 64  # most lines with one key that are compared all with all at once
 GROUP_CHUNK = 4096
-FREQUENT = 10_000
 
 
 def edits(size: Column, similarity: float) -> Column:
@@ -32,32 +37,65 @@ def edits(size: Column, similarity: float) -> Column:
     return F.floor(size * (1 - similarity) + 1e-6).cast("int")
 
 
-def keys(words: Column, similarity: float) -> Column:
-    """The first pairs of neighbouring words, enough for any similar line to have one of them too."""
-    n = F.size(words)
-    # The highest bits hold the length, negated; the others a hash.
-    key = lambda a, b: F.xxhash64(a, b).bitwiseAND(F.lit((1 << 57) - 1)) - F.shiftleft(F.least(F.octet_length(a) + F.octet_length(b), F.lit(63)).cast("long"), 57)
-    pairs = F.zip_with(F.slice(words, 1, n - 1), F.slice(words, 2, n - 1), key)
-    # A line one word longer may allow one more edit, but an added word changes one pair only.
-    changed = F.greatest(2 * edits(n, similarity), 2 * edits(n + 1, similarity) - 1)
-    return F.when(changed > 0, F.slice(F.sort_array(F.array_distinct(pairs)), 1, changed + 1))
+def word_codes(word: Column) -> list[Column]:
+    """For each block a hash of the word, and the weight of its votes."""
+    codes = [F.xxhash64(word, F.lit(block)) for block in range(BLOCKS)]
+    # Half of the words weigh 1, a quarter 2, an eighth 4, and so on. Short words are the most frequent,
+    # so their length bounds their weight: otherwise one of them could decide the block of very many lines.
+    most = F.call_function("shiftleft", F.lit(1).cast("long"), F.least(F.octet_length(word), F.lit(10)) - 1)
+    draw = lambda code: F.shiftright(code, 50).bitwiseAND(F.lit(511)).bitwiseOR(F.when(word == "", F.lit(1)).otherwise(most))
+    lowest_bit = lambda x: x.bitwiseAND(-x)
+    return [c.alias(f"code_{i}") for i, c in enumerate(codes)] + [lowest_bit(draw(c)).alias(f"weight_{i}") for i, c in enumerate(codes)]
+
+
+def votes() -> list[Column]:
+    """Sums over a line's words: for each block the votes on its bits, three to a number, and what they lack for a majority."""
+    sums, most = [], (1 << 20) - 1
+    for block in range(BLOCKS):
+        code, weight = F.col(f"code_{block}"), F.col(f"weight_{block}")
+        vote = lambda i: F.try_sum(F.shiftright(code, i).bitwiseAND(F.lit(THREE)) * weight)
+        sums += [F.coalesce(vote(i), F.lit(0).cast("long")).alias(f"votes_{block}_{i}") for i in range(BLOCK_BITS // 3)]
+        sums.append(((F.lit(most) - F.least(F.shiftright(F.sum(weight), 1), F.lit(most))) * THREE).alias(f"rest_{block}"))
+    return sums
 
 
-def parities(words: Column) -> Column:
-    """Whether the number of words is odd in each of 64 classes. An edit changes at most two bits."""
-    bit = lambda w: F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(w).bitwiseAND(F.lit(63)))
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(bit(w)))
+def block_keys() -> Column:
+    """The blocks of the fingerprint: a bit is set where more than half of the votes are for it.
+
+    A count has 21 bits, of which 20 are read. Adding 2^20 less half of all votes sets the highest bit where that is the
+    majority. Lines of more than some 200,000 words need more; their bits come out alike for equal words.
+    """
+    keys, most = [], (1 << 20) - 1
+    for block in range(BLOCKS):
+        rest = F.col(f"rest_{block}")
+        major = lambda i: (F.col(f"votes_{block}_{i}").bitwiseAND(F.lit(most * THREE)) + rest).bitwiseAND(F.lit(THREE << 20))
+        keys.append(reduce(Column.bitwiseOR, [F.shiftright(major(i), 20 - i) for i in range(BLOCK_BITS // 3)]))
+    return F.array(*keys)
 
 
-def line_table(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """All lines that are not blank: doc_id, at (line number), line (hash), size (words), bits, keys."""
+def all_lines(docs: DataFrame) -> DataFrame:
+    """All lines that are not blank: doc_id, at (line number), line (hash) and text."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "text"))
-    plain = lines.select("doc_id", "at", normal(F.col("text")).alias("text")).filter("text <> ''")
-    split = fix_columns(plain.select("doc_id", "at", line_hash(F.col("text")).alias("line"), words_of(F.col("text")).alias("words")))
-    words = F.col("words")
-    return split.select(
-        "doc_id", "at", "line", F.size(words).alias("size"), parities(words).alias("bits"), keys(words, similarity).alias("keys")
+    plain = fix_columns(lines.select("doc_id", "at", normal(F.col("text")).alias("text")))
+    return plain.filter("text <> ''").select("doc_id", "at", line_hash(F.col("text")).alias("line"), "text")
+
+
+def distinct_lines(docs: DataFrame) -> DataFrame:
+    """One row per distinct line: line, place (of its first occurrence), times, size (words), bits and keys.
+
+    ``bits`` tells for 64 classes of words whether the line has an odd number of them; an edit changes at most two.
+    """
+    folded = all_lines(docs).groupBy("line").agg(F.min(F.struct("doc_id", "at", "text")).alias("first"), F.count(F.lit(1)).alias("times"))
+    # The rows are already dealt by line, so the votes are counted without another shuffle.
+    words = folded.select("line", "first.doc_id", "first.at", "times", F.explode(words_of(F.col("first.text"))).alias("word"))
+    coded = words.select("line", "doc_id", "at", "times", F.hash("word").alias("class"), *word_codes(F.col("word")))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("class").bitwiseAND(F.lit(63)))
+    counted = coded.groupBy("line").agg(
+        F.first("doc_id").alias("doc_id"), F.first("at").alias("at"), F.first("times").alias("times"),
+        F.count(F.lit(1)).cast("int").alias("size"), F.bit_xor(bit).alias("bits"), *votes(),
     )
+    counted = fix_columns(counted)
+    return counted.select("line", F.struct("doc_id", "at").alias("place"), "times", "size", "bits", block_keys().alias("keys"))
 
 
 def normal(text: Column) -> Column:
@@ -70,7 +108,8 @@ def line_hash(text: Column) -> Column:
 
 def words_of(text: Column) -> Column:
     """Words between spaces or tabs; in scripts without spaces, each character counts as one."""
-    return F.split(F.regexp_replace(F.replace(text, F.lit("\t"), F.lit(" ")), f"({UNSPACED})", " $1"), " ")
+    spaced = F.when(F.length(text) < F.octet_length(text), F.regexp_replace(text, f"({UNSPACED})", " $1")).otherwise(text)
+    return F.split(F.replace(spaced, F.lit("\t"), F.lit(" ")), " ")
 
 
 def word_string(text: Column) -> Column:
@@ -79,16 +118,12 @@ def word_string(text: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words_of(text), code), "")), "UTF-16BE")
 
 
-def key_members(lines: DataFrame, unique: DataFrame) -> DataFrame:
+def key_members(unique: DataFrame, similarity: float) -> DataFrame:
     """Lines under the keys that several lines have: key, line, size, bits and total (lines with the key)."""
-    # Of very frequent lines only the first copy counts; there are at most FREQUENT of them.
-    often = unique.filter(F.col("times") > lines.count() / FREQUENT).select("line", "place")
-    once = lines.join(F.broadcast(often), "line", "left").filter(F.col("place").isNull() | (F.col("place") == F.struct("doc_id", "at")))
-    group = Window.partitionBy("key")
-    keyed = once.select("line", F.explode("keys").alias("key")).select("key", "line", F.min("line").over(group).alias("low"), F.max("line").over(group).alias("high"))
-    members = stage(keyed.filter("low < high").select("key", "line").distinct(), "line-members")
-    totals = members.groupBy("key").agg(F.count(F.lit(1)).alias("total"))
-    return stage(members.join(totals, "key").join(unique.select("line", "size", "bits"), "line"), "line-members")
+    able = unique.filter(edits(F.col("size") + 1, similarity) > 0)
+    keyed = able.select("line", "size", "bits", F.explode("keys").alias("key"))
+    totals = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("total")).filter("total > 1")
+    return stage(keyed.join(totals, "key"), "line-members")
 
 
 def may_match(a: str, b: str, similarity: float) -> Column:
@@ -172,19 +207,15 @@ def line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Occurrences to remove: doc_id, at (line number from 0). Rows without a doc_id have none."""
     if similarity < SIMILARITY:
-        raise ValueError(f"similarity must be at least {SIMILARITY}: less similar lines may have no common pair of words")
-    lines = stage(line_table(docs.filter("doc_id is not null"), similarity), "lines")
-    place = F.struct("doc_id", "at")
-    unique = stage(
-        lines.groupBy("line").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("times"), F.first("size").alias("size"), F.first("bits").alias("bits")),
-        "unique-lines",
-    )
-    members = key_members(lines, unique)
-    groups = similar_groups(docs, unique, members, similarity).withColumnRenamed("id", "line")
+        raise ValueError(f"similarity must be at least {SIMILARITY}: less similar lines often have no common block")
+    known = docs.filter("doc_id is not null")
+    unique = stage(distinct_lines(known), "unique-lines")
+    groups = similar_groups(known, unique, key_members(unique, similarity), similarity).withColumnRenamed("id", "line")
     grouped = unique.join(groups, "line", "left").withColumn("component", F.coalesce("component", "line"))
     kept = grouped.groupBy("component").agg(F.min("place").alias("kept"), F.sum("times").alias("times")).filter("times > 1")
     removable = grouped.select("line", "component").join(kept, "component").select("line", "kept")
-    return lines.join(removable, "line").filter(place != F.col("kept")).select("doc_id", "at")
+    lines = all_lines(known).select("doc_id", "at", "line")
+    return lines.join(removable, "line").filter(F.struct("doc_id", "at") != F.col("kept")).select("doc_id", "at")
 
 
 def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -2,11 +2,12 @@
 
 A record is a block of header lines, an empty line, the payload and two line ends. The reader
 plans one partition per file, parses headers first, and jumps over the payloads of records that
-the pushed-down filters exclude.
+the pushed-down filters exclude. Files that end in ``.gz`` are unpacked while they are read.
 """
 
 from __future__ import annotations
 
+import gzip
 import io
 import sys
 from collections.abc import Iterable, Iterator
@@ -27,6 +28,7 @@ HEADERS = {
 }
 LEAST_REVISITED = 100  # bytes: shorter payloads are always stored
 BATCH_BYTES = 16_000_000
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 class FilePartition(InputPartition):
@@ -61,12 +63,13 @@ class WarcReader(DataSourceReader):
             return
         store, _ = fs.FileSystem.from_uri(self.path)
         rows, size = [], 0
-        with io.BufferedReader(store.open_input_file(partition.path), 1 << 20) as file:
+        with store.open_input_file(partition.path) as raw:
+            file = io.BufferedReader(gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else raw, 1 << 20)
             for headers, length in records(file):
-                row = [headers.get(h) for h in HEADERS.values()]
+                row = [headers.get(h.lower()) for h in HEADERS.values()]
                 if all(row[list(HEADERS).index(n)] in values for n, values in self.wanted.items()):
                     payload = file.read(length) if self.payload else None
-                    rows.append((*row, int(headers.get("X-Payload-Length", length)), payload))
+                    rows.append((*row, int(headers.get("x-payload-length", length)), payload))
                     size += length
                     if size > BATCH_BYTES or len(rows) == 10_000:
                         yield self.batch(rows)
@@ -80,15 +83,15 @@ class WarcReader(DataSourceReader):
 
 
 def records(file: io.BufferedReader) -> Iterator[tuple[dict[str, str], int]]:
-    """Headers and payload length of each record; the caller may read the payload or leave it."""
+    """Headers (names in lower case) and payload length of each record; the caller may read the payload or leave it."""
     while line := file.readline():
         if not line.startswith(b"WARC/"):
             raise ValueError(f"no record begins at byte {file.tell() - len(line)}")
         headers = {}
         while (line := file.readline()) not in (b"\r\n", b""):
             name, _, value = line.decode("utf-8").partition(":")
-            headers[name] = value.strip()
-        length = int(headers["Content-Length"])
+            headers[name.strip().lower()] = value.strip()
+        length = int(headers["content-length"])
         end = file.tell() + length + 4
         yield headers, length
         file.seek(end)
@@ -136,8 +139,10 @@ def write_warc(pages: DataFrame, path: str, records_per_file: int = 50_000) -> N
         F.lit("WARC/1.1"),
         header("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
         header("WARC-Record-ID", urn(F.col("page_id"))),
+        header("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         header("WARC-Target-URI", F.translate(F.coalesce("url", F.lit("")), "\r\n", "  ")),
         header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
+        F.when(revisit, header("WARC-Profile", F.lit(SAME_PAYLOAD))),
         F.when(revisit, header("WARC-Refers-To", urn(F.col("first")))),
         F.when(revisit, header("X-Payload-Length", F.col("size").cast("string"))),
         header("Content-Length", F.octet_length(body).cast("string")),

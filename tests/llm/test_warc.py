@@ -1,4 +1,7 @@
+import gzip
 import hashlib
+import re
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -37,3 +40,26 @@ def test_pushed_filters_are_taken_by_the_reader():
 def test_no_pages(spark, scratch):
     warc.write_warc(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/w")
     assert warc.read_warc(spark, f"{scratch}/w").count() == 0
+
+
+def test_archives_of_other_writers(spark, scratch):
+    # Made-up records with header names in another case, in a plain file and in one of two compressed members.
+    record = lambda i: (
+        f"WARC/1.0\r\nwarc-type: response\r\nWarc-Record-Id: <urn:uuid:{i}>\r\nWARC-DATE: 2020-01-01T00:00:00Z\r\ncontent-length: {4 + i}\r\n\r\nbody{'x' * i}\r\n\r\n"
+    ).encode()
+    folder = Path(scratch) / "w"
+    folder.mkdir()
+    (folder / "a.warc").write_bytes(record(1) + record(2))
+    (folder / "b.warc.gz").write_bytes(gzip.compress(record(3)) + gzip.compress(record(4)))
+    got = {r.record_id: (r.record_type, bytes(r.payload)) for r in warc.read_warc(spark, str(folder)).collect()}
+    assert got == {f"<urn:uuid:{i}>": ("response", b"body" + b"x" * i) for i in range(1, 5)}
+    last = warc.read_warc(spark, str(folder)).filter(F.col("record_id") == "<urn:uuid:4>").collect()
+    assert [bytes(r.payload) for r in last] == [b"bodyxxxx"]
+
+
+def test_records_have_the_mandatory_headers(spark, scratch):
+    rows = [(1, "http://a.example/", "x" * 100), (2, "http://b.example/", "x" * 100)]
+    warc.write_warc(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/w")
+    text = "".join(f.read_bytes().decode() for f in Path(f"{scratch}/w").glob("part-*"))
+    assert len(re.findall(r"WARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", text)) == 2
+    assert text.count("WARC-Profile: ") == 1

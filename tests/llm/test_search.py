@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 
 import pytest
 
@@ -43,3 +44,15 @@ def test_matches_scoring_every_document(spark, monkeypatch, shard_bytes):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert search.search(docs, spark.createDataFrame([(1, "a")], "query_id long, text string")).count() == 0
+
+
+def test_a_shard_is_indexed_in_little_memory():
+    texts = [f"w{i} " * 3000 for i in range(1000)]
+    size = sum(map(len, texts))
+    search.postings(texts[:1])
+    tracemalloc.start()
+    terms, owner, counts, lengths = search.postings(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(terms) == 1000 and set(counts) == {3000} and set(lengths) == {3000}
+    assert peak < 20 * size

@@ -43,12 +43,20 @@ def edits(size: Column, similarity: float) -> Column:
     return F.floor(size * (1 - similarity) + 1e-6).cast("int")
 
 
-def word_votes(word: Column) -> list[Column]:
+def top_class(text: Column) -> Column:
+    """The highest of the eight classes of weight that the line's words may have, so that no sum of votes exceeds 31 bits.
+
+    Words of a class have at least as many bytes as its number, so only lines of more than 3,000 bytes need a limit.
+    """
+    return F.least(F.lit(8), F.greatest(F.lit(1), 8 - F.ceil(F.log(8.0, (F.octet_length(text) + 2) / F.lit(3000))))).cast("int")
+
+
+def word_votes(word: Column, top: Column) -> list[Column]:
     """For each part of the fingerprint a hash of the word, and the weight of its votes."""
     codes = [F.xxhash64(word, F.lit(part)) for part in range(BLOCKS * PARTS)]
     # Half of the words weigh 1, a quarter 8, an eighth 64, and so on. Short words are the most frequent,
     # so their length bounds their weight: otherwise one of them could decide the block of very many lines.
-    most = F.call_function("shiftleft", F.lit(1).cast("long"), F.greatest(F.least(F.octet_length(word), F.lit(8)), F.lit(1)) - 1)
+    most = F.call_function("shiftleft", F.lit(1).cast("long"), F.greatest(F.least(F.octet_length(word), top), F.lit(1)) - 1)
     draw = lambda code: F.shiftright(code, 45).bitwiseOR(most)
     lowest_bit = lambda x: x.bitwiseAND(-x)
     cube = lambda x: x * x * x
@@ -60,8 +68,8 @@ def votes() -> list[Column]:
     sums = []
     for part in range(BLOCKS * PARTS):
         code, weight = F.col(f"code_{part}"), F.col(f"weight_{part}")
-        vote = lambda i: F.try_sum(F.shiftright(code, i).bitwiseAND(F.lit(TWO)) * weight)
-        sums += [F.coalesce(vote(i), F.lit(0).cast("long")).alias(f"votes_{part}_{i}") for i in range(PART_BITS // 2)]
+        vote = lambda i: F.sum(F.shiftright(code, i).bitwiseAND(F.lit(TWO)) * weight)
+        sums += [vote(i).alias(f"votes_{part}_{i}") for i in range(PART_BITS // 2)]
         sums.append(F.shiftright(F.sum(weight), 1).alias(f"half_{part}"))
     return sums
 
@@ -94,8 +102,8 @@ def distinct_lines(docs: DataFrame) -> DataFrame:
     """
     folded = all_lines(docs).groupBy("line").agg(F.min(F.struct("doc_id", "at", "text")).alias("first"), F.count(F.lit(1)).alias("times"))
     # The rows are already dealt by line, so the votes are counted without another shuffle.
-    words = folded.select("line", "first.doc_id", "first.at", "times", F.explode(words_of(F.col("first.text"))).alias("word"))
-    coded = words.select("line", "doc_id", "at", "times", F.hash("word").alias("class"), *word_votes(F.col("word")))
+    words = folded.select("line", "first.doc_id", "first.at", "times", top_class(F.col("first.text")).alias("top"), F.explode(words_of(F.col("first.text"))).alias("word"))
+    coded = words.select("line", "doc_id", "at", "times", F.hash("word").alias("class"), *word_votes(F.col("word"), F.col("top")))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("class").bitwiseAND(F.lit(63)))
     counted = coded.groupBy("line").agg(
         F.first("doc_id").alias("doc_id"), F.first("at").alias("at"), F.first("times").alias("times"),

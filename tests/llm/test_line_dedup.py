@@ -118,5 +118,12 @@ def test_copies_are_not_compared_all_with_all(spark, monkeypatch):
     assert sum(compared) < 60 * 59 / 4
 
 
+def test_votes_of_long_lines_are_whole(spark):
+    # Made-up lines: a word has the same fingerprint alone and repeated, however often.
+    words = [f"lengthy{i}" for i in range(300)]
+    keys = lambda times: {r.place.doc_id: r["keys"] for r in line_dedup.distinct_lines(spark.createDataFrame([(i, " ".join([w] * times), "") for i, w in enumerate(words)], SCHEMA)).collect()}
+    assert keys(1) == keys(1100)
+
+
 def test_empty_table(spark):
     assert line_dedup.remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import recommend as ops
+from tessera.operators.best_items import BestItems
 from tessera.operators.model_store import ModelStore
 from tessera.plans import recommend as plans
 from tessera.plans import recommend_sql as sql
@@ -125,6 +126,26 @@ def test_top_k_unseen_matches_brute_force(spark, sf0001, first_tier):
         assert better <= listed
 
 
+def test_search_of_best_items_ends_early(monkeypatch):
+    rng, compared = np.random.default_rng(5), []
+    users, items = (rng.normal(size=(n, 4)).astype(np.float32) for n in (300, 20000))
+    items = items[np.argsort(-np.linalg.norm(items, axis=1))]
+    compare = BestItems._compare
+
+    def counted(self, rows, ids, factors):
+        compared.append(len(rows) * len(ids))
+        compare(self, rows, ids, factors)
+
+    monkeypatch.setattr(BestItems, "_compare", counted)
+    seen = (users @ items.T).argmax(axis=1)
+    best = BestItems(np.arange(300), users, seen, np.ones(300, int), 10, 16)
+    best.add(np.arange(20000), items)
+    want = users @ items.T
+    want[np.arange(300), seen] = -np.inf
+    assert np.allclose(best.scores, -np.sort(-want)[:, :10], atol=1e-5)
+    assert sum(compared) < 300 * 20000 / 2
+
+
 def pairs_of(df):
     return {(r.userId, r.movieId) for r in df.select("userId", "movieId").collect()}
 

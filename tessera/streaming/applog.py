@@ -8,17 +8,17 @@ streaming queries read it:
   holding a location into one Parquet file sink partitioned by ``kind``.
   It keeps no state, and the file sink with its checkpoint is exactly-once.
 * ``FirstSeenStreamJob`` forwards each device's first accepted line once.
-  ``applyInPandasWithState`` keeps one state row per device (seen for
-  ever; the smallest seq of a batch wins) and restores it from the
-  checkpoint, so a restarted query neither forgets nor repeats a device.
+  ``dropDuplicates`` keeps every device in its state (seen for ever; the
+  smallest seq of a batch wins) and restores it from the checkpoint, so a
+  restarted query neither forgets nor repeats a device.
   Each micro-batch then numbers its new devices per city after the stored
   city totals, upserts them into a keyed sink and writes a snapshot of the
   whole leaderboard.
 
-Before the shuffle to the per-device state, each Arrow batch keeps only every
-device's smallest-seq line (a map-side combine in ``mapInPandas``), so a
-device holding a large share of the lines sends one row per batch. The
-pandas state function then sees those rows as an iterator of Arrow batches.
+Before the shuffle by device, each Arrow batch keeps only every device's
+smallest-seq line (a map-side combine in ``mapInPandas``), so a device holding
+a large share of the lines sends one row per batch. After it, each partition
+keeps one line per device, and only those lines meet the state.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from __future__ import annotations
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -34,7 +33,7 @@ from tessera.operators import applog as ops
 from tessera.operators.ranking import position_by_count
 from tessera.streaming import device_state
 
-# Ship the state function's code with the job instead of requiring the package on workers.
+# Ship the code for Python workers with the job instead of requiring the package on workers.
 cloudpickle.register_pickle_by_value(device_state)
 
 APP_LOG_SCHEMA = StructType(
@@ -150,10 +149,9 @@ def first_seen_stream(lines: DataFrame) -> DataFrame:
     accepted = ops.accepted(ops.parse_log(lines)).select(*FORWARDED_SCHEMA.fieldNames())
     # Map-side combine: a device's lines shrink to one row per Arrow batch before the shuffle.
     combined = accepted.mapInPandas(device_state.first_line_per_batch, FORWARDED_SCHEMA)
-    return combined.groupBy("device_id").applyInPandasWithState(
-        device_state.first_line, FORWARDED_SCHEMA, StructType([StructField("seq", LongType())]),
-        "append", GroupStateTimeout.NoTimeout,
-    )
+    # Any row of a device would pass the state, so only its first line of the micro-batch may reach it.
+    first = combined.repartition("device_id").mapInPandas(device_state.first_line_per_partition, FORWARDED_SCHEMA)
+    return first.dropDuplicates(["device_id"])
 
 
 class FirstSeenStreamJob:
@@ -227,15 +225,14 @@ class FirstSeenStreamJob:
             ranked = ranked.join(prior, "city", "left") if prior is not None else ranked.withColumn(
                 "before", F.lit(None).cast("long")
             )
-            rows = ranked.select(
-                *FORWARDED_SCHEMA.fieldNames(),
-                (F.coalesce(F.col("before"), F.lit(0)) + F.col("_in_batch")).alias("running"),
-                F.lit(batch_id).cast("long").alias("batch_id"),
-            ).persist()
-            self._write_partition(rows, self.forwarded_path)
+            this_batch = F.lit(batch_id).cast("long").alias("batch_id")
+            running = (F.coalesce(F.col("before"), F.lit(0)) + F.col("_in_batch")).alias("running")
+            self._write_partition(ranked.select(*FORWARDED_SCHEMA.fieldNames(), running, this_batch), self.forwarded_path)
+            # Both reports read the rows as written, so neither goes back to the stream's state.
+            rows = spark.read.schema(RUNNING_SCHEMA).parquet(f"{self.forwarded_path}/batch_id={batch_id}")
             hour = F.timestamp_seconds(F.floor(F.unix_seconds("logged_at") / 3600) * 3600)
             self._write_partition(
-                rows.groupBy("city", hour.alias("hour"), "batch_id").agg(F.count(F.lit(1)).alias("devices")),
+                rows.groupBy("city", hour.alias("hour"), this_batch).agg(F.count(F.lit(1)).alias("devices")),
                 self.hourly_path,
             )
             new = rows.groupBy("city").agg(F.max("running").alias("devices"))
@@ -243,11 +240,8 @@ class FirstSeenStreamJob:
             if prior is not None:
                 kept = prior.select("city", F.col("before").alias("devices")).join(new, "city", "left_anti")
                 totals = kept.unionByName(new)
-            board = position_by_count(totals, "devices", "city").select(
-                "position", "city", "devices", F.lit(batch_id).cast("long").alias("batch_id")
-            )
+            board = position_by_count(totals, "devices", "city").select("position", "city", "devices", this_batch)
             self._write_partition(board, self.board_path)
-            rows.unpersist()
             self._board_ids = sorted(set(recent) | {batch_id})[-2:]
         finally:
             batch.unpersist()

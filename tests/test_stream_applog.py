@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from tessera.operators import applog as ops
 from tessera.operators.firstseen_store import FirstSeenStore
 from tessera.sources.logtext import read_log_lines, write_log_lines
 from tessera.streaming import applog as sa
+from tessera.streaming import device_state
 
 
 def _line(device, province, city, seq):
@@ -126,3 +128,22 @@ def test_located_lines_arrive_as_text_and_table(spark, log_df, scratch):
     table = spark.read.parquet(f"{scratch}/located/table")
     assert sorted(table.select("seq", "line").collect()) == sorted(judged.select("seq", "line").collect())
     assert sorted(r.value for r in spark.read.text(f"{scratch}/located/text").collect()) == sorted(r.line for r in table.collect())
+
+
+def test_each_partition_keeps_one_line_per_device(monkeypatch):
+    monkeypatch.setattr(device_state, "ROWS_OUT", 3)
+    # Made-up lines: each device's smallest seq comes in another batch.
+    seqs = [("a", 9), ("b", 5), ("a", 4), ("c", 8), ("b", 7), ("a", 6), ("c", 2), ("d", 3), ("b", 1), ("d", 10)]
+    rows = pd.DataFrame([(d, s, f"line {s}", "P", "Ash", None) for d, s in seqs], columns=device_state.FORWARDED_FIELDS)
+    found = list(device_state.first_line_per_partition(rows.iloc[at : at + 2] for at in range(0, len(rows), 2)))
+    assert sorted((r.device_id, r.seq, r.line) for part in found for r in part.itertuples()) == [
+        ("a", 4, "line 4"), ("b", 1, "line 1"), ("c", 2, "line 2"), ("d", 3, "line 3")]
+    assert max(map(len, found)) <= 3
+
+
+def test_seen_devices_are_looked_up_without_python(spark, log_df, scratch, capsys):
+    _deliver(log_df, f"{scratch}/source", 1)
+    sa.first_seen_stream(sa.read_log_stream(spark, f"{scratch}/source")).explain(True)
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan
+    assert "PandasWithState" not in plan  # one Python call per device

@@ -37,8 +37,9 @@ def with_positions(raw: DataFrame, *columns: str | Column) -> DataFrame:
     splits = rows.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
     earlier = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    # One row per file split, so the rows themselves stay where they were read.
     return (
-        rows.join(offsets, ["_file", "_block"])
+        rows.join(F.broadcast(offsets), ["_file", "_block"])
         .withColumn("pos", (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("long"))
         .drop("_file", "_block", "_id", "_first", "_before")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 from tessera.sources import csv as csvio
+from tessera.sources.logtext import with_positions
 
 
 def _write(folder: str, name: str, text: str) -> str:
@@ -44,3 +45,16 @@ def test_header_read_and_schema_report(spark, scratch):
         csvio.read_csv_plain(spark, headerless), csvio.read_csv_inferred(spark, headerless)).collect()}
     assert report == {"_c0": ("string", "int"), "_c1": ("string", "int"),
                       "_c2": ("string", "double"), "_c3": ("string", "timestamp")}
+
+
+def test_numbering_rows_leaves_them_where_they_were_read(spark, scratch, capsys):
+    spark.range(20).repartition(3).write.csv(f"{scratch}/rows")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the files were large
+    try:
+        numbered = with_positions(spark.read.csv(f"{scratch}/rows"), "_c0")
+        numbered.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert sorted(r.pos for r in numbered.collect()) == list(range(1, 21))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import best_items as top_items
 from tessera.operators.ranking import position_by_count
+from tessera.session import work_dir
 
 # Ship the search with the job instead of requiring the package on workers.
 cloudpickle.register_pickle_by_value(top_items)
@@ -44,6 +45,13 @@ BLOCK_USERS = 1 << 15
 RATING_COLUMNS = ("userId", "movieId", "rating", "rated_at")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new work table, for rows that are read several times."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def validate_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating row with ``problem``: null_rating, rating_out_of_range, unknown_movie or null.
 
@@ -332,16 +340,17 @@ def ranking_quality(model: ALSModel, train: DataFrame, holdout: DataFrame, k: in
 
     A user likes the movies rated ``liked_from`` or more in some row of the holdout and never in training.
     All training users with a liked movie are judged. 'model' recommends its highest-scoring and
-    'popular' the most rated movies, both without those that the user rated in training. ``train`` is read
-    several times, so it should be a stored table.
+    'popular' the most rated movies, both without those that the user rated in training. Pairs that are
+    needed several times are written to work tables.
     """
     pair = ["userId", "movieId"]
-    seen = train.select(*pair).distinct()
-    liked = (
+    seen = stored(train.select(*pair).distinct(), "rated-pairs")
+    liked = stored(
         holdout.where(F.col("rating") >= liked_from).select(*pair).distinct()
-        .join(seen, pair, "left_anti").join(seen.select("userId"), "userId", "left_semi")
+        .join(seen, pair, "left_anti").join(seen.select("userId"), "userId", "left_semi"),
+        "liked-pairs",
     )
-    judged = seen.join(liked.select("userId"), "userId", "left_semi")
+    judged = stored(seen.join(liked.select("userId"), "userId", "left_semi"), "judged-pairs")
     by_model = liked.join(top_k_unseen(model, judged, k).select(*pair), pair).withColumn("method", F.lit("model"))
     # A movie is on a user's list of popular ones if fewer than k movies ahead of it are new to the user,
     # so no list has to be written out. One further down than k + the user's own movies can't be.

@@ -65,12 +65,6 @@ def _train(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_test_split(spark, tables_dir).where(F.col("split") == "train")
 
 
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "score_requests", "request_id", "userId", "movieId")
 
@@ -90,12 +84,12 @@ def als_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
 
 def als_top_k_unseen(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Ten best movies per training user among the movies that user has not rated."""
-    train = _stored(_train(spark, tables_dir), "training-ratings")
+    train = ops.stored(_train(spark, tables_dir), "training-ratings")
     return ops.top_k_unseen(ops.fit(train), train, k)
 
 
 def als_holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    split = _stored(train_test_split(spark, tables_dir), "rating-split")
+    split = ops.stored(train_test_split(spark, tables_dir), "rating-split")
     model = ops.fit(split.where(F.col("split") == "train"))
     return ops.holdout_rmse(model, split.where(F.col("split") == "holdout"))
 
@@ -180,14 +174,14 @@ def als_similar_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 
 def als_ranking_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Liked movies found among ten recommendations, by the model and by plain popularity."""
-    split = _stored(train_test_split(spark, tables_dir), "rating-split")
+    split = ops.stored(train_test_split(spark, tables_dir), "rating-split")
     train = split.where(F.col("split") == "train")
     return ops.ranking_quality(ops.fit(train), train, split.where(F.col("split") == "holdout"))
 
 
 def recommendation_serving_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten titled movies for every user who asks: from the model if the user is known, else the most rated ones."""
-    rated = _stored(usable_ratings(spark, tables_dir).select("userId", "movieId", "rating"), "usable-ratings")
+    rated = ops.stored(usable_ratings(spark, tables_dir).select("userId", "movieId", "rating"), "usable-ratings")
     found = ops.recommend_to(ops.fit(rated), rated, requests(spark, tables_dir))
     titles = read_table(spark, tables_dir, "movies", "movieId", "title")
     return found.join(titles, "movieId").select("userId", "rank", "source", "movieId", "title", "score")
@@ -202,7 +196,7 @@ def als_refresh_job(spark: SparkSession, tables_dir: str, store_dir: str | None
     model as its current one.
     """
     store = ModelStore(store_dir or work_dir(spark, "als-models"))
-    rated = _stored(usable_ratings(spark, tables_dir), "usable-ratings")
+    rated = ops.stored(usable_ratings(spark, tables_dir), "usable-ratings")
     span = rated.agg(F.min(F.unix_micros("rated_at")).alias("first"), F.max(F.unix_micros("rated_at")).alias("last")).first()
     cut = span["first"] + (1 - new_share) * (span["last"] - span["first"])
     is_old = F.unix_micros("rated_at") < cut
@@ -210,7 +204,7 @@ def als_refresh_job(spark: SparkSession, tables_dir: str, store_dir: str | None
     store.adopt(spark, store.save(ops.fit(old)))
     versions = {"stored": store.current(spark), "new": store.save(ops.fit(rated.where(is_old | (F.col("_draw") >= ops.HOLDOUT_FRACTION))))}
     known = test.join(old.select("userId"), "userId", "left_semi").join(old.select("movieId"), "movieId", "left_semi")
-    known = _stored(known.select("userId", "movieId", "rating"), "comparison-ratings")
+    known = ops.stored(known.select("userId", "movieId", "rating"), "comparison-ratings")
     found = {name: ops.holdout_rmse(store.load(version), known).first() for name, version in versions.items()}
     better = found["new"].rmse is not None and found["new"].rmse < found["stored"].rmse
     if better:

@@ -190,6 +190,13 @@ def test_ranking_quality_matches_lists_written_out(spark, sf0001):
         assert r.recall == pytest.approx(np.mean([hits[u] / len(m) for u, m in liked.items()]))
 
 
+def test_ranking_quality_reads_its_ratings_no_more_than_once(spark, sf0001):
+    split = ops.stored(plans.train_test_split(spark, sf0001), "rating-split")
+    train, holdout = split.where("split = 'train'"), split.where("split = 'holdout'")
+    found = ops.ranking_quality(ops.fit(train), train, holdout)
+    assert found.inputFiles() and not set(found.inputFiles()) & set(split.inputFiles())
+
+
 def test_ranking_quality_without_liked_movies(spark):
     train = spark.createDataFrame(TRAINING, "userId bigint, movieId bigint, rating double")
     found = ops.ranking_quality(ops.fit(train), train, train.limit(0)).collect()

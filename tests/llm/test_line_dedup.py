@@ -118,6 +118,23 @@ def test_copies_are_not_compared_all_with_all(spark, monkeypatch):
     assert sum(compared) < 60 * 59 / 4
 
 
+def test_lines_that_share_a_block_by_chance_are_left_out(spark):
+    # Lines 1 and 2 differ in length, 3 and 4 in most words, and 5 and 6 in two words.
+    rows = [(1, 10, 0, [1, 2]), (2, 50, 0, [1, 3]), (3, 30, 0, [4, 5]), (4, 30, (1 << 40) - 1, [4, 6]), (5, 13, 0, [7, 8]), (6, 14, 3, [7, 9])]
+    unique = spark.createDataFrame(rows, "line long, size int, bits long, keys array<int>")
+    assert {r.line for r in line_dedup.key_members(unique, 0.9).collect()} == {5, 6}
+
+
+def test_lines_with_a_common_passage_are_not_compared_all_with_all(spark):
+    # Made-up word strings: twelve common words and eight of each line's own. Only the last two lines are alike.
+    own = lambda i: "".join(chr(0x4000 + 8 * i + k) for k in range(8))
+    texts = [(i, "abcdefghijkl" + own(i)) for i in range(100)] + [(100, "abcdefghijkl" + own(99)[:7] + "z")]
+    rows = [(1, i, 20, 0, 1, 101, 101, i) for i, _ in texts]
+    members = spark.createDataFrame(rows, "key long, line long, size int, bits long, next int, total long, weight long, component long")
+    pairs = line_dedup.remaining_pairs(members, spark.createDataFrame(texts, "line long, text string"), 0.9)
+    assert [tuple(r) for r in pairs.collect()] == [(99, 100)]
+
+
 def test_votes_of_long_lines_are_whole(spark):
     # Made-up lines: a word has the same fingerprint alone and repeated, however often.
     words = [f"lengthy{i}" for i in range(300)]
